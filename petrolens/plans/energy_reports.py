@@ -49,7 +49,7 @@ def _yearly(energy: DataFrame, *aggs: F.Column) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------
-# The five reports of the original SQL set
+# Core reports: history, yearly total, top producers, statistics, growth
 # ----------------------------------------------------------------------------
 
 def country_history(energy: DataFrame, country: str = "Colombia") -> DataFrame:

@@ -44,7 +44,7 @@ def _with_prices(sql: str) -> str:
 
 
 # ----------------------------------------------------------------------------
-# The four reports of the original SQL set
+# Core reports: area names, monthly summary, daily change, daily rank
 # ----------------------------------------------------------------------------
 
 def area_names(prices: DataFrame) -> DataFrame:
