@@ -8,6 +8,11 @@ the same batch again appends nothing.
 
 ``backfill`` loads a long history in fetch-time batches with a progress log
 of committed batches, so a stopped load resumes after the last committed one.
+
+Incrementally maintained tables are partitioned by calendar year and month of
+``date``.  A batch looks up existing keys only in the partitions of the months
+it holds (a short, calendar-bounded list), so its cost follows the batch, not
+the table.
 """
 
 from __future__ import annotations
@@ -35,13 +40,45 @@ def _same_key(left: DataFrame, right: DataFrame) -> F.Column:
     return cond
 
 
+TABLE_PARTITIONS = ["year", "month"]
+
+
+def append_prices(df: DataFrame, path: str) -> None:
+    """Append cleaned price rows to the month-partitioned table at ``path``.
+
+    Rows are range-partitioned by date first, so each task writes a
+    contiguous date range -- one or two month folders -- instead of a small
+    file into every month it happens to hold.
+    """
+    (
+        df.select(*S.PETROLEUM_PRICES_COLUMNS)
+        .repartitionByRange(F.col("date"))
+        .sortWithinPartitions("date")
+        .write.mode("append")
+        .partitionBy(*TABLE_PARTITIONS)
+        .parquet(path)
+    )
+
+
+def read_prices(spark: SparkSession, path: str) -> DataFrame:
+    """The month-partitioned price table at ``path``, in the table's column order."""
+    return spark.read.schema(S.PETROLEUM_PRICES_SCHEMA).parquet(path).select(*S.PETROLEUM_PRICES_COLUMNS)
+
+
+def _months_of(batch: DataFrame) -> list[int]:
+    return [r[0] for r in batch.select((F.col("year") * 100 + F.col("month")).alias("ym")).distinct().collect()]
+
+
 def new_keys_only(batch: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of ``batch`` (cleaned) whose key is not in ``existing``.
 
-    The batch keys are matched against the table with a semi-join on the
-    batch side (size-checked broadcast), so the table itself is scanned but
-    not shuffled; the few matching keys then filter the batch.
+    Only the existing partitions of the batch's months are read.  The batch
+    keys are matched against them with a semi-join on the batch side
+    (size-checked broadcast), so the table is not shuffled; the few matching
+    keys then filter the batch.
     """
+    months = _months_of(batch)
+    existing = existing.where((F.col("year") * 100 + F.col("month")).isin(months))
     keys = batch.select(*S.PRICE_KEY).alias("b")
     table = existing.select(*S.PRICE_KEY).alias("t")
     present = join_reference(table, keys, _same_key(table, keys), "left_semi").alias("p")
@@ -57,12 +94,12 @@ def merge_first_wins(spark: SparkSession, table_path: str, batch: DataFrame) ->
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        existing = spark.read.schema(S.PETROLEUM_PRICES_SCHEMA).parquet(table_path)
+        existing = read_prices(spark, table_path)
         fresh = new_keys_only(batch, existing).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             n = fresh.count()
             if n:
-                fresh.select(*S.PETROLEUM_PRICES_COLUMNS).write.mode("append").parquet(table_path)
+                append_prices(fresh, table_path)
             return n
         finally:
             fresh.unpersist()
@@ -81,9 +118,9 @@ def upsert(spark: SparkSession, raw: DataFrame, table_path: str, cutoff: str | d
     """Build the table from records fetched before ``cutoff``, then merge the
     records fetched from ``cutoff`` on; returns the table read back."""
     before, after = split_fetch_time(raw, cutoff)
-    clean_prices(before, run_date).write.mode("errorifexists").parquet(table_path)
+    append_prices(clean_prices(before, run_date), table_path)
     merge_first_wins(spark, table_path, clean_prices(after, run_date))
-    return spark.read.parquet(table_path)
+    return read_prices(spark, table_path)
 
 
 def month_ranges(first: dt.datetime, last: dt.datetime, months: int) -> list[tuple[dt.datetime, dt.datetime]]:
@@ -132,10 +169,10 @@ def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_dir:
         part = raw.where((F.col("fetched_at") >= lo) & (F.col("fetched_at") < hi))
         cleaned = clean_prices(part, run_date)
         if not path_exists(spark, table_path):
-            spark.createDataFrame([], S.PETROLEUM_PRICES_SCHEMA).write.mode("errorifexists").parquet(table_path)
+            append_prices(spark.createDataFrame([], S.PETROLEUM_PRICES_SCHEMA), table_path)
         n = merge_first_wins(spark, table_path, cleaned)
         spark.createDataFrame([(batch_id, n)], "batch string, rows_added long").write.mode("append").json(
             progress_dir)
         log.info("batch %s committed: %d new rows", batch_id, n)
         applied += 1
-    return spark.read.parquet(table_path)
+    return read_prices(spark, table_path)

@@ -33,7 +33,7 @@ from petrolens.operators.series import with_previous
 from petrolens.plans.cleaning import DUCKDB_PARSED_PRICE_RECORDS_SQL, clean_prices
 from petrolens.schemas import DEFAULT_PRICE_START
 from petrolens.session import new_run_dir, path_exists
-from petrolens.sinks.merge import new_keys_only
+from petrolens.sinks.merge import append_prices, new_keys_only, read_prices
 
 RunDate = dt.date | str | None
 
@@ -74,8 +74,7 @@ def _merge_batch(spark: SparkSession, paths: StreamPaths, run_date: RunDate):
         cleaned = clean_prices(batch, run_date).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             if path_exists(spark, paths.table):
-                existing = spark.read.schema(S.PETROLEUM_PRICES_SCHEMA).parquet(paths.table)
-                fresh = new_keys_only(cleaned, existing)
+                fresh = new_keys_only(cleaned, read_prices(spark, paths.table))
             else:
                 fresh = cleaned
             fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
@@ -97,7 +96,7 @@ def _merge_batch(spark: SparkSession, paths: StreamPaths, run_date: RunDate):
                     .select(bid, "*"),
                     paths.daily,
                 )
-                _append(fresh.select(*S.PETROLEUM_PRICES_COLUMNS), paths.table)
+                append_prices(fresh, paths.table)
             finally:
                 fresh.unpersist()
         finally:
@@ -165,7 +164,7 @@ def price_stream_ingest(spark: SparkSession, source_dir: str, run_date: RunDate
     """Maintain the cleaned price table from the streamed feed; the table."""
     paths = _stream_root(spark, "price-stream", root)
     maintain_prices(spark, read_price_stream(spark, source_dir), paths, run_date)
-    return spark.read.schema(S.PETROLEUM_PRICES_SCHEMA).parquet(paths.table)
+    return read_prices(spark, paths.table)
 
 
 def price_stream_monthly_summary(spark: SparkSession, source_dir: str,

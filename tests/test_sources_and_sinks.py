@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from petrolens import schemas as S
 from petrolens.plans import publishing
 from petrolens.plans.cleaning import clean_energy, clean_prices, petroleum_prices
-from petrolens.sinks.merge import backfill, merge_first_wins, upsert
+from petrolens.sinks.merge import backfill, merge_first_wins, read_prices, upsert
 from petrolens.sinks.tables import cluster_by_date, publish_table, write_version
 from petrolens.sources import feed
 from petrolens.sources.country_csv import scan_country_csv
@@ -215,7 +215,7 @@ def test_upsert_equals_full_load_and_repeats_are_no_ops(spark, sf_small, scratch
     assert_same_rows(rows_of(merged), full)
     late = raw.where(F.col("fetched_at") >= F.lit("2023-06-01").cast("timestamp_ntz"))
     assert merge_first_wins(spark, path, clean_prices(late, "2024-01-01")) == 0
-    assert_same_rows(rows_of(spark.read.parquet(path)), full)
+    assert_same_rows(rows_of(read_prices(spark, path)), full)
 
 
 def test_backfill_resumes_after_a_stop(spark, sf_small, scratch):

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 
 from petrolens.plans.cleaning import clean_prices
 from petrolens.plans.price_reports import daily_change, monthly_summary
+from petrolens.sinks.merge import read_prices
 from petrolens.sources.tables import read_table
 from petrolens.streaming.price_stream import (
     StreamPaths,
@@ -42,7 +43,7 @@ def test_stream_stops_and_resumes_to_the_batch_result(spark, sf_small, scratch):
     for f in files[:2]:
         os.link(f, os.path.join(feed_dir, os.path.basename(f)))
     maintain_prices(spark, read_price_stream(spark, feed_dir, max_files_per_trigger=1), paths, "2024-01-01")
-    first = spark.read.parquet(paths.table).count()
+    first = read_prices(spark, paths.table).count()
 
     for f in files[2:]:
         os.link(f, os.path.join(feed_dir, os.path.basename(f)))
@@ -51,7 +52,7 @@ def test_stream_stops_and_resumes_to_the_batch_result(spark, sf_small, scratch):
 
     raw = read_table(spark, sf_small, "price_records")
     full = clean_prices(raw, "2024-01-01")
-    table = spark.read.parquet(paths.table)
+    table = read_prices(spark, paths.table)
     assert 0 < first < table.count()
     assert_same_rows(rows_of(table), rows_of(full))
     assert_same_rows(rows_of(monthly_summary_from_parts(spark, paths)), rows_of(monthly_summary(full)))
@@ -66,6 +67,6 @@ def test_replayed_micro_batch_changes_nothing(spark, sf_small, scratch):
     apply = _merge_batch(spark, paths, "2024-01-01")
     apply(raw, 0)
     apply(raw, 0)
-    assert_same_rows(rows_of(spark.read.parquet(paths.table)), rows_of(clean_prices(raw, "2024-01-01")))
+    assert_same_rows(rows_of(read_prices(spark, paths.table)), rows_of(clean_prices(raw, "2024-01-01")))
     assert_same_rows(rows_of(monthly_summary_from_parts(spark, paths)),
                      rows_of(monthly_summary(clean_prices(raw, "2024-01-01"))))
