@@ -1,9 +1,9 @@
-"""Every report and cleaning job against its SQL statement of the same result,
+"""Every report, cleaning job and cleaning step against its SQL statement of the same result,
 run by DuckDB over the same raw tables."""
 
 import pytest
 
-from petrolens.plans import cleaning, country_reports, energy_reports, price_reports, quality_reports
+from petrolens.plans import cleaning, country_reports, energy_reports, price_reports, quality_reports, steps
 from petrolens.streaming import price_stream
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
@@ -60,6 +60,25 @@ CASES = [
     (quality_reports.energy_rejected_rows, quality_reports.ENERGY_REJECTED_ROWS_SQL),
     (price_stream.price_stream_arrivals_hourly, price_stream.PRICE_STREAM_ARRIVALS_HOURLY_SQL),
     (price_stream.price_stream_null_alerts, price_stream.PRICE_STREAM_NULL_ALERTS_SQL),
+    (steps.project_fields, steps.PROJECT_FIELDS_SQL),
+    (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
+    (steps.lowercase_columns, steps.LOWERCASE_COLUMNS_SQL),
+    (steps.drop_null_rows, steps.DROP_NULL_ROWS_SQL),
+    (steps.fill_numeric_nulls, steps.FILL_NUMERIC_NULLS_SQL),
+    (steps.tag_data_source, steps.TAG_DATA_SOURCE_SQL),
+    (steps.filter_min_year, steps.FILTER_MIN_YEAR_SQL),
+    (steps.filter_min_date, steps.FILTER_MIN_DATE_SQL),
+    (steps.filter_equals, steps.FILTER_EQUALS_SQL),
+    (steps.filter_and_not_null, steps.FILTER_AND_NOT_NULL_SQL),
+    (steps.join_left, steps.JOIN_LEFT_SQL),
+    (steps.dedup_keep_first, steps.DEDUP_KEEP_FIRST_SQL),
+    (steps.dedup_rows, steps.DEDUP_ROWS_SQL),
+    (steps.parse_date, steps.PARSE_DATE_SQL),
+    (steps.parse_number, steps.PARSE_NUMBER_SQL),
+    (steps.date_year_month, steps.DATE_YEAR_MONTH_SQL),
+    (steps.date_iso_week, steps.DATE_ISO_WEEK_SQL),
+    (steps.date_trunc_month, steps.DATE_TRUNC_MONTH_SQL),
+    (steps.stamp_batch_date, steps.STAMP_BATCH_DATE_SQL),
 ]
 
 ORDERED = {
