@@ -137,3 +137,20 @@ def interpolate_years(df: DataFrame, partition: Sequence[str], year_col: str, va
         .alias(value),
         (F.col(year_col) != F.col("_y0")).alias("interpolated"),
     )
+
+
+def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int,
+                    position: str = "position", buckets: int = 64) -> DataFrame:
+    """The first ``k`` rows of each group under ``order`` (a total order),
+    numbered 1..k in ``position``.
+
+    Two stages: a top-k inside (group, hash bucket of the row) and then among
+    the at most ``buckets * k`` survivors of each group, so a group holding a
+    large share of the rows is ranked by many tasks, not one.
+    """
+    bucket = F.abs(F.xxhash64(*[F.col(c) for c in df.columns])) % buckets
+    local = Window.partitionBy(*_keys(group), bucket).orderBy(*order)
+    survivors = df.withColumn("_b", bucket).withColumn("_r", F.row_number().over(local)).where(
+        F.col("_r") <= k).drop("_b", "_r")
+    final = Window.partitionBy(*_keys(group)).orderBy(*order)
+    return survivors.withColumn(position, F.row_number().over(final)).where(F.col(position) <= k)

@@ -22,7 +22,12 @@ from pyspark.sql import functions as F
 
 from petrolens.functions.arithmetic import relative_change, safe_ratio
 from petrolens.operators.joins import join_reference
-from petrolens.operators.series import interpolate_years, rank_descending, with_previous
+from petrolens.operators.series import (
+    interpolate_years,
+    rank_descending,
+    top_k_per_group,
+    with_previous,
+)
 from petrolens.plans.cleaning import ENERGY_METRICS_SQL, GEOGIST_SQL, energy_metrics, geogist
 from petrolens.schemas import MIN_ENERGY_YEAR
 
@@ -189,12 +194,9 @@ def top_producers_by_year(energy: DataFrame, k: int = 10, min_year: int = MIN_EN
         energy.where((F.col("year") >= min_year) & F.col("iso_code").isNotNull()),
         _production().alias("energy_production"),
     )
-    w = Window.partitionBy("year").orderBy(F.desc_nulls_first("energy_production"), F.asc("country"))
-    return (
-        yearly.withColumn("position", F.row_number().over(w))
-        .where(F.col("position") <= k)
-        .select("year", "position", "country", "energy_production")
-    )
+    order = [F.desc_nulls_first("energy_production"), F.asc("country")]
+    return top_k_per_group(yearly, ["year"], order, k).select(
+        "year", "position", "country", "energy_production")
 
 
 def energy_top_producers_by_year(spark: SparkSession, source_dir: str, k: int = 10,

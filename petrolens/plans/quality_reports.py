@@ -8,7 +8,7 @@ same parsing and keep-first rules as the cleaning jobs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from petrolens import schemas as S
@@ -20,6 +20,7 @@ from petrolens.plans.cleaning import (
     lower_case_columns,
     parse_price_records,
 )
+from petrolens.sinks.tables import publish_table
 from petrolens.sources.tables import (
     COUNTRY_CODES,
     ENERGY_PANEL,
@@ -107,34 +108,40 @@ def rejected_rows(raw: DataFrame, arrival_order: list[str] = ORDER) -> DataFrame
     ``bad_date``, else ``bad_value``, else ``duplicate_key`` (not the first
     valid record of its key, or a repeated copy of the kept one).
 
-    A record is identified by (request_id, record_pos); copies share it.  The
-    kept identities come from the same skew-safe keep-first as the cleaning;
-    the join with them and the copy numbering share one partitioning.
+    A record is identified by (request_id, record_pos); copies share it.  Each
+    scanned row gets a row id, and the kept row of a kept record is its copy
+    with the smallest id.  Both the kept records (keep-first) and the smallest
+    id per record are grouped aggregates that combine before the shuffle, so
+    a record copied into a large share of the rows never lands whole in one
+    task; the final anti-join is on the unique row id.  The row id comes
+    from the scan's own partitioning, which is the same in every branch of
+    this plan because they read the same files with the same splits.
     """
-    parsed = parse_price_records(raw)
     ident = ["request_id", "record_pos"]
-    kept = (
-        keep_first(parsed.where(_valid()).select(*S.PRICE_KEY, *arrival_order), S.PRICE_KEY, arrival_order)
-        .select(*ident)
-        .withColumn("_kept", F.lit(True))
-    )
-    copies = Window.partitionBy(*ident).orderBy(arrival_order[0])
-    marked = parsed.join(kept, ident, "left").withColumn("_copy", F.row_number().over(copies))
+    parsed = parse_price_records(raw).withColumn("_row", F.monotonically_increasing_id())
+    kept = keep_first(
+        parsed.where(_valid()).select(*S.PRICE_KEY, *arrival_order), S.PRICE_KEY, arrival_order
+    ).select(*ident)
+    first_copy = parsed.groupBy(*ident).agg(F.min("_row").alias("_row"))
+    kept_rows = kept.join(first_copy, ident, "inner").select("_row")
     reason = (
         F.when(F.col("date").isNull(), F.lit("bad_date"))
         .when(F.col("price_usd_per_unit").isNull(), F.lit("bad_value"))
-        .when(F.coalesce(F.col("_kept"), F.lit(False)) & (F.col("_copy") == 1), F.lit(None))
         .otherwise(F.lit("duplicate_key"))
     )
     return (
-        marked.withColumn("reason", reason)
-        .where(F.col("reason").isNotNull())
-        .select("request_id", "record_pos", "fetched_at", "period", "product", "area_name", "value", "reason")
+        parsed.join(kept_rows, "_row", "left_anti")
+        .select("request_id", "record_pos", "fetched_at", "period", "product", "area_name", "value",
+                reason.alias("reason"))
     )
 
 
-def price_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return rejected_rows(_records(spark, source_dir))
+QUARANTINE_TABLE = "price_records_rejected"
+
+
+def price_rejected_rows(spark: SparkSession, source_dir: str, table_root: str | None = None) -> DataFrame:
+    """Rejected raw records, written to the quarantine table and read back."""
+    return publish_table(spark, QUARANTINE_TABLE, rejected_rows(_records(spark, source_dir)), table_root)
 
 
 PRICE_REJECTED_ROWS_SQL = _with_parsed("""

@@ -159,3 +159,37 @@ def test_keep_first_aggregates_before_the_shuffle(spark, sf_small):
 
     plan = petroleum_prices(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
     assert "partial_min" in plan
+
+
+def test_rejected_rows_count_every_copy(spark):
+    from petrolens.plans.quality_reports import rejected_rows
+
+    base = {"period": "2023-01-05", "product": "P1", "area_name": "A", "value": "2"}
+    copies = [dict(base, request_id=1, record_pos=0) for _ in range(5)]
+    later = [dict(base, request_id=2, record_pos=0, value="3", fetched_at=dt.datetime(2023, 2, 1))]
+    bad = [dict(base, request_id=3, record_pos=i % 2, period="n/a") for i in range(4)]
+    worse = [dict(base, request_id=4, record_pos=0, period="2023-01-06", value="--")]
+    other_key = [dict(base, request_id=5, record_pos=0, period="2023-01-07")] * 2
+    out = rejected_rows(raw_records(spark, copies + later + bad + worse + other_key))
+    got = sorted((r["request_id"], r["reason"]) for r in out.collect())
+    assert got == [(1, "duplicate_key")] * 4 + [(2, "duplicate_key")] + [(3, "bad_date")] * 4 + [
+        (4, "bad_value"), (5, "duplicate_key")]
+
+
+def test_top_k_per_group_matches_sorting(spark):
+    import random
+
+    from pyspark.sql import functions as F
+
+    from petrolens.operators.series import top_k_per_group
+
+    rng = random.Random(3)
+    rows = [("hot" if i % 3 else f"g{i % 7}", f"c{i}", float(rng.randrange(50))) for i in range(3000)]
+    df = spark.createDataFrame(rows, "g string, c string, v double")
+    out = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("c")], 5, buckets=16)
+    got = sorted((r["g"], r["position"], r["c"]) for r in out.collect())
+    want = []
+    for g in sorted({r[0] for r in rows}):
+        ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
+        want += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
+    assert got == sorted(want)
