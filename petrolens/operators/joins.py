@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest reference side, in rows, that is shipped whole to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
+# The sides joined this way are narrow (a few short text or date columns), so
+# this bounds a broadcast to a few tens of megabytes.
+BROADCAST_MAX_ROWS = 200_000
 
 
 def join_reference(left: DataFrame, right: DataFrame, on: Sequence[str] | Column, how: str,
