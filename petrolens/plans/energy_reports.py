@@ -604,3 +604,31 @@ FROM energy_metrics
 WHERE iso_code IS NOT NULL AND iso_code NOT IN (SELECT alpha_3_code FROM geogist WHERE alpha_3_code IS NOT NULL)
 GROUP BY iso_code
 """)
+
+
+def code_coverage_by_year(energy: DataFrame, countries: DataFrame) -> DataFrame:
+    """Per year: coded energy rows, how many of them match an alpha-3 code
+    of the country table, and that share -- to watch the join degrade as
+    codes change."""
+    known = countries.where(F.col("alpha_3_code").isNotNull()).select(
+        F.col("alpha_3_code").alias("iso_code")).distinct().withColumn("_known", F.lit(True))
+    coded = energy.where(F.col("iso_code").isNotNull()).select("year", "iso_code")
+    matched = join_reference(coded, known, ["iso_code"], "left")
+    return (
+        matched.groupBy("year")
+        .agg(F.count(F.lit(1)).alias("n_coded"), F.count("_known").alias("n_matched"))
+        .withColumn("match_share", F.col("n_matched") / F.col("n_coded"))
+    )
+
+
+def energy_code_coverage_by_year(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    return code_coverage_by_year(energy_metrics(spark, source_dir, run_date), geogist(spark, source_dir))
+
+
+ENERGY_CODE_COVERAGE_BY_YEAR_SQL = _with_energy_and_geo("""
+, known AS (SELECT DISTINCT alpha_3_code FROM geogist WHERE alpha_3_code IS NOT NULL)
+SELECT year, count(*) AS n_coded, count(k.alpha_3_code) AS n_matched,
+       count(k.alpha_3_code) / count(*) AS match_share
+FROM energy_metrics e LEFT JOIN known k ON e.iso_code = k.alpha_3_code
+WHERE e.iso_code IS NOT NULL GROUP BY year
+""")

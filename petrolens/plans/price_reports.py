@@ -651,3 +651,40 @@ def approx_median_monthly(prices: DataFrame, accuracy: int = 10000) -> DataFrame
 def price_approx_median_monthly(spark: SparkSession, source_dir: str,
                                 run_date: RunDate = None) -> DataFrame:
     return approx_median_monthly(petroleum_prices(spark, source_dir, run_date))
+
+
+# ----------------------------------------------------------------------------
+# Feed freshness
+# ----------------------------------------------------------------------------
+
+def series_freshness(prices: DataFrame, raw: DataFrame) -> DataFrame:
+    """Per series: its latest day and how many days that lies before the
+    feed's latest fetch, to spot series the feed stopped sending.
+
+    The latest fetch is one value read from the raw records first.
+    """
+    latest_fetch = raw.agg(F.max("fetched_at")).first()[0]
+    if latest_fetch is None:
+        return prices.sparkSession.createDataFrame(
+            [], "series string, last_date date, n_days bigint, days_behind int")
+    fetch_day = F.lit(latest_fetch.date()).cast("date")
+    return (
+        prices.where(F.col("series").isNotNull())
+        .groupBy("series")
+        .agg(F.max("date").alias("last_date"), F.count_distinct("date").alias("n_days"))
+        .withColumn("days_behind", F.datediff(fetch_day, F.col("last_date")))
+    )
+
+
+def price_series_freshness(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    from petrolens.sources.tables import PRICE_RECORDS, read_table
+
+    raw = read_table(spark, source_dir, PRICE_RECORDS)
+    return series_freshness(petroleum_prices(spark, source_dir, run_date), raw)
+
+
+PRICE_SERIES_FRESHNESS_SQL = _with_prices("""
+SELECT series, max(date) AS last_date, count(DISTINCT date) AS n_days,
+       CAST((SELECT max(fetched_at) FROM price_records)::DATE - max(date) AS INTEGER) AS days_behind
+FROM petroleum_prices WHERE series IS NOT NULL GROUP BY series
+""")

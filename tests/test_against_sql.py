@@ -60,6 +60,8 @@ CASES = [
     (quality_reports.energy_rejected_rows, quality_reports.ENERGY_REJECTED_ROWS_SQL),
     (price_stream.price_stream_arrivals_hourly, price_stream.PRICE_STREAM_ARRIVALS_HOURLY_SQL),
     (price_stream.price_stream_null_alerts, price_stream.PRICE_STREAM_NULL_ALERTS_SQL),
+    (price_reports.price_series_freshness, price_reports.PRICE_SERIES_FRESHNESS_SQL),
+    (energy_reports.energy_code_coverage_by_year, energy_reports.ENERGY_CODE_COVERAGE_BY_YEAR_SQL),
     (steps.project_fields, steps.PROJECT_FIELDS_SQL),
     (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
     (steps.lowercase_columns, steps.LOWERCASE_COLUMNS_SQL),
