@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrolens.plans.cleaning import petroleum_prices
+from petrolens.session import work_root
 
 RunDate = dt.date | str | None
 
@@ -130,9 +131,10 @@ def series_clusters(prices: DataFrame, weeks: int = 52, k: int = 8, min_weeks: i
     weeks count as no change), scaled to unit variance so the pattern, not
     the size, of the moves matters.  Series with fewer than ``min_weeks``
     observed changes are left out.  Returns each series with its cluster and
-    the number of weekly changes it was judged on.
+    the number of weekly changes it was computed from.
     """
-    days = series_days(prices)
+    work_root(prices.sparkSession)
+    days = series_days(prices).checkpoint(eager=True)
     end = days.agg(F.max("date")).first()[0]
     if end is None:
         return prices.sparkSession.createDataFrame(

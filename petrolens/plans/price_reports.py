@@ -31,6 +31,7 @@ from petrolens.operators.series import (
 )
 from petrolens.plans.cleaning import PETROLEUM_PRICES_SQL, petroleum_prices
 from petrolens.schemas import DEFAULT_PRICE_START
+from petrolens.session import work_root
 
 RunDate = dt.date | str | None
 
@@ -561,13 +562,17 @@ def product_correlation(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_
     partition of those day rows adds up the pair moments in one matrix
     product, and a grouped sum merges the partitions -- no row is emitted per
     pair and day.  The product list (small and fixed in the feed) and each
-    product's mean are read first; the mean only centres the values.
+    product's mean are read first; the mean only centres the values.  The
+    daily values (one row per product and day) are checkpointed so the price
+    table is cleaned once for both passes.
     """
     spark = prices.sparkSession
+    work_root(spark)
     daily = (
         prices.where(_from(start) & F.col("product_name").isNotNull())
         .groupBy("product_name", "date")
         .agg(F.sum("price_usd_per_unit").alias("v"))
+        .checkpoint(eager=True)
     )
     centres = sorted(
         (r[0], r[1]) for r in daily.groupBy("product_name").agg(F.avg("v")).collect()
