@@ -48,16 +48,20 @@ def append_prices(df: DataFrame, path: str) -> None:
 
     Rows are range-partitioned by date first, so each task writes a
     contiguous date range -- one or two month folders -- instead of a small
-    file into every month it happens to hold.
+    file into every month it happens to hold.  The rows are persisted for
+    the range sampling and the write, so they are computed once.
     """
-    (
-        df.select(*S.PETROLEUM_PRICES_COLUMNS)
-        .repartitionByRange(F.col("date"))
-        .sortWithinPartitions("date")
-        .write.mode("append")
-        .partitionBy(*TABLE_PARTITIONS)
-        .parquet(path)
-    )
+    rows = df.select(*S.PETROLEUM_PRICES_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        (
+            rows.repartitionByRange(F.col("date"))
+            .sortWithinPartitions("date")
+            .write.mode("append")
+            .partitionBy(*TABLE_PARTITIONS)
+            .parquet(path)
+        )
+    finally:
+        rows.unpersist()
 
 
 def read_prices(spark: SparkSession, path: str) -> DataFrame:

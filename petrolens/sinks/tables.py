@@ -20,6 +20,7 @@ import os
 import uuid
 from collections.abc import Callable, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,10 +53,20 @@ def new_version_path(root: str, table: str) -> str:
 
 
 def write_version(df: DataFrame, root: str, table: str, layout: Layout | None = None) -> str:
-    """Write ``df`` as a new version of ``table`` and return its folder."""
+    """Write ``df`` as a new version of ``table`` and return its folder.
+
+    A range layout samples its input before the shuffle that writes it, so
+    the input is persisted for the write and computed once.
+    """
     path = new_version_path(root, table)
-    out = layout(df) if layout else df
-    out.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").parquet(path)
+    if layout is None:
+        df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").parquet(path)
+        return path
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        layout(kept).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").parquet(path)
+    finally:
+        kept.unpersist()
     return path
 
 
