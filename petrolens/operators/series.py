@@ -154,3 +154,48 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
         F.col("_r") <= k).drop("_b", "_r")
     final = Window.partitionBy(*_keys(group)).orderBy(*order)
     return survivors.withColumn(position, F.row_number().over(final)).where(F.col(position) <= k)
+
+
+def rank_descending_spread(df: DataFrame, partition: Sequence[str], value: str, name: str,
+                           scale: int | None = 9, slices: int | None = None) -> DataFrame:
+    """``rank_descending`` for groups too large for one task.
+
+    Rows are range-partitioned on (group, value descending), so a large group
+    is cut into contiguous slices and equal values never straddle a slice.
+    Each slice ranks its own rows; a row's rank is then its rank in the slice
+    plus the number of rows of its group in earlier slices (a small table,
+    one row per slice and group).  The sliced ranks are checkpointed so the
+    slice numbers stay fixed while both uses read them.
+    """
+    from petrolens.operators.joins import join_reference
+    from petrolens.session import work_root
+
+    work_root(df.sparkSession)
+    key = F.round(F.col(value), scale) if scale is not None else F.col(value)
+    groups = list(partition)
+    order = [F.col(c).asc_nulls_first() for c in groups] + [F.col("_k").desc_nulls_last()]
+    staged = df.withColumn("_k", key)
+    ranged = (staged.repartitionByRange(slices, *order) if slices else staged.repartitionByRange(*order))
+    ranged = ranged.withColumn("_slice", F.spark_partition_id())
+    in_slice = Window.partitionBy("_slice", *_keys(groups))
+    ranked = (
+        ranged.withColumn("_local", F.rank().over(in_slice.orderBy(F.col("_k").desc_nulls_last())))
+        .withColumn("_n", F.count(F.lit(1)).over(in_slice))
+        .checkpoint(eager=True)
+    )
+    earlier = Window.partitionBy(*_keys(groups)).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranked.groupBy("_slice", *groups).agg(F.max("_n").alias("_n"))
+        .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+        .drop("_n")
+        .alias("o")
+    )
+    r = ranked.alias("r")
+    cond = F.col("r._slice") == F.col("o._slice")
+    for c in groups:
+        cond = cond & F.col(f"r.`{c}`").eqNullSafe(F.col(f"o.`{c}`"))
+    joined = join_reference(r, offsets, cond, "inner")
+    return joined.select(
+        *[F.col(f"r.`{c}`") for c in df.columns],
+        (F.col("o._before") + F.col("r._local")).cast("int").alias(name),
+    )

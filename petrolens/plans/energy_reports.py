@@ -24,7 +24,7 @@ from petrolens.functions.arithmetic import relative_change, safe_ratio
 from petrolens.operators.joins import join_reference
 from petrolens.operators.series import (
     interpolate_years,
-    rank_descending,
+    rank_descending_spread,
     top_k_per_group,
     with_previous,
 )
@@ -274,10 +274,15 @@ SELECT *, avg(production_growth) OVER (PARTITION BY country) AS avg_production_g
 
 
 def consumption_rank_by_year(energy: DataFrame) -> DataFrame:
-    """Coded countries ranked by total consumption within each year."""
+    """Coded countries ranked by total consumption within each year.
+
+    A year holds every coded country and sub-national entity of that year, a
+    number that grows with the data, so the ranking is spread over range
+    slices instead of one task per year.
+    """
     yearly = _yearly(energy.where(F.col("iso_code").isNotNull()),
                      F.sum(CONSUMPTION).alias("total_consumption"))
-    ranked = rank_descending(yearly, ["year"], "total_consumption", "consumption_rank")
+    ranked = rank_descending_spread(yearly, ["year"], "total_consumption", "consumption_rank")
     return ranked.select("year", "country", "total_consumption", "consumption_rank")
 
 

@@ -101,3 +101,16 @@ def test_components_settle_on_long_chain(spark):
     df = spark.createDataFrame(rows, "id long, a string, b string")
     out = label_components(df, "id", ["a", "b"])
     assert {r["component"] for r in out.collect()} == {0}
+
+
+def test_spread_rank_equals_window_rank_on_a_hot_group(spark):
+    from petrolens.operators.series import rank_descending_spread
+
+    rng = random.Random(11)
+    rows = [("hot" if i % 4 else (None if i % 8 == 0 else f"g{i % 5}"), float(rng.randrange(300)) / 8)
+            for i in range(4000)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    want = sorted((r["g"] or "", r["v"], r["r"]) for r in rank_descending(df, ["g"], "v", "r").collect())
+    got = sorted((r["g"] or "", r["v"], r["r"]) for r in
+                 rank_descending_spread(df, ["g"], "v", "r", slices=12).collect())
+    assert got == want
