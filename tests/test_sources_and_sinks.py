@@ -233,3 +233,13 @@ def test_energy_schema_change_leaves_only_new_schema(spark, sf_small, scratch):
     out = publishing.replace_table_schema_change(spark, sf_small, "2024-01-01", scratch)
     assert "revision" in out.columns
     assert_same_rows(rows_of(out), rows_of(clean_energy(read_table(spark, sf_small, "energy_panel"), "2024-01-01")))
+
+
+def test_reports_over_the_published_table_push_the_date_cut(spark, sf_small, scratch):
+    from petrolens.plans.price_reports import daily_change
+
+    publishing.refresh(spark, sf_small, "2024-01-01", scratch)
+    report = daily_change(spark.table("petroleum_prices"), "2024-06-01")
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(date,2024-06-01)" in plan
+    assert report.where("date < DATE '2024-06-01'").count() == 0
