@@ -70,38 +70,48 @@ def write_version(df: DataFrame, root: str, table: str, layout: Layout | None =
     return path
 
 
-def point_table(spark: SparkSession, table: str, path: str) -> None:
-    """Make catalog table ``table`` read the Parquet folder ``path``.
+def qualified(table: str, database: str | None) -> str:
+    return f"`{database}`.`{table}`" if database else f"`{table}`"
+
+
+def point_table(spark: SparkSession, table: str, path: str, database: str | None = None) -> None:
+    """Make catalog table ``table`` (in ``database``, created if needed) read
+    the Parquet folder ``path``.
 
     An existing definition is replaced only if it is an external table (so no
     data is removed); a managed table of that name is left alone and the call
     fails.
     """
-    if spark.catalog.tableExists(table):
-        kind = spark.catalog.getTable(table).tableType
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    name = qualified(table, database)
+    dotted = f"{database}.{table}" if database else table
+    if spark.catalog.tableExists(dotted):
+        kind = spark.catalog.getTable(dotted).tableType
         if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
-            raise RuntimeError(f"{table} is a {kind} table; refusing to replace it")
-        spark.sql(f"DROP TABLE IF EXISTS `{table}`")
-    spark.catalog.createTable(table, path=path, source="parquet")
+            raise RuntimeError(f"{name} is a {kind} table; refusing to replace it")
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None,
-                   layouts: Mapping[str, Layout] | None = None) -> dict[str, str]:
+                   layouts: Mapping[str, Layout] | None = None, database: str | None = None) -> dict[str, str]:
     """Stage every table as a new version, then re-point all of them.
 
     Nothing is re-pointed unless every write succeeded.  Returns the version
-    folder of each table.
+    folder of each table.  With ``database`` (for example ``public``) the
+    tables are registered there, so SQL can name them ``public.<table>``.
     """
     root = root or default_table_root(spark)
     layouts = layouts or {}
     staged = {name: write_version(df, root, name, layouts.get(name)) for name, df in tables.items()}
     for name, path in staged.items():
-        point_table(spark, name, path)
+        point_table(spark, name, path, database)
     return staged
 
 
 def publish_table(spark: SparkSession, table: str, df: DataFrame, root: str | None = None,
-                  layout: Layout | None = None) -> DataFrame:
+                  layout: Layout | None = None, database: str | None = None) -> DataFrame:
     """Replace one table (schema and rows) and return it as read back."""
-    publish_tables(spark, {table: df}, root, {table: layout} if layout else None)
-    return spark.table(table)
+    publish_tables(spark, {table: df}, root, {table: layout} if layout else None, database)
+    return spark.table(qualified(table, database))
