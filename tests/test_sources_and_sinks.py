@@ -257,3 +257,25 @@ def test_tables_answer_sql_in_a_named_database(spark, sf_small, scratch):
     want = top_producers(energy_metrics(spark, sf_small, "2024-01-01"))
     assert [tuple(r) for r in by_sql.collect()] == [tuple(r) for r in want.collect()]
     assert spark.sql("SELECT count(*) FROM public.geogist").first()[0] == 262
+
+
+def test_country_layout_files_hold_disjoint_sorted_ranges(spark, sf_small, scratch):
+    from petrolens.plans.cleaning import energy_metrics
+    from petrolens.sinks.tables import cluster_by_country
+
+    energy = energy_metrics(spark, sf_small, "2024-01-01")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = write_version(energy, scratch, "energy", cluster_by_country)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    ranges = []
+    for name in sorted(os.listdir(path)):
+        if name.endswith(".parquet"):
+            t = pq.read_table(os.path.join(path, name), columns=["country", "year"]).to_pylist()
+            keys = [(r["country"], r["year"]) for r in t]
+            assert keys == sorted(keys)
+            ranges.append((keys[0][0], keys[-1][0]))
+    ranges.sort()
+    assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+    assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(energy))
