@@ -63,8 +63,9 @@ def work_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach"
         )
-    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="petrolens-"))
-    return spark.sparkContext.getCheckpointDir().rstrip("/")
+    root = tempfile.mkdtemp(prefix="petrolens-")
+    spark.sparkContext.setCheckpointDir(root)
+    return root
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
@@ -77,3 +78,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+
+
+def local_path(path: str) -> str:
+    """``path`` without a ``file:`` scheme, for the local file system."""
+    return path[len("file:"):] if path.startswith("file:") else path
