@@ -44,7 +44,8 @@ def parse_price_records(raw: DataFrame) -> DataFrame:
 
 
 def clean_prices(raw: DataFrame, run_date: dt.date | str | None = None,
-                 arrival_order: Sequence[str] = tuple(S.RECORD_ARRIVAL_ORDER)) -> DataFrame:
+                 arrival_order: Sequence[str] = tuple(S.RECORD_ARRIVAL_ORDER),
+                 columns: Sequence[str] | None = None) -> DataFrame:
     """Raw price records -> the cleaned daily price table.
 
     Dates and prices are parsed tolerantly; rows missing either are dropped.
@@ -53,24 +54,36 @@ def clean_prices(raw: DataFrame, run_date: dt.date | str | None = None,
     value delivered later never replaces the first one.  Calendar year, month
     and ISO week and two lineage columns are added.  The key leaves out
     process and series, so different series of one area and day collapse.
+
+    ``columns`` limits the output to those table columns (in table order).
+    Only they ride along through the keep-first shuffle, which matters for a
+    report that reads two columns of a wide table; the kept rows are the same.
     """
+    wanted = list(S.PETROLEUM_PRICES_COLUMNS) if columns is None else [
+        c for c in S.PETROLEUM_PRICES_COLUMNS if c in set(columns)]
+    unknown = set(columns or []) - set(S.PETROLEUM_PRICES_COLUMNS)
+    if unknown:
+        raise ValueError(f"not columns of the price table: {sorted(unknown)}")
     parsed = parse_price_records(raw).where(
         F.col("date").isNotNull() & F.col("price_usd_per_unit").isNotNull()
     )
-    payload = [c for c in S.PETROLEUM_PRICES_COLUMNS[:11]]
+    payload = [c for c in S.PETROLEUM_PRICES_COLUMNS[:11] if c in wanted or c in S.PRICE_KEY]
     staged = parsed.select(*arrival_order, *payload)
     kept = keep_first(staged, S.PRICE_KEY, list(arrival_order))
-    return kept.select(*payload).withColumns({
+    extra = {
         **calendar_columns("date"),
         "data_source": F.lit(S.PRICE_SOURCE_TAG),
         "batch_run_date": run_date_literal(run_date),
-    })
+    }
+    return kept.select(*payload).withColumns({k: v for k, v in extra.items() if k in wanted}).select(*wanted)
 
 
 def petroleum_prices(spark: SparkSession, source_dir: str,
-                     run_date: dt.date | str | None = None) -> DataFrame:
-    """``clean_prices`` over the ``price_records`` table of ``source_dir``."""
-    return clean_prices(read_table(spark, source_dir, PRICE_RECORDS), run_date)
+                     run_date: dt.date | str | None = None,
+                     columns: Sequence[str] | None = None) -> DataFrame:
+    """``clean_prices`` over the ``price_records`` table of ``source_dir``
+    (only ``columns`` of it, if given)."""
+    return clean_prices(read_table(spark, source_dir, PRICE_RECORDS), run_date, columns=columns)
 
 
 # DuckDB: the feed's number and date rules, and the cleaned price table.

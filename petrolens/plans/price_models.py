@@ -22,6 +22,9 @@ from petrolens.session import work_root
 
 RunDate = dt.date | str | None
 
+# The price table columns the series models read.
+SERIES_COLUMNS = ["series", "date", "price_usd_per_unit", "product", "duoarea"]
+
 
 def series_days(prices: DataFrame) -> DataFrame:
     """One row per (series, date): mean price, with the series' product and area."""
@@ -74,7 +77,7 @@ def anomaly_scores(prices: DataFrame, baseline_days: int = 30, min_baseline: int
 
 
 def price_anomaly_scores(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return anomaly_scores(petroleum_prices(spark, source_dir, run_date))
+    return anomaly_scores(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))
 
 
 # ----------------------------------------------------------------------------
@@ -115,7 +118,7 @@ def series_forecast(prices: DataFrame, horizon: int = 7, lookback: int = 28) ->
 
 
 def price_series_forecast(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return series_forecast(petroleum_prices(spark, source_dir, run_date))
+    return series_forecast(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))
 
 
 # ----------------------------------------------------------------------------
@@ -169,4 +172,4 @@ def series_clusters(prices: DataFrame, weeks: int = 52, k: int = 8, min_weeks: i
 
 
 def price_series_clusters(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return series_clusters(petroleum_prices(spark, source_dir, run_date))
+    return series_clusters(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))

@@ -35,6 +35,12 @@ from petrolens.session import work_root
 
 RunDate = dt.date | str | None
 
+# Price table columns read by several reports; each job cleans only what it reads.
+DAILY_COLUMNS = ["product_name", "process_name", "date", "price_usd_per_unit"]
+WEEKLY_COLUMNS = ["product_name", "year", "week_of_year", "price_usd_per_unit"]
+PRODUCT_AREA_COLUMNS = ["product", "process", "duoarea", "date", "price_usd_per_unit"]
+SPREAD_COLUMNS = ["date", "product", "process", "duoarea", "area_name", "price_usd_per_unit"]
+
 
 def _from(start: str | dt.date) -> F.Column:
     return F.col("date") >= F.lit(str(start)).cast("date")
@@ -54,7 +60,8 @@ def area_names(prices: DataFrame) -> DataFrame:
 
 
 def price_area_names(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return area_names(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['area_name'])
+    return area_names(prices)
 
 
 PRICE_AREA_NAMES_SQL = _with_prices("SELECT area_name FROM petroleum_prices")
@@ -78,7 +85,8 @@ def monthly_summary(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_STAR
 
 def price_monthly_summary(spark: SparkSession, source_dir: str,
                           start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
-    return monthly_summary(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, ['date', 'price_usd_per_unit'])
+    return monthly_summary(prices, start)
 
 
 PRICE_MONTHLY_SUMMARY_SQL = _with_prices("""
@@ -109,7 +117,8 @@ def daily_change(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START)
 
 def price_daily_change(spark: SparkSession, source_dir: str,
                        start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
-    return daily_change(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
+    return daily_change(prices, start)
 
 
 DAILY_VALUES_SQL = """
@@ -146,7 +155,8 @@ def daily_rank(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START) ->
 
 def price_daily_rank(spark: SparkSession, source_dir: str,
                      start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
-    return daily_rank(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
+    return daily_rank(prices, start)
 
 
 PRICE_DAILY_RANK_SQL = _with_prices("""
@@ -176,7 +186,8 @@ def weekly_summary(prices: DataFrame) -> DataFrame:
 
 
 def price_weekly_summary(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return weekly_summary(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, WEEKLY_COLUMNS)
+    return weekly_summary(prices)
 
 
 PRICE_WEEKLY_SUMMARY_SQL = _with_prices("""
@@ -198,7 +209,8 @@ def monthly_by_product_area(prices: DataFrame) -> DataFrame:
 
 def price_monthly_by_product_area(spark: SparkSession, source_dir: str,
                                   run_date: RunDate = None) -> DataFrame:
-    return monthly_by_product_area(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, PRODUCT_AREA_COLUMNS)
+    return monthly_by_product_area(prices)
 
 
 PRICE_MONTHLY_BY_PRODUCT_AREA_SQL = _with_prices("""
@@ -227,7 +239,8 @@ def monthly_summary_by_units(prices: DataFrame, start: str | dt.date = DEFAULT_P
 def price_monthly_summary_by_units(spark: SparkSession, source_dir: str,
                                    start: str = DEFAULT_PRICE_START,
                                    run_date: RunDate = None) -> DataFrame:
-    return monthly_summary_by_units(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, ['units', 'date', 'price_usd_per_unit'])
+    return monthly_summary_by_units(prices, start)
 
 
 PRICE_MONTHLY_SUMMARY_BY_UNITS_SQL = _with_prices("""
@@ -248,7 +261,8 @@ def daily_coverage(prices: DataFrame) -> DataFrame:
 
 
 def price_daily_coverage(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return daily_coverage(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['date', 'product', 'duoarea', 'series'])
+    return daily_coverage(prices)
 
 
 PRICE_DAILY_COVERAGE_SQL = _with_prices("""
@@ -274,7 +288,8 @@ def units_conflicts(prices: DataFrame) -> DataFrame:
 
 
 def price_units_conflicts(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return units_conflicts(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['product', 'units'])
+    return units_conflicts(prices)
 
 
 PRICE_UNITS_CONFLICTS_SQL = _with_prices("""
@@ -303,7 +318,8 @@ def latest_by_series(prices: DataFrame) -> DataFrame:
 
 
 def price_latest_by_series(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return latest_by_series(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date', 'price_usd_per_unit'])
+    return latest_by_series(prices)
 
 
 PRICE_LATEST_BY_SERIES_SQL = _with_prices("""
@@ -329,7 +345,8 @@ def rolling_7day_avg(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_STA
 
 def price_rolling_7day_avg(spark: SparkSession, source_dir: str,
                            start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
-    return rolling_7day_avg(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
+    return rolling_7day_avg(prices, start)
 
 
 PRICE_ROLLING_7DAY_AVG_SQL = _with_prices(f""", {DAILY_VALUES_SQL}
@@ -349,7 +366,8 @@ def spike_flags(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START,
 
 def price_spike_flags(spark: SparkSession, source_dir: str, start: str = DEFAULT_PRICE_START,
                       threshold: float = 0.5, run_date: RunDate = None) -> DataFrame:
-    return spike_flags(petroleum_prices(spark, source_dir, run_date), start, threshold)
+    prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
+    return spike_flags(prices, start, threshold)
 
 
 PRICE_SPIKE_FLAGS_SQL = _with_prices(f""", {DAILY_VALUES_SQL}
@@ -374,7 +392,8 @@ def volatility_monthly(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_S
 
 def price_volatility_monthly(spark: SparkSession, source_dir: str,
                              start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
-    return volatility_monthly(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
+    return volatility_monthly(prices, start)
 
 
 PRICE_VOLATILITY_MONTHLY_SQL = _with_prices(f""", {DAILY_VALUES_SQL}
@@ -403,7 +422,8 @@ def yoy_monthly(prices: DataFrame) -> DataFrame:
 
 
 def price_yoy_monthly(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return yoy_monthly(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
+    return yoy_monthly(prices)
 
 
 PRICE_YOY_MONTHLY_SQL = _with_prices("""
@@ -444,7 +464,8 @@ def area_spread(prices: DataFrame, reference_area: str = "NUS") -> DataFrame:
 
 def price_area_spread(spark: SparkSession, source_dir: str, reference_area: str = "NUS",
                       run_date: RunDate = None) -> DataFrame:
-    return area_spread(petroleum_prices(spark, source_dir, run_date), reference_area)
+    prices = petroleum_prices(spark, source_dir, run_date, SPREAD_COLUMNS)
+    return area_spread(prices, reference_area)
 
 
 PRICE_AREA_SPREAD_SQL = _with_prices("""
@@ -471,7 +492,8 @@ def series_gaps(prices: DataFrame) -> DataFrame:
 
 
 def price_series_gaps(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return series_gaps(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date'])
+    return series_gaps(prices)
 
 
 PRICE_SERIES_GAPS_SQL = _with_prices("""
@@ -495,7 +517,8 @@ def gap_fill_forward(prices: DataFrame) -> DataFrame:
 
 
 def price_gap_fill_forward(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    return gap_fill_forward(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date', 'price_usd_per_unit'])
+    return gap_fill_forward(prices)
 
 
 PRICE_GAP_FILL_FORWARD_SQL = _with_prices("""
@@ -608,7 +631,8 @@ def product_correlation(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_
 
 def price_product_correlation(spark: SparkSession, source_dir: str,
                               start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
-    return product_correlation(petroleum_prices(spark, source_dir, run_date), start)
+    prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
+    return product_correlation(prices, start)
 
 
 PRICE_PRODUCT_CORRELATION_SQL = _with_prices("""
@@ -638,7 +662,8 @@ def approx_distinct_series(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def price_approx_distinct_series(spark: SparkSession, source_dir: str,
                                  run_date: RunDate = None) -> DataFrame:
-    return approx_distinct_series(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['date', 'series'])
+    return approx_distinct_series(prices)
 
 
 def approx_median_monthly(prices: DataFrame, accuracy: int = 10000) -> DataFrame:
@@ -655,7 +680,8 @@ def approx_median_monthly(prices: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def price_approx_median_monthly(spark: SparkSession, source_dir: str,
                                 run_date: RunDate = None) -> DataFrame:
-    return approx_median_monthly(petroleum_prices(spark, source_dir, run_date))
+    prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
+    return approx_median_monthly(prices)
 
 
 # ----------------------------------------------------------------------------
@@ -685,7 +711,8 @@ def price_series_freshness(spark: SparkSession, source_dir: str, run_date: RunDa
     from petrolens.sources.tables import PRICE_RECORDS, read_table
 
     raw = read_table(spark, source_dir, PRICE_RECORDS)
-    return series_freshness(petroleum_prices(spark, source_dir, run_date), raw)
+    prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date'])
+    return series_freshness(prices, raw)
 
 
 PRICE_SERIES_FRESHNESS_SQL = _with_prices("""

@@ -193,3 +193,15 @@ def test_top_k_per_group_matches_sorting(spark):
         ranked = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:5]
         want += [(g, i + 1, r[1]) for i, r in enumerate(ranked)]
     assert got == sorted(want)
+
+
+def test_column_subset_keeps_the_same_rows(spark, sf_small):
+    from petrolens.plans.cleaning import petroleum_prices
+
+    cols = ["product_name", "date", "price_usd_per_unit", "week_of_year"]
+    full = petroleum_prices(spark, sf_small, "2024-01-01").select(*cols)
+    part = petroleum_prices(spark, sf_small, "2024-01-01", cols)
+    assert part.columns == ["date", "product_name", "price_usd_per_unit", "week_of_year"]
+    assert sorted(tuple(r) for r in full.select(*part.columns).collect()) == sorted(tuple(r) for r in part.collect())
+    with pytest.raises(ValueError, match="not columns"):
+        petroleum_prices(spark, sf_small, columns=["nope"])
