@@ -202,6 +202,6 @@ def test_column_subset_keeps_the_same_rows(spark, sf_small):
     full = petroleum_prices(spark, sf_small, "2024-01-01").select(*cols)
     part = petroleum_prices(spark, sf_small, "2024-01-01", cols)
     assert part.columns == ["date", "product_name", "price_usd_per_unit", "week_of_year"]
-    assert sorted(tuple(r) for r in full.select(*part.columns).collect()) == sorted(tuple(r) for r in part.collect())
+    assert sorted(map(repr, full.select(*part.columns).collect())) == sorted(map(repr, part.collect()))
     with pytest.raises(ValueError, match="not columns"):
         petroleum_prices(spark, sf_small, columns=["nope"])
