@@ -20,7 +20,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from petrolens.functions.arithmetic import relative_change, safe_ratio
+from petrolens.functions.arithmetic import safe_ratio
 from petrolens.operators.joins import join_reference
 from petrolens.operators.series import (
     interpolate_years,
