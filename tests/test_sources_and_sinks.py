@@ -192,6 +192,12 @@ def test_refresh_with_empty_source_changes_nothing(spark, sf_small, scratch):
         publishing.refresh(spark, broken, "2024-01-01", scratch)
     with pytest.raises(FileNotFoundError):
         publishing.refresh(spark, os.path.join(scratch, "nowhere"), "2024-01-01", scratch)
+    invalid = os.path.join(scratch, "invalid_sources")
+    for name in ("price_records", "energy_panel", "country_codes"):
+        df = read_table(spark, sf_small, name)
+        (df.drop("units") if name == "price_records" else df).write.parquet(os.path.join(invalid, f"{name}.parquet"))
+    with pytest.raises(ValueError, match="lacks columns"):
+        publishing.refresh(spark, invalid, "2024-01-01", scratch)
     after = {t: spark.table(t).inputFiles() for t in before}
     assert before == after
 
