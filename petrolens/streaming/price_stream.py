@@ -104,22 +104,30 @@ def _merge_batch(spark: SparkSession, paths: StreamPaths, run_date: RunDate):
     return apply
 
 
+def _start(writer, until_caught_up: bool, every: str | None):
+    if until_caught_up:
+        q = writer.trigger(availableNow=True).start()
+        q.awaitTermination()
+        return q
+    if every:
+        writer = writer.trigger(processingTime=every)
+    return writer.start()
+
+
 def maintain_prices(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
-                    run_date: RunDate = None, until_caught_up: bool = True):
+                    run_date: RunDate = None, until_caught_up: bool = True, every: str | None = None):
     """Start (or resume) the stream that maintains the cleaned price table.
 
     With ``until_caught_up`` the job processes every file present and stops;
-    otherwise it keeps running and the query handle is returned.
+    otherwise it keeps running (a micro-batch ``every`` interval, such as
+    ``"5 minutes"``, or as soon as the last one ends) and the query handle is
+    returned.
     """
     writer = (
         stream.writeStream.foreachBatch(_merge_batch(spark, paths, run_date))
         .option("checkpointLocation", paths.checkpoint)
     )
-    if until_caught_up:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
+    return _start(writer, until_caught_up, every)
 
 
 def _parts(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
@@ -193,17 +201,13 @@ def _log_updates(path: str):
     return log
 
 
-def _run_logged(stream: DataFrame, paths: StreamPaths, until_caught_up: bool):
+def _run_logged(stream: DataFrame, paths: StreamPaths, until_caught_up: bool, every: str | None = None):
     writer = (
         stream.writeStream.outputMode("update")
         .foreachBatch(_log_updates(paths.log))
         .option("checkpointLocation", paths.checkpoint)
     )
-    if until_caught_up:
-        q = writer.trigger(availableNow=True).start()
-        q.awaitTermination()
-        return q
-    return writer.start()
+    return _start(writer, until_caught_up, every)
 
 
 def _latest(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
