@@ -70,3 +70,27 @@ def test_replayed_micro_batch_changes_nothing(spark, sf_small, scratch):
     assert_same_rows(rows_of(read_prices(spark, paths.table)), rows_of(clean_prices(raw, "2024-01-01")))
     assert_same_rows(rows_of(monthly_summary_from_parts(spark, paths)),
                      rows_of(monthly_summary(clean_prices(raw, "2024-01-01"))))
+
+
+def test_continuous_stream_picks_up_new_files(spark, sf_small, scratch):
+    staged = os.path.join(scratch, "all")
+    feed_dir = os.path.join(scratch, "feed")
+    os.makedirs(staged)
+    os.makedirs(feed_dir)
+    files = _split_by_fetch_time(sf_small, staged, 3)
+    paths = StreamPaths(os.path.join(scratch, "live"))
+    os.link(files[0], os.path.join(feed_dir, os.path.basename(files[0])))
+    query = maintain_prices(spark, read_price_stream(spark, feed_dir), paths, "2024-01-01",
+                            until_caught_up=False, every="1 second")
+    try:
+        query.processAllAvailable()
+        first = read_prices(spark, paths.table).count()
+        for f in files[1:]:
+            os.link(f, os.path.join(feed_dir, os.path.basename(f)))
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    raw = read_table(spark, sf_small, "price_records")
+    table = read_prices(spark, paths.table)
+    assert 0 < first < table.count()
+    assert_same_rows(rows_of(table), rows_of(clean_prices(raw, "2024-01-01")))
