@@ -19,13 +19,14 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from petrolens import schemas as S
-from petrolens.operators.joins import join_reference
+from petrolens.operators.joins import BROADCAST_MAX_ROWS
 from petrolens.plans.cleaning import clean_prices
 from petrolens.session import path_exists
 
@@ -43,23 +44,29 @@ def _same_key(left: DataFrame, right: DataFrame) -> F.Column:
 TABLE_PARTITIONS = ["year", "month"]
 
 
-def append_prices(df: DataFrame, path: str) -> None:
-    """Append cleaned price rows to the month-partitioned table at ``path``.
+def append_prices(df: DataFrame, path: str) -> int:
+    """Append cleaned price rows to the month-partitioned table at ``path``;
+    returns the number of rows appended.
 
     Rows are range-partitioned by date first, so each task writes a
     contiguous date range -- one or two month folders -- instead of a small
     file into every month it happens to hold.  The rows are persisted for
-    the range sampling and the write, so they are computed once.
+    the range sampling and the write, so they are computed once, and counted
+    by an observation on the write itself (placed after the range exchange,
+    so the sampling pass does not count them again).
     """
     rows = df.select(*S.PETROLEUM_PRICES_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    seen = Observation(f"appended-{uuid.uuid4().hex[:8]}")
     try:
         (
             rows.repartitionByRange(F.col("date"))
+            .observe(seen, F.count(F.lit(1)).alias("rows"))
             .sortWithinPartitions("date")
             .write.mode("append")
             .partitionBy(*TABLE_PARTITIONS)
             .parquet(path)
         )
+        return int(seen.get["rows"])
     finally:
         rows.unpersist()
 
@@ -69,25 +76,30 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.PETROLEUM_PRICES_SCHEMA).parquet(path).select(*S.PETROLEUM_PRICES_COLUMNS)
 
 
-def _months_of(batch: DataFrame) -> list[int]:
-    return [r[0] for r in batch.select((F.col("year") * 100 + F.col("month")).alias("ym")).distinct().collect()]
+def _months_of(batch: DataFrame) -> tuple[list[int], int]:
+    """The batch's months (as year * 100 + month) and its number of rows, in one pass."""
+    per_month = batch.groupBy((F.col("year") * 100 + F.col("month")).alias("ym")).count().collect()
+    return [r["ym"] for r in per_month], sum(r["count"] for r in per_month)
 
 
-def new_keys_only(batch: DataFrame, existing: DataFrame) -> DataFrame:
+def new_keys_only(batch: DataFrame, existing: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows of ``batch`` (cleaned) whose key is not in ``existing``.
 
     Only the existing partitions of the batch's months are read.  The batch
-    keys are matched against them with a semi-join on the batch side
-    (size-checked broadcast), so the table is not shuffled; the few matching
-    keys then filter the batch.
+    keys are matched against them with a semi-join, and the few matching keys
+    then filter the batch with an anti-join.  Both small sides hold at most
+    one row per batch key (the table has one row per key), so the batch's
+    row count bounds them: they are broadcast when it is at most
+    ``max_rows``, and otherwise every side is shuffled on the key.
     """
-    months = _months_of(batch)
+    months, n_rows = _months_of(batch)
+    small = n_rows <= max_rows
     existing = existing.where((F.col("year") * 100 + F.col("month")).isin(months))
     keys = batch.select(*S.PRICE_KEY).alias("b")
     table = existing.select(*S.PRICE_KEY).alias("t")
-    present = join_reference(table, keys, _same_key(table, keys), "left_semi").alias("p")
+    present = table.join(F.broadcast(keys) if small else keys, _same_key(table, keys), "left_semi").alias("p")
     b = batch.alias("n")
-    return join_reference(b, present, _same_key(b, present), "left_anti")
+    return b.join(F.broadcast(present) if small else present, _same_key(b, present), "left_anti")
 
 
 def merge_first_wins(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
@@ -98,15 +110,7 @@ def merge_first_wins(spark: SparkSession, table_path: str, batch: DataFrame) ->
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        existing = read_prices(spark, table_path)
-        fresh = new_keys_only(batch, existing).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            n = fresh.count()
-            if n:
-                append_prices(fresh, table_path)
-            return n
-        finally:
-            fresh.unpersist()
+        return append_prices(new_keys_only(batch, read_prices(spark, table_path)), table_path)
     finally:
         batch.unpersist()
 
