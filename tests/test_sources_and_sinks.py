@@ -285,3 +285,25 @@ def test_country_layout_files_hold_disjoint_sorted_ranges(spark, sf_small, scrat
     ranges.sort()
     assert len(ranges) > 1 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
     assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(energy))
+
+
+def test_jdbc_rows_read_back_equal_the_cleaned_rows(spark, sf_small):
+    import uuid
+
+    from petrolens.plans.cleaning import clean_countries, energy_metrics, petroleum_prices
+    from petrolens.sinks import jdbc
+
+    # An embedded in-memory database private to this JVM.
+    url = f"jdbc:derby:memory:readback_{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    publishing.publish_jdbc(spark, sf_small, url, props, run_date="2024-01-01",
+                            driver="org.apache.derby.iapi.jdbc.AutoloadedDriver")
+    cleaned = {
+        "petroleum_prices": petroleum_prices(spark, sf_small, "2024-01-01"),
+        "energy_metrics": energy_metrics(spark, sf_small, "2024-01-01"),
+        "geogist": clean_countries(read_table(spark, sf_small, "country_codes")),
+    }
+    for name, df in cleaned.items():
+        back = jdbc.read_table(spark, url, name, props)
+        back = back.toDF(*[c.lower() for c in back.columns]).select(*df.columns)
+        assert_same_rows(rows_of(back), rows_of(df))
