@@ -637,3 +637,27 @@ SELECT year, count(*) AS n_coded, count(k.alpha_3_code) AS n_matched,
 FROM energy_metrics e LEFT JOIN known k ON e.iso_code = k.alpha_3_code
 WHERE e.iso_code IS NOT NULL GROUP BY year
 """)
+
+
+def self_sufficiency(energy: DataFrame) -> DataFrame:
+    """Per country and year: fossil production (coal + gas + oil), primary
+    consumption and their ratio -- above 1 a net producer, below 1 reliant
+    on imports or other sources; NULL when consumption is 0."""
+    yearly = _yearly(energy, _production().alias("fossil_production"),
+                     F.sum(CONSUMPTION).alias("consumption"))
+    return yearly.withColumn("production_to_consumption",
+                             safe_ratio("fossil_production", "consumption"))
+
+
+def energy_self_sufficiency(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    return self_sufficiency(energy_metrics(spark, source_dir, run_date))
+
+
+ENERGY_SELF_SUFFICIENCY_SQL = _with_energy("""
+SELECT country, year, sum(coal_production) + sum(gas_production) + sum(oil_production) AS fossil_production,
+       sum(primary_energy_consumption) AS consumption,
+       CASE WHEN sum(primary_energy_consumption) <> 0
+            THEN (sum(coal_production) + sum(gas_production) + sum(oil_production)) / sum(primary_energy_consumption)
+       END AS production_to_consumption
+FROM energy_metrics GROUP BY country, year
+""")

@@ -62,6 +62,7 @@ CASES = [
     (price_stream.price_stream_null_alerts, price_stream.PRICE_STREAM_NULL_ALERTS_SQL),
     (price_reports.price_series_freshness, price_reports.PRICE_SERIES_FRESHNESS_SQL),
     (energy_reports.energy_code_coverage_by_year, energy_reports.ENERGY_CODE_COVERAGE_BY_YEAR_SQL),
+    (energy_reports.energy_self_sufficiency, energy_reports.ENERGY_SELF_SUFFICIENCY_SQL),
     (steps.project_fields, steps.PROJECT_FIELDS_SQL),
     (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
     (steps.lowercase_columns, steps.LOWERCASE_COLUMNS_SQL),
