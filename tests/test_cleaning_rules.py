@@ -205,3 +205,17 @@ def test_column_subset_keeps_the_same_rows(spark, sf_small):
     assert sorted(map(repr, full.select(*part.columns).collect())) == sorted(map(repr, part.collect()))
     with pytest.raises(ValueError, match="not columns"):
         petroleum_prices(spark, sf_small, columns=["nope"])
+
+
+def test_ratio_helpers_and_month_start(spark):
+    from petrolens.functions.arithmetic import relative_change, safe_ratio
+    from petrolens.functions.calendar import month_start
+
+    rows = [(6.0, 3.0, dt.date(2024, 2, 29)), (1.0, 0.0, dt.date(2023, 12, 31)), (None, 2.0, None),
+            (2.0, None, dt.date(2024, 1, 1)), (-1.0, -2.0, dt.date(2024, 3, 15))]
+    df = spark.createDataFrame(rows, "a double, b double, d date")
+    out = df.select(safe_ratio("a", "b").alias("r"), relative_change("a", "b").alias("c"),
+                    month_start("d").alias("m")).collect()
+    assert [(r["r"], r["c"], r["m"]) for r in out] == [
+        (2.0, 1.0, dt.date(2024, 2, 1)), (None, None, dt.date(2023, 12, 1)), (None, None, None),
+        (None, None, dt.date(2024, 1, 1)), (0.5, -0.5, dt.date(2024, 3, 1))]
