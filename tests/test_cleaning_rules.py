@@ -219,3 +219,24 @@ def test_ratio_helpers_and_month_start(spark):
     assert [(r["r"], r["c"], r["m"]) for r in out] == [
         (2.0, 1.0, dt.date(2024, 2, 1)), (None, None, dt.date(2023, 12, 1)), (None, None, None),
         (None, None, dt.date(2024, 1, 1)), (0.5, -0.5, dt.date(2024, 3, 1))]
+
+
+def test_keep_first_with_one_key_holding_a_third_of_rows(spark):
+    rows = [("hot" if i % 3 == 0 else f"k{i}", (i * 7919) % 3001, f"p{i}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, o int, p string").repartition(9)
+    got = {r["k"]: (r["o"], r["p"]) for r in keep_first(df, ["k"], ["o"]).collect()}
+    hot = min((o, p) for k, o, p in rows if k == "hot")
+    assert got["hot"] == hot and len(got) == len({r[0] for r in rows})
+
+
+def test_top_producers_limit_and_ties(spark):
+    from petrolens.plans.energy_reports import top_producers
+
+    rows = [(f"C{i:02d}", 2023, f"C{i:02d}X", 1.0, float(i % 6), 0.0, 0.0) for i in range(12)]
+    rows.append(("Region", 2023, None, 1.0, 99.0, 0.0, 0.0))
+    schema = ("country string, year bigint, iso_code string, primary_energy_consumption double, "
+              "coal_production double, gas_production double, oil_production double")
+    energy = spark.createDataFrame(rows, schema)
+    everyone = [tuple(r) for r in top_producers(energy).collect()]
+    assert len(everyone) == 12 and everyone[0] == ("C05", 5.0) and everyone[1] == ("C11", 5.0)
+    assert [tuple(r) for r in top_producers(energy, limit=10).collect()] == everyone[:10]
