@@ -240,3 +240,15 @@ def test_top_producers_limit_and_ties(spark):
     everyone = [tuple(r) for r in top_producers(energy).collect()]
     assert len(everyone) == 12 and everyone[0] == ("C05", 5.0) and everyone[1] == ("C11", 5.0)
     assert [tuple(r) for r in top_producers(energy, limit=10).collect()] == everyone[:10]
+
+
+def test_missing_consumption_counts_as_zero_in_growth_and_stats(spark):
+    from petrolens.plans.energy_reports import consumption_growth, consumption_stats
+
+    rows = [("C", 2000 + i, "CCC", v, 0.0, 0.0, 0.0, None) for i, v in enumerate([100.0, 150.0, None, 80.0])]
+    energy = clean_energy(spark.createDataFrame(rows, ENERGY_SCHEMA), "2024-01-01")
+    growth = [(r["year"], r["consumption_growth"], r["avg_consumption_growth"])
+              for r in consumption_growth(energy).collect()]
+    assert growth == [(2000, None, -0.25), (2001, 0.5, -0.25), (2002, -1.0, -0.25), (2003, None, -0.25)]
+    stats = consumption_stats(energy).first()
+    assert (stats["avg_consumption"], stats["min_consumption"], stats["max_consumption"]) == (82.5, 0.0, 150.0)
