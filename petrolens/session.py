@@ -16,10 +16,15 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# Streaming state kept in RocksDB on local disk (checkpointed to the shared
+# folder), so per-request and per-hour state need not fit in executor memory.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def build_session(app_name: str = "petrolens", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
-    """Return a session tuned for these jobs (AQE on, UTC, UI off).
+    """Return a session tuned for these jobs (AQE on, UTC, UI off, RocksDB
+    streaming state).
 
     ``master`` and ``shuffle_partitions`` are left to the cluster defaults when
     not given.
@@ -32,6 +37,7 @@ def build_session(app_name: str = "petrolens", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
     )
     if master:
         builder = builder.master(master)
