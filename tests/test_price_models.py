@@ -45,3 +45,61 @@ def test_opposite_movers_fall_in_different_clusters(spark):
     out = {r["series"]: r["cluster"] for r in series_clusters(_prices(spark, rows), weeks=20, k=2).collect()}
     assert len(out) == 6
     assert out["S0"] == out["S1"] == out["S2"] != out["S3"] == out["S4"] == out["S5"]
+
+
+def _series_frame(spark, sf_dir):
+    from petrolens.plans.cleaning import petroleum_prices
+    from petrolens.plans.price_models import SERIES_COLUMNS, series_days
+
+    days = series_days(petroleum_prices(spark, sf_dir, "2024-01-01", SERIES_COLUMNS))
+    return days, days.select("series", "date", "price").toPandas().sort_values(["series", "date"])
+
+
+def test_anomaly_scores_match_a_pandas_rolling_window(spark, sf_small):
+    import pandas as pd
+
+    days, frame = _series_frame(spark, sf_small)
+    from petrolens.plans.price_models import anomaly_scores
+
+    prices = days.select("series", "date", "product", "duoarea", days["price"].alias("price_usd_per_unit"))
+    got = anomaly_scores(prices).select("series", "date", "n_baseline", "baseline_mean", "z_score").toPandas()
+    prev = frame.groupby("series")["price"].shift(1)
+    frame = frame.assign(_prev=prev)
+    roll = frame.groupby("series")["_prev"].rolling(30, min_periods=1)
+    frame["mean"] = roll.mean().reset_index(level=0, drop=True)
+    frame["std"] = roll.std().reset_index(level=0, drop=True)
+    frame["n"] = roll.count().reset_index(level=0, drop=True)
+    merged = frame.merge(got, on=["series", "date"])
+    assert len(merged) == len(frame) == len(got)
+    assert (merged["n"].fillna(0).astype(int) == merged["n_baseline"]).all()
+    both = merged["mean"].notna()
+    assert ((merged.loc[both, "mean"] - merged.loc[both, "baseline_mean"]).abs() < 1e-9).all()
+    z = (merged["price"] - merged["mean"]) / merged["std"]
+    has_z = merged["std"].gt(0) & merged["std"].notna()
+    assert ((z[has_z] - merged.loc[has_z, "z_score"]).abs() <= 1e-6 * (1 + z[has_z].abs())).all()
+    assert merged.loc[~has_z, "z_score"].isna().all()
+    assert pd.api.types.is_float_dtype(merged["z_score"])
+
+
+def test_forecast_matches_a_numpy_line_fit(spark, sf_small):
+    import numpy as np
+
+    from petrolens.plans.price_models import series_forecast
+
+    days, frame = _series_frame(spark, sf_small)
+    prices = days.select("series", "date", "product", "duoarea", days["price"].alias("price_usd_per_unit"))
+    got = series_forecast(prices, horizon=2, lookback=28).where("horizon = 2").toPandas().set_index("series")
+    checked = 0
+    for series, g in frame.groupby("series"):
+        recent = g.tail(28)
+        x = np.array([d.toordinal() for d in recent["date"]], dtype=float)
+        y = recent["price"].to_numpy()
+        target = (recent["date"].iloc[-1].toordinal() + 2)
+        if len(recent) >= 3 and np.ptp(x) > 0:
+            slope, intercept = np.polyfit(x, y, 1)
+            want = intercept + slope * target
+            assert abs(got.loc[series, "forecast_price"] - want) <= 1e-6 * (1 + abs(want)), series
+            checked += 1
+        else:
+            assert got.loc[series, "forecast_price"] == y[-1]
+    assert checked > 10
