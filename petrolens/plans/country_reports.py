@@ -29,6 +29,8 @@ def code_collisions(countries: DataFrame) -> DataFrame:
 
 
 def country_code_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Alpha-3 codes held by two or more rows, with the rows' names -- over the country cells of
+    ``source_dir``, cleaned first."""
     return code_collisions(geogist(spark, source_dir))
 
 
@@ -61,4 +63,6 @@ def alias_groups(countries: DataFrame) -> DataFrame:
 
 
 def country_alias_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every country row with the group of rows it is an alias of -- over the country cells of
+    ``source_dir``, cleaned first."""
     return alias_groups(geogist(spark, source_dir))

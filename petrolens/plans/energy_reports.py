@@ -64,6 +64,8 @@ def country_history(energy: DataFrame, country: str = "Colombia") -> DataFrame:
 
 def energy_country_history(spark: SparkSession, source_dir: str, country: str = "Colombia",
                            run_date: RunDate = None) -> DataFrame:
+    """Every row of one country (exact match), ordered by year -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return country_history(energy_metrics(spark, source_dir, run_date), country)
 
 
@@ -83,6 +85,8 @@ def consumption_by_year(energy: DataFrame, min_year: int = MIN_ENERGY_YEAR) -> D
 
 def energy_consumption_by_year(spark: SparkSession, source_dir: str,
                                run_date: RunDate = None) -> DataFrame:
+    """Total consumption per year from ``min_year``, aggregates included -- over the workbook rows
+    of ``source_dir``, cleaned first."""
     return consumption_by_year(energy_metrics(spark, source_dir, run_date))
 
 
@@ -106,6 +110,9 @@ def top_producers(energy: DataFrame, year: int = 2023, limit: int | None = None)
 
 def energy_top_producers(spark: SparkSession, source_dir: str, year: int = 2023,
                          limit: int | None = None, run_date: RunDate = None) -> DataFrame:
+    """Coal + gas + oil production per coded country in ``year``, largest first (NULL first), ties
+    by country; every country unless ``limit`` -- over the workbook rows of ``source_dir``,
+    cleaned first."""
     return top_producers(energy_metrics(spark, source_dir, run_date), year, limit)
 
 
@@ -127,6 +134,8 @@ def consumption_stats(energy: DataFrame) -> DataFrame:
 
 def energy_consumption_stats(spark: SparkSession, source_dir: str,
                              run_date: RunDate = None) -> DataFrame:
+    """Mean, minimum and maximum consumption per country over all its rows -- over the workbook
+    rows of ``source_dir``, cleaned first."""
     return consumption_stats(energy_metrics(spark, source_dir, run_date))
 
 
@@ -165,6 +174,9 @@ def consumption_growth(energy: DataFrame, min_year: int = MIN_ENERGY_YEAR) -> Da
 
 def energy_consumption_growth(spark: SparkSession, source_dir: str,
                               run_date: RunDate = None) -> DataFrame:
+    """Per country and year: totals, growth of consumption on the previous present year, and the
+    country's mean growth on every row; ordered -- over the workbook rows of ``source_dir``,
+    cleaned first."""
     return consumption_growth(energy_metrics(spark, source_dir, run_date))
 
 
@@ -201,6 +213,8 @@ def top_producers_by_year(energy: DataFrame, k: int = 10, min_year: int = MIN_EN
 
 def energy_top_producers_by_year(spark: SparkSession, source_dir: str, k: int = 10,
                                  run_date: RunDate = None) -> DataFrame:
+    """The ``k`` largest coal + gas + oil producers of every year, coded rows only -- over the
+    workbook rows of ``source_dir``, cleaned first."""
     return top_producers_by_year(energy_metrics(spark, source_dir, run_date), k)
 
 
@@ -233,6 +247,8 @@ def production_mix(energy: DataFrame) -> DataFrame:
 
 
 def energy_production_mix(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Share of coal, gas and oil in fossil production per country and year -- over the workbook
+    rows of ``source_dir``, cleaned first."""
     return production_mix(energy_metrics(spark, source_dir, run_date))
 
 
@@ -259,6 +275,8 @@ def production_growth(energy: DataFrame) -> DataFrame:
 
 
 def energy_production_growth(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Year-on-year growth of fossil production per country, with its mean -- over the workbook
+    rows of ``source_dir``, cleaned first."""
     return production_growth(energy_metrics(spark, source_dir, run_date))
 
 
@@ -288,6 +306,8 @@ def consumption_rank_by_year(energy: DataFrame) -> DataFrame:
 
 def energy_consumption_rank_by_year(spark: SparkSession, source_dir: str,
                                     run_date: RunDate = None) -> DataFrame:
+    """Coded countries ranked by total consumption within each year -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return consumption_rank_by_year(energy_metrics(spark, source_dir, run_date))
 
 
@@ -322,6 +342,8 @@ def consumption_cagr(energy: DataFrame) -> DataFrame:
 
 
 def energy_consumption_cagr(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Compound annual growth between each country's first and last years with positive consumption
+    (at least two such years) -- over the workbook rows of ``source_dir``, cleaned first."""
     return consumption_cagr(energy_metrics(spark, source_dir, run_date))
 
 
@@ -345,6 +367,8 @@ def per_capita(energy: DataFrame) -> DataFrame:
 
 
 def energy_per_capita(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Consumption per person for each country and year -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return per_capita(energy_metrics(spark, source_dir, run_date))
 
 
@@ -364,6 +388,8 @@ def gap_interpolation(energy: DataFrame) -> DataFrame:
 
 
 def energy_gap_interpolation(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Each country's consumption on every year from its first to its last, absent years
+    interpolated on a straight line -- over the workbook rows of ``source_dir``, cleaned first."""
     return gap_interpolation(energy_metrics(spark, source_dir, run_date))
 
 
@@ -392,6 +418,8 @@ def regions_vs_countries(energy: DataFrame) -> DataFrame:
 
 def energy_regions_vs_countries(spark: SparkSession, source_dir: str,
                                 run_date: RunDate = None) -> DataFrame:
+    """Yearly consumption of coded rows against rows without an ISO code -- over the workbook rows
+    of ``source_dir``, cleaned first."""
     return regions_vs_countries(energy_metrics(spark, source_dir, run_date))
 
 
@@ -424,6 +452,8 @@ def latest_by_country(energy: DataFrame) -> DataFrame:
 
 
 def energy_latest_by_country(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Each country's most recent year with its totals and row count -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return latest_by_country(energy_metrics(spark, source_dir, run_date))
 
 
@@ -460,6 +490,8 @@ def share_of_world(energy: DataFrame, world_name: str = "World") -> DataFrame:
 
 def energy_share_of_world(spark: SparkSession, source_dir: str, world_name: str = "World",
                           run_date: RunDate = None) -> DataFrame:
+    """Each coded country's share of the world aggregate's consumption per year -- over the
+    workbook rows of ``source_dir``, cleaned first."""
     return share_of_world(energy_metrics(spark, source_dir, run_date), world_name)
 
 
@@ -496,6 +528,8 @@ def trend_forecast(energy: DataFrame, target_year: int = 2025, min_years: int =
 
 def energy_trend_forecast(spark: SparkSession, source_dir: str, target_year: int = 2025,
                           run_date: RunDate = None) -> DataFrame:
+    """Least-squares line of yearly consumption per country (at least ``min_years`` years), its fit
+    and its value in ``target_year`` -- over the workbook rows of ``source_dir``, cleaned first."""
     return trend_forecast(energy_metrics(spark, source_dir, run_date), target_year)
 
 
@@ -525,6 +559,8 @@ def country_year_duplicates(energy: DataFrame) -> DataFrame:
 
 def energy_country_year_duplicates(spark: SparkSession, source_dir: str,
                                    run_date: RunDate = None) -> DataFrame:
+    """Country-years with several cleaned rows and their consumption range -- over the workbook
+    rows of ``source_dir``, cleaned first."""
     return country_year_duplicates(energy_metrics(spark, source_dir, run_date))
 
 
@@ -549,6 +585,9 @@ def approx_percentiles(energy: DataFrame, accuracy: int = 10000) -> DataFrame:
 
 
 def energy_approx_percentiles(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Approximate 10th, 50th and 90th percentiles of coded country totals per year (rank error at
+    most 1/``accuracy``), with the exact count -- over the workbook rows of ``source_dir``,
+    cleaned first."""
     return approx_percentiles(energy_metrics(spark, source_dir, run_date))
 
 
@@ -575,6 +614,9 @@ def with_country_codes(energy: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def energy_with_country_codes(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Every energy row with the two-letter code and coordinates of each country row sharing its
+    ISO code (left join; shared codes multiply rows) -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return with_country_codes(energy_metrics(spark, source_dir, run_date), geogist(spark, source_dir))
 
 
@@ -600,6 +642,8 @@ def codes_without_country(energy: DataFrame, countries: DataFrame) -> DataFrame:
 
 def energy_codes_without_country(spark: SparkSession, source_dir: str,
                                  run_date: RunDate = None) -> DataFrame:
+    """ISO codes of the energy table that match no alpha-3 code -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return codes_without_country(energy_metrics(spark, source_dir, run_date), geogist(spark, source_dir))
 
 
@@ -627,6 +671,9 @@ def code_coverage_by_year(energy: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def energy_code_coverage_by_year(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Per year: coded energy rows, how many of them match an alpha-3 code of the country table,
+    and that share -- to watch the join degrade as codes change -- over the workbook rows of
+    ``source_dir``, cleaned first."""
     return code_coverage_by_year(energy_metrics(spark, source_dir, run_date), geogist(spark, source_dir))
 
 
@@ -650,6 +697,9 @@ def self_sufficiency(energy: DataFrame) -> DataFrame:
 
 
 def energy_self_sufficiency(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Per country and year: fossil production (coal + gas + oil), primary consumption and their
+    ratio -- above 1 a net producer, below 1 reliant on imports or other sources; NULL when
+    consumption is 0 -- over the workbook rows of ``source_dir``, cleaned first."""
     return self_sufficiency(energy_metrics(spark, source_dir, run_date))
 
 

@@ -77,6 +77,8 @@ def anomaly_scores(prices: DataFrame, baseline_days: int = 30, min_baseline: int
 
 
 def price_anomaly_scores(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Score each series-day against the series' previous ``baseline_days`` observations -- over
+    the price records of ``source_dir``, cleaned first."""
     return anomaly_scores(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))
 
 
@@ -118,6 +120,8 @@ def series_forecast(prices: DataFrame, horizon: int = 7, lookback: int = 28) ->
 
 
 def price_series_forecast(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Forecast each series ``horizon`` days past its last date -- over the price records of
+    ``source_dir``, cleaned first."""
     return series_forecast(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))
 
 
@@ -172,4 +176,6 @@ def series_clusters(prices: DataFrame, weeks: int = 52, k: int = 8, min_weeks: i
 
 
 def price_series_clusters(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Cluster series by the shape of their weekly price moves -- over the price records of
+    ``source_dir``, cleaned first."""
     return series_clusters(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))

@@ -60,6 +60,8 @@ def area_names(prices: DataFrame) -> DataFrame:
 
 
 def price_area_names(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """The area name of every cleaned row, duplicates kept -- over the price records of
+    ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['area_name'])
     return area_names(prices)
 
@@ -85,6 +87,9 @@ def monthly_summary(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_STAR
 
 def price_monthly_summary(spark: SparkSession, source_dir: str,
                           start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
+    """Mean, sum, minimum and maximum price per calendar month from ``start``, all products, areas
+    and units mixed; ordered by month -- over the price records of ``source_dir``, cleaned
+    first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['date', 'price_usd_per_unit'])
     return monthly_summary(prices, start)
 
@@ -117,6 +122,10 @@ def daily_change(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START)
 
 def price_daily_change(spark: SparkSession, source_dir: str,
                        start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
+    """Summed price per (product_name, process_name, date) from ``start``, with the previous
+    present day's value and the relative change (a fraction, NULL when there is no previous day
+    or it is 0). Missing days are not filled; rows before ``start`` are removed first -- over
+    the price records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
     return daily_change(prices, start)
 
@@ -155,6 +164,9 @@ def daily_rank(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START) ->
 
 def price_daily_rank(spark: SparkSession, source_dir: str,
                      start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
+    """Each product's days from ``start`` ranked by summed price, highest first; ties (equal to 9
+    decimals) share a rank and leave a gap -- over the price records of ``source_dir``, cleaned
+    first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
     return daily_rank(prices, start)
 
@@ -186,6 +198,8 @@ def weekly_summary(prices: DataFrame) -> DataFrame:
 
 
 def price_weekly_summary(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Price statistics per product name, calendar year and ISO week as stored -- over the price
+    records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, WEEKLY_COLUMNS)
     return weekly_summary(prices)
 
@@ -209,6 +223,8 @@ def monthly_by_product_area(prices: DataFrame) -> DataFrame:
 
 def price_monthly_by_product_area(spark: SparkSession, source_dir: str,
                                   run_date: RunDate = None) -> DataFrame:
+    """Like-for-like monthly price per product, process and area code -- over the price records of
+    ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, PRODUCT_AREA_COLUMNS)
     return monthly_by_product_area(prices)
 
@@ -239,6 +255,8 @@ def monthly_summary_by_units(prices: DataFrame, start: str | dt.date = DEFAULT_P
 def price_monthly_summary_by_units(spark: SparkSession, source_dir: str,
                                    start: str = DEFAULT_PRICE_START,
                                    run_date: RunDate = None) -> DataFrame:
+    """Monthly statistics from ``start`` split by unit of measure -- over the price records of
+    ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['units', 'date', 'price_usd_per_unit'])
     return monthly_summary_by_units(prices, start)
 
@@ -261,6 +279,8 @@ def daily_coverage(prices: DataFrame) -> DataFrame:
 
 
 def price_daily_coverage(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Areas, series and rows reporting each product on each day -- over the price records of
+    ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['date', 'product', 'duoarea', 'series'])
     return daily_coverage(prices)
 
@@ -288,6 +308,8 @@ def units_conflicts(prices: DataFrame) -> DataFrame:
 
 
 def price_units_conflicts(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Products reported in two or more distinct units -- over the price records of ``source_dir``,
+    cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['product', 'units'])
     return units_conflicts(prices)
 
@@ -318,6 +340,8 @@ def latest_by_series(prices: DataFrame) -> DataFrame:
 
 
 def price_latest_by_series(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Latest date, mean price on it, rows on it and distinct days per series -- over the price
+    records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date', 'price_usd_per_unit'])
     return latest_by_series(prices)
 
@@ -345,6 +369,8 @@ def rolling_7day_avg(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_STA
 
 def price_rolling_7day_avg(spark: SparkSession, source_dir: str,
                            start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
+    """Trailing seven-calendar-day mean of the daily summed price -- over the price records of
+    ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
     return rolling_7day_avg(prices, start)
 
@@ -366,6 +392,8 @@ def spike_flags(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START,
 
 def price_spike_flags(spark: SparkSession, source_dir: str, start: str = DEFAULT_PRICE_START,
                       threshold: float = 0.5, run_date: RunDate = None) -> DataFrame:
+    """Daily change rows whose relative change exceeds ``threshold`` in size -- over the price
+    records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
     return spike_flags(prices, start, threshold)
 
@@ -392,6 +420,8 @@ def volatility_monthly(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_S
 
 def price_volatility_monthly(spark: SparkSession, source_dir: str,
                              start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
+    """Count, sample standard deviation and largest size of the daily relative changes per product
+    name, process name and month -- over the price records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
     return volatility_monthly(prices, start)
 
@@ -422,6 +452,8 @@ def yoy_monthly(prices: DataFrame) -> DataFrame:
 
 
 def price_yoy_monthly(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Monthly mean price per product name against the same month a year earlier -- over the price
+    records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
     return yoy_monthly(prices)
 
@@ -464,6 +496,8 @@ def area_spread(prices: DataFrame, reference_area: str = "NUS") -> DataFrame:
 
 def price_area_spread(spark: SparkSession, source_dir: str, reference_area: str = "NUS",
                       run_date: RunDate = None) -> DataFrame:
+    """Each area's price against the reference area's mean price for the same day, product and
+    process -- over the price records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, SPREAD_COLUMNS)
     return area_spread(prices, reference_area)
 
@@ -492,6 +526,8 @@ def series_gaps(prices: DataFrame) -> DataFrame:
 
 
 def price_series_gaps(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Runs of missing days inside each series -- over the price records of ``source_dir``, cleaned
+    first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date'])
     return series_gaps(prices)
 
@@ -517,6 +553,8 @@ def gap_fill_forward(prices: DataFrame) -> DataFrame:
 
 
 def price_gap_fill_forward(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Daily price per series on every day from its first to its last date, absent days carrying
+    the latest earlier price -- over the price records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['series', 'date', 'price_usd_per_unit'])
     return gap_fill_forward(prices)
 
@@ -631,6 +669,8 @@ def product_correlation(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_
 
 def price_product_correlation(spark: SparkSession, source_dir: str,
                               start: str = DEFAULT_PRICE_START, run_date: RunDate = None) -> DataFrame:
+    """Pearson correlation of daily summed prices for every pair of product names over their common
+    days (at least ``min_days``) -- over the price records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
     return product_correlation(prices, start)
 
@@ -662,6 +702,8 @@ def approx_distinct_series(prices: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def price_approx_distinct_series(spark: SparkSession, source_dir: str,
                                  run_date: RunDate = None) -> DataFrame:
+    """HyperLogLog++ estimate of distinct series per month (relative standard deviation ``rsd``)
+    and the exact row count -- over the price records of ``source_dir``, cleaned first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['date', 'series'])
     return approx_distinct_series(prices)
 
@@ -680,6 +722,9 @@ def approx_median_monthly(prices: DataFrame, accuracy: int = 10000) -> DataFrame
 
 def price_approx_median_monthly(spark: SparkSession, source_dir: str,
                                 run_date: RunDate = None) -> DataFrame:
+    """Approximate quartiles of price per product name and month (rank error at most 1/``accuracy``
+    of the group) and the exact row count -- over the price records of ``source_dir``, cleaned
+    first."""
     prices = petroleum_prices(spark, source_dir, run_date, ['product_name', 'date', 'price_usd_per_unit'])
     return approx_median_monthly(prices)
 
@@ -708,6 +753,9 @@ def series_freshness(prices: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def price_series_freshness(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
+    """Per series: its latest day and how many days that lies before the feed's latest fetch, to
+    spot series the feed stopped sending -- over the price records of ``source_dir``, cleaned
+    first."""
     from petrolens.sources.tables import PRICE_RECORDS, read_table
 
     raw = read_table(spark, source_dir, PRICE_RECORDS)

@@ -95,6 +95,8 @@ def parsed_records(raw: DataFrame) -> DataFrame:
 
 
 def price_parsed_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every raw record with its parsed date and price; nothing dropped -- over the raw tables of
+    ``source_dir``."""
     return parsed_records(_records(spark, source_dir))
 
 
@@ -178,6 +180,8 @@ def unparsed_values(raw: DataFrame) -> DataFrame:
 
 
 def price_unparsed_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct period and value texts that fail to parse, with their counts -- over the raw tables
+    of ``source_dir``."""
     return unparsed_values(_records(spark, source_dir))
 
 
@@ -221,6 +225,8 @@ def key_conflicts(raw: DataFrame, arrival_order: list[str] = ORDER) -> DataFrame
 
 
 def price_key_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys of the cleaned table whose valid records disagree on the price -- over the raw tables
+    of ``source_dir``."""
     return key_conflicts(_records(spark, source_dir))
 
 
@@ -257,6 +263,8 @@ def value_revisions(raw: DataFrame, arrival_order: list[str] = ORDER) -> DataFra
 
 
 def price_value_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per series and day with two or more distinct prices: the first and last price in arrival
+    order, their fetch times and the number of prices -- over the raw tables of ``source_dir``."""
     return value_revisions(_records(spark, source_dir))
 
 
@@ -290,6 +298,8 @@ def late_arrivals(raw: DataFrame, lag_days: int = 7) -> DataFrame:
 
 
 def price_late_arrivals(spark: SparkSession, source_dir: str, lag_days: int = 7) -> DataFrame:
+    """Per fetch day: records describing a day more than ``lag_days`` old -- over the raw tables of
+    ``source_dir``."""
     return late_arrivals(_records(spark, source_dir), lag_days)
 
 
@@ -317,6 +327,8 @@ def top_areas(raw: DataFrame, k: int = 20) -> DataFrame:
 
 
 def price_top_areas_approx(spark: SparkSession, source_dir: str, k: int = 20) -> DataFrame:
+    """The ``k`` areas sending the most raw records, with their counts -- over the raw tables of
+    ``source_dir``."""
     return top_areas(_records(spark, source_dir), k)
 
 
@@ -344,6 +356,8 @@ def energy_rejections(raw: DataFrame, min_year: int = S.MIN_ENERGY_YEAR) -> Data
 
 
 def energy_rejected_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw workbook rows removed by the energy cleaning, counted by reason -- over the raw tables
+    of ``source_dir``."""
     return energy_rejections(read_table(spark, source_dir, ENERGY_PANEL))
 
 
