@@ -9,6 +9,7 @@ as their small letters.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -92,6 +93,27 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
+def portions(texts: Texts, size: int) -> Iterator[tuple[Texts, np.ndarray]]:
+    """The texts in portions of about ``size`` bytes, with the number of the text each part is from.
+
+    Longer texts are cut behind white space, or after ``size`` bytes without any."""
+    cuts, owners = [0], []
+    for i, (start, end) in enumerate(zip(texts.bounds[:-1].tolist(), texts.bounds[1:].tolist())):
+        while end - start > size:
+            spaces = np.flatnonzero(~SPACED[texts.data[start:start + size]])
+            start += int(spaces[-1]) + 1 if len(spaces) else size
+            cuts.append(start)
+            owners.append(i)
+        cuts.append(end)
+        owners.append(i)
+    bounds, owner = np.array(cuts, np.int64), np.array(owners, np.int64)
+    k = 0
+    while k < len(owner):
+        end = max(k + 1, int(np.searchsorted(bounds, bounds[k] + size, side="right")) - 1)
+        yield Texts(texts.data[bounds[k]:bounds[end]], bounds[k:end + 1] - bounds[k]), owner[k:end]
+        k = end
+
+
 @dataclass
 class Words:
     """Words of a column in order; those of text ``i`` are ``first[i]`` up to ``first[i + 1]``."""
@@ -119,11 +141,13 @@ def spans_of(texts: Texts, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(inside & ~after) + 1
 
 
-def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """64-bit hashes of ordered, disjoint byte spans, blind to ASCII case.
+def hash_spans(items: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+               values: np.ndarray | None = None) -> np.ndarray:
+    """64-bit hashes of spans of ``items``, whose starts and ends both ascend.
 
-    Works on pieces of about ``PIECE_BYTES`` that never cut a span, so memory
-    does not follow the length of a text."""
+    ``values`` gives each item's number when the items are not hashes themselves.
+    Works on pieces of about ``PIECE_BYTES`` items that never cut a span, so
+    memory does not follow the length of a text."""
     hashes = np.empty(len(starts), np.uint64)
     i = 0
     while i < len(starts):
@@ -132,7 +156,8 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
         size = int(ends[j - 1] - base)
         powers, inverses = _powers(size)
         sums = np.zeros(size + 1, np.uint64)
-        np.cumsum(_BYTE_VALUES[data[base:base + size]] * powers[:size], out=sums[1:])
+        piece = items[base:base + size]
+        np.cumsum((piece if values is None else values[piece]) * powers[:size], out=sums[1:])
         at = starts[i:j] - base
         hashes[i:j] = (sums[ends[i:j] - base] - sums[at]) * inverses[at]
         i = j
@@ -141,7 +166,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nda
 
 def words_of(texts: Texts, word_bytes: np.ndarray = SPACED) -> Words:
     starts, ends = spans_of(texts, word_bytes)
-    return Words(starts, ends, np.searchsorted(starts, texts.bounds), hash_spans(texts.data, starts, ends))
+    return Words(starts, ends, np.searchsorted(starts, texts.bounds), hash_spans(texts.data, starts, ends, _BYTE_VALUES))
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:
