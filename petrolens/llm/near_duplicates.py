@@ -8,9 +8,10 @@ documents into one bucket; every link is then confirmed on the full sets.
 Equal sets collapse into one class first.  In a bucket, members are compared
 with one member chosen at random per bucket, not with each other; since a class
 stands in many buckets, it meets many partners.  Pairs of a bucket that are
-still in different components after that are compared too, so no link that the
-bands find is lost, while a large group of copies costs about one comparison
-per member and bucket.
+still in different components after that are compared too, unless shingles
+that only one of them holds rule the link out.  So no link that the bands find
+is lost, while a large group of copies costs about one comparison per member
+and bucket.
 
 With the settings here, two documents at the threshold share no band with a
 probability of ``(1 - 0.8 ** ROWS) ** BANDS``, below 1 in 100,000.
@@ -93,7 +94,7 @@ def _signatures(docs: DataFrame, shingle: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(sign, StructType(fields))
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
     """The pairs whose full sets reach the threshold."""
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -105,16 +106,50 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, shingle: int, percent: int) ->
                 linked.append(100 * common >= percent * (len(both) - common))
             yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
 
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    texts = docs.select("id", "text").join(ids, "id", "left_semi").distinct()
     compared = (pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
                 .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
     return compared.select("a", "b", "text_a", "text_b").mapInArrow(confirm, pairs.select("a", "b").schema)
 
 
-def _comparable(percent: int):
-    """Whether two set sizes allow the threshold at all."""
-    return 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+def _own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
+    """``a`` and ``own_a``, how many of its shingles no other document of the texts holds.
+
+    Ids without any, and ids that name several texts, are left out."""
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k, found in enumerate(shingle_sets(texts_of(batch.column("text")), shingle)):
+                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("id")[k], len(found)), pa.array(found.view(np.int64))],
+                                                 names=["a", "shingle"])
+
+    fields = StructType([StructField("a", texts.schema["id"].dataType), *StructType.fromDDL("shingle long")])
+    once = texts.mapInArrow(spell, fields).groupBy("shingle").agg(F.min("a").alias("a"), F.max("a").alias("z")).where("a = z")
+    several = texts.groupBy(F.col("id").alias("a")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    return once.groupBy("a").agg(F.count(F.lit(1)).alias("own_a")).join(several, "a", "left_anti")
+
+
+def _of_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that still hold more than one component."""
+    mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    return members.join(mixed.select("band"), "band", "left_semi")
+
+
+def _uncompared(shared: DataFrame, found: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """Pairs that share a bucket but no component, and that may reach the threshold.
+
+    Shingles that only one of these documents holds bound every similarity it
+    can have.  That leaves out most of a crowd of documents that are alike, but
+    not alike enough."""
+    members = shared.select("band", "a", "n_a").join(found.withColumnRenamed("node", "a"), "a", "left")
+    members = _of_mixed_buckets(members.withColumn("component", F.coalesce("component", "a"))).checkpoint()
+    own = _own_shingles(texts.join(members.select(F.col("a").alias("id")).distinct(), "id", "left_semi"), shingle)
+    members = members.join(own, "a", "left").na.fill(0, ["own_a"])
+    members = _of_mixed_buckets(members.where(100 * (F.col("n_a") - F.col("own_a")) >= percent * F.col("n_a")).checkpoint())
+    others = members.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("own_a").alias("own_b"),
+                            F.col("component").alias("theirs"))
+    most_common = F.least(F.expr("n_a - own_a"), F.expr("n_b - own_b"))
+    least_union = F.greatest(F.expr("n_a + own_b"), F.expr("n_b + own_a"))
+    return (members.join(others, "band").where((F.col("component") < F.col("theirs")) & (100 * most_common >= percent * least_union))
+            .select("a", "b").distinct())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -139,25 +174,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    F.count(F.lit(1)).alias("n"))
               .where(F.col("n") > 1).select("band", "one.b", "one.n_b"))
     shared = rows.join(chosen, "band").checkpoint()
+    texts = docs.join(shared.select(F.col("a").alias("id")).distinct(), "id", "left_semi").distinct().checkpoint()
 
-    pairs = shared.where((F.col("a") != F.col("b")) & _comparable(percent)).select("a", "b").distinct().checkpoint()
-    links = _confirmed(pairs, docs, shingle, percent).checkpoint()
+    pairs = (shared.where((F.col("a") != F.col("b")) & (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")))
+             .select("a", "b").distinct())
+    links = _confirmed(pairs, texts, shingle, percent).checkpoint()
     found = connected_components(links, "a", "b").checkpoint()
-
-    # What shares a bucket but is in different components so far has yet to be compared.
-    member = (shared.select("band", "a", "n_a").join(found.withColumnRenamed("node", "a"), "a", "left")
-              .withColumn("component", F.coalesce("component", "a")))
-    mixed = member.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    member = member.join(mixed.select("band"), "band", "left_semi").checkpoint()
-    other = member.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("component").alias("theirs"))
-    rest = (member.join(other, "band").where((F.col("component") < F.col("theirs")) & _comparable(percent))
-            .select("a", "b").distinct())
-    rest = (rest.join(pairs, ["a", "b"], "left_anti")
-            .join(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti").checkpoint())
-    if not rest.isEmpty():
-        more = _confirmed(rest, docs, shingle, percent).checkpoint()
-        if not more.isEmpty():
-            found = connected_components(links.union(more), "a", "b")
+    more = _confirmed(_uncompared(shared, found, texts, shingle, percent), texts, shingle, percent).checkpoint()
+    if not more.isEmpty():
+        found = connected_components(links.union(more), "a", "b")
 
     return placed.join(found.withColumnRenamed("node", "class_id"), "class_id", "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "class_id", "id").alias("component_id"))
