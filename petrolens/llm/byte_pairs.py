@@ -26,7 +26,7 @@ from petrolens.llm.vocabulary import encoding_of, pre_tokens, token_bytes, vocab
 from petrolens.llm.words import Texts, hash_spans, mix, texts_of
 from petrolens.sources.tables import read_table
 
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 SPLIT_BYTES = 1 << 20
 SHARES = 256
 KNOWN_WORDS = 500_000
@@ -181,38 +181,48 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
     return _assembled(blocks, texts.schema["id"].dataType).withColumnRenamed("id", id_col)
 
 
+def _decoded(lists: pa.ListArray, ranks: bytes) -> pa.LargeBinaryArray:
+    """The bytes of each list of tokens, looked up in the table of token bytes."""
+    table, first = token_bytes(ranks)
+    data, ends = _gather(table, first, np.asarray(lists.flatten()))
+    bounds = ends[np.append(0, np.cumsum(np.asarray(lists.value_lengths().fill_null(0)), dtype=np.int64))]
+    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
 def decode_documents(encoded: DataFrame, ranks: bytes, tokens_col: str = "tokens", decoded_col: str = "decoded") -> DataFrame:
-    """``encoded`` with the bytes that its tokens stand for, from the table of token bytes."""
+    """``encoded`` with the bytes that its tokens stand for; NULL tokens give none."""
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
     names = [c for c in encoded.columns if c != decoded_col]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, first = token_bytes(shared.value)
         for batch in batches:
-            lists = batch.column(tokens_col)
-            data, ends = _gather(table, first, np.asarray(lists.flatten()))
-            bounds = ends[np.append(0, np.cumsum(np.asarray(lists.value_lengths().fill_null(0)), dtype=np.int64))]
-            decoded = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), decoded.cast(pa.binary())], names=[*names, decoded_col])
+            decoded = _decoded(batch.column(tokens_col), shared.value).cast(pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), decoded], names=[*names, decoded_col])
 
     fields = [*encoded.select(*names).schema, *StructType.fromDDL(f"`{decoded_col}` binary")]
     return encoded.mapInArrow(decode, StructType(fields))
 
 
-def _with_digest(encoded: DataFrame) -> DataFrame:
-    """``ids_sha256``: SHA-256 of the ids as little-endian unsigned 32-bit integers."""
+def round_trip_digests(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> DataFrame:
+    """The number of tokens of each document, and SHA-256 digests of its ids (as little-endian
+    unsigned 32-bit integers) and of the bytes they decode to."""
+    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [hashlib.sha256(np.asarray(x.values).astype("<u4")).hexdigest() for x in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=[*batch.schema.names, "ids_sha256"])
+            lists = batch.column("tokens")
+            ids = [hashlib.sha256(np.asarray(x.values).astype("<u4")).hexdigest() for x in lists]
+            decoded = [hashlib.sha256(x.as_buffer()).hexdigest() for x in _decoded(lists, shared.value)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(id_col), lists.value_lengths().cast(pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
+                names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.mapInArrow(digest, StructType([*encoded.schema, *StructType.fromDDL("ids_sha256 string")]))
+    fields = StructType.fromDDL("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    return encoded.select(id_col, "tokens").mapInArrow(digest, StructType([encoded.schema[id_col], *fields]))
 
 
 def document_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, a digest of the ids and
     one of the decoded bytes."""
     ranks = vocabulary_bytes()
-    encoded = encode_documents(read_table(spark, source_dir, "documents"), ranks)
-    return decode_documents(_with_digest(encoded), ranks).select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    return round_trip_digests(encode_documents(read_table(spark, source_dir, "documents"), ranks), ranks)
