@@ -8,8 +8,8 @@ documents into one bucket; every link is then confirmed on the full sets.
 Equal sets collapse into one class first.  In a bucket, members are compared
 with one member chosen at random per bucket, not with each other; since a class
 stands in many buckets, it meets many partners.  Pairs of a bucket that are
-still in different components after that are compared too, unless shingles
-that only one of them holds rule the link out.  So no link that the bands find
+still in different components after that are compared too, unless their rarest
+shingles rule the link out.  So no link that the bands find
 is lost, while a large group of copies costs about one comparison per member
 and bucket.
 
@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -111,45 +111,46 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, shingle: int, percent: int) -
     return compared.select("a", "b", "text_a", "text_b").mapInArrow(confirm, pairs.select("a", "b").schema)
 
 
-def _own_shingles(texts: DataFrame, shingle: int) -> DataFrame:
-    """``a`` and ``own_a``, how many of its shingles no other document of the texts holds.
-
-    Ids without any, and ids that name several texts, are left out."""
+def _shingle_rows(texts: DataFrame, shingle: int) -> DataFrame:
+    """A row per document, set and shingle, with the set's size ``n``."""
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k, found in enumerate(shingle_sets(texts_of(batch.column("text")), shingle)):
-                yield pa.RecordBatch.from_arrays([pa.repeat(batch.column("id")[k], len(found)), pa.array(found.view(np.int64))],
-                                                 names=["a", "shingle"])
-
-    fields = StructType([StructField("a", texts.schema["id"].dataType), *StructType.fromDDL("shingle long")])
-    once = texts.mapInArrow(spell, fields).groupBy("shingle").agg(F.min("a").alias("a"), F.max("a").alias("z")).where("a = z")
-    several = texts.groupBy(F.col("id").alias("a")).agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    return once.groupBy("a").agg(F.count(F.lit(1)).alias("own_a")).join(several, "a", "left_anti")
+                same = (pa.repeat(x, len(found)) for x in
+                        (batch.column("id")[k], pa.scalar(found.sum(dtype=np.uint64).view(np.int64)), pa.scalar(len(found))))
+                yield pa.RecordBatch.from_arrays([*same, pa.array(found.view(np.int64))], names=["a", "set", "n", "shingle"])
 
-
-def _of_mixed_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that still hold more than one component."""
-    mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    return members.join(mixed.select("band"), "band", "left_semi")
+    return texts.mapInArrow(spell, StructType([StructField("a", texts.schema["id"].dataType),
+                                               *StructType.fromDDL("set long, n long, shingle long")]))
 
 
 def _uncompared(shared: DataFrame, found: DataFrame, texts: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """Pairs that share a bucket but no component, and that may reach the threshold.
-
-    Shingles that only one of these documents holds bound every similarity it
-    can have.  That leaves out most of a crowd of documents that are alike, but
-    not alike enough."""
-    members = shared.select("band", "a", "n_a").join(found.withColumnRenamed("node", "a"), "a", "left")
-    members = _of_mixed_buckets(members.withColumn("component", F.coalesce("component", "a"))).checkpoint()
-    own = _own_shingles(texts.join(members.select(F.col("a").alias("id")).distinct(), "id", "left_semi"), shingle)
-    members = members.join(own, "a", "left").na.fill(0, ["own_a"])
-    members = _of_mixed_buckets(members.where(100 * (F.col("n_a") - F.col("own_a")) >= percent * F.col("n_a")).checkpoint())
-    others = members.select("band", F.col("a").alias("b"), F.col("n_a").alias("n_b"), F.col("own_a").alias("own_b"),
-                            F.col("component").alias("theirs"))
-    most_common = F.least(F.expr("n_a - own_a"), F.expr("n_b - own_b"))
-    least_union = F.greatest(F.expr("n_a + own_b"), F.expr("n_b + own_a"))
-    return (members.join(others, "band").where((F.col("component") < F.col("theirs")) & (100 * most_common >= percent * least_union))
-            .select("a", "b").distinct())
+    """Pairs of documents that share a bucket with another component and may still reach the threshold.
+
+    Every set is put in one order, rare shingles first.  Two sets can only reach
+    the threshold if they share a shingle near enough to both starts.  In a
+    crowd of documents that are alike, but not alike enough, those are mostly
+    shingles of their own, so few pairs remain.  A shingle's commonest component
+    is only compared with the others, not with itself."""
+    members = shared.select("band", "a").join(found.withColumnRenamed("node", "a"), "a", "left")
+    members = members.withColumn("component", F.coalesce("component", "a"))
+    mixed = members.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    members = members.join(mixed.select("band"), "band", "left_semi").select("a", "component").distinct().checkpoint()
+
+    rows = _shingle_rows(texts.join(members.select(F.col("a").alias("id")), "id", "left_semi"), shingle)
+    held = rows.groupBy("shingle").agg(F.count(F.lit(1)).alias("held"))
+    place = F.row_number().over(Window.partitionBy("a", "set").orderBy("held", "shingle"))
+    early = (rows.join(held, "shingle").withColumn("place", place)
+             .where((100 * (F.col("n") - F.col("place") + 1) >= percent * F.col("n")) & (F.col("held") > 1))
+             .join(members, "a").select("shingle", "a", "component", "n", "place").checkpoint())
+    commonest = (early.groupBy("shingle", "component").agg(F.count(F.lit(1)).alias("rows"))
+                 .groupBy("shingle").agg(F.max_by("component", F.struct("rows", "component")).alias("commonest")))
+    others = early.join(commonest, "shingle").where(F.col("component") != F.col("commonest")).select(
+        "shingle", *(F.col(c).alias(f"{c}_b") for c in ("a", "component", "n", "place")))
+    most_common = 1 + F.least(F.expr("n - place"), F.expr("n_b - place_b"))
+    possible = (100 + percent) * most_common >= percent * F.expr("n + n_b")
+    pairs = early.join(others, "shingle").where((F.col("component") != F.col("component_b")) & possible)
+    return pairs.select(F.least("a", "a_b").alias("a"), F.greatest("a", "a_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
