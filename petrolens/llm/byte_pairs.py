@@ -48,6 +48,16 @@ def unpack(data: bytes) -> pa.Array:
         return reader.read_next_batch().column(0)
 
 
+def pack_numbers(numbers: np.ndarray) -> bytes:
+    """Whole numbers below 2**32, packed with their low bytes first and their high bytes last,
+    which are mostly zero and take little room."""
+    return pack(pa.array(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()))
+
+
+def unpack_numbers(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.asarray(unpack(data)).reshape(4, -1).T).view("<u4").ravel()
+
+
 def _groups(texts: Texts, size: int) -> Iterator[tuple[int, int]]:
     """Neighbouring whole texts of about ``size`` bytes together; a longer text stands alone."""
     k = 0
@@ -80,11 +90,15 @@ def _block(ids: pa.Array, texts: Texts, shares: int) -> tuple[dict, list[bytes],
     words = every.take(pa.array(at[order]))
     present, first = np.unique(share[order], return_index=True)
     packed = [pack(words.slice(a, b - a)) for a, b in zip(first, np.append(first[1:], len(words)))]
+    # Common words get small numbers, which pack well.
+    common = np.argsort(-np.bincount(place, minlength=len(distinct)), kind="stable")
+    number = np.empty(len(common), np.int32)
+    number[common] = np.arange(len(common), dtype=np.int32)
     counts = np.diff(np.searchsorted(starts, texts.bounds))
     name = hashlib.blake2b(texts.data, digest_size=16)
     name.update(pack(ids) + counts.tobytes())
-    return {"block": name.digest(), "ids": ids, "counts": pack(pa.array(counts)), "places": pack(pa.array(rank[place])),
-            "n_shares": len(present)}, packed, present
+    return {"block": name.digest(), "ids": ids, "counts": pack_numbers(counts), "places": pack_numbers(number[place]),
+            "order": pack_numbers(rank[common]), "n_shares": len(present)}, packed, present
 
 
 def _blocks(docs: DataFrame, shares: int, words_only: bool) -> DataFrame:
@@ -104,12 +118,12 @@ def _blocks(docs: DataFrame, shares: int, words_only: bool) -> DataFrame:
                     ids = pa.ListArray.from_arrays(pa.array([0, len(row["ids"])], pa.int32()), row["ids"])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([row["block"]], pa.binary()), ids, pa.array([row["counts"]], pa.binary()),
-                         pa.array([row["places"]], pa.binary()), pa.array([row["n_shares"]], pa.int32())],
-                        names=["block", "ids", "counts", "places", "n_shares"])
+                         pa.array([row["places"]], pa.binary()), pa.array([row["order"]], pa.binary()), pa.array([row["n_shares"]], pa.int32())],
+                        names=["block", "ids", "counts", "places", "order", "n_shares"])
 
     if words_only:
         return docs.mapInArrow(split, "block binary, share int, words binary")
-    fields = StructType.fromDDL("block binary, ids array<int>, counts binary, places binary, n_shares int")
+    fields = StructType.fromDDL("block binary, ids array<int>, counts binary, places binary, order binary, n_shares int")
     fields["ids"].dataType.elementType = docs.schema["id"].dataType
     return docs.mapInArrow(split, fields)
 
@@ -146,7 +160,8 @@ def _gather(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[
     return values[np.arange(ends[-1]) + np.repeat(first[:-1][chosen] - ends[:-1], sizes)], ends
 
 
-def _assembled(blocks: DataFrame, id_type) -> DataFrame:
+def _assembled(blocks: DataFrame, finish, fields: StructType) -> DataFrame:
+    """The documents of every block, as ``finish`` makes them of their ids and lists of tokens."""
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
@@ -155,38 +170,48 @@ def _assembled(blocks: DataFrame, id_type) -> DataFrame:
                 if len(parts) != row["n_shares"].as_py():
                     raise RuntimeError("the documents were read in another order the second time; write them to a table first")
                 lists = pa.chunked_array([unpack(data) for _, data in parts], pa.list_(pa.int32())).combine_chunks()
-                places = np.asarray(unpack(row["places"].as_py()))
-                tokens, ends = _gather(np.asarray(lists.flatten()), np.append(0, np.cumsum(np.asarray(lists.value_lengths()), dtype=np.int64)), places)
-                words = np.append(0, np.cumsum(np.asarray(unpack(row["counts"].as_py()))))
-                yield pa.RecordBatch.from_arrays(
-                    [row["ids"].values, pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens, pa.int32()))],
-                    names=["id", "tokens"])
+                first = np.append(0, np.cumsum(np.asarray(lists.value_lengths()), dtype=np.int64))
+                places = unpack_numbers(row["order"].as_py())[unpack_numbers(row["places"].as_py())]
+                tokens, ends = _gather(np.asarray(lists.flatten()), first, places)
+                words = np.append(0, np.cumsum(unpack_numbers(row["counts"].as_py()), dtype=np.int64))
+                whole = pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens, pa.int32()))
+                yield pa.RecordBatch.from_arrays([row["ids"].values, *finish(whole)], names=fields.names)
+
+    return blocks.mapInArrow(assemble, fields)
 
-    return blocks.mapInArrow(assemble, StructType([StructField("id", id_type), *StructType.fromDDL("tokens array<int>")]))
+
+def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, shares: int, columns: str, finish) -> DataFrame:
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    words = _encoded_words(_blocks(texts, shares, words_only=True), shared)
+    parts = words.groupBy("block").agg(F.collect_set(F.struct("share", "tokens")).alias("parts"))
+    blocks = _blocks(texts, shares, words_only=False).join(parts, "block", "left")
+    fields = StructType([StructField(id_col, texts.schema["id"].dataType), *StructType.fromDDL(columns)])
+    return _assembled(blocks, lambda lists: finish(lists, shared), fields)
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
-                     shares: int = SHARES) -> DataFrame:
-    """``id_col`` and ``tokens``, the ids of each whole text, without special tokens.
+                     shares: int = SHARES, with_text: bool = False) -> DataFrame:
+    """``id_col`` and ``tokens``, the ids of each whole text, without special tokens; ``with_text``
+    adds ``text``, decoded again from them.
 
     One row per row of ``docs``, repeated and NULL ids included; NULL and empty
     texts have no tokens.  ``docs`` is read twice and must come in the same order
     both times, as a table does; otherwise the job fails.  ``shares`` is the
     number of parts the distinct words are dealt into."""
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    words = _encoded_words(_blocks(texts, shares, words_only=True), shared)
-    parts = words.groupBy("block").agg(F.collect_set(F.struct("share", "tokens")).alias("parts"))
-    blocks = _blocks(texts, shares, words_only=False).join(parts, "block", "left")
-    return _assembled(blocks, texts.schema["id"].dataType).withColumnRenamed("id", id_col)
+    if with_text:
+        return _encoded(docs, ranks, id_col, text_col, shares, "tokens array<int>, text string",
+                        lambda lists, shared: [lists, decoded(lists, shared.value).cast(pa.string())])
+    return _encoded(docs, ranks, id_col, text_col, shares, "tokens array<int>", lambda lists, _: [lists])
 
 
-def _decoded(lists: pa.ListArray, ranks: bytes) -> pa.LargeBinaryArray:
-    """The bytes of each list of tokens, looked up in the table of token bytes."""
+def decoded(lists: pa.ListArray, ranks: bytes) -> pa.BinaryArray:
+    """The bytes that each list of tokens stands for, looked up in the table of token bytes."""
     table, first = token_bytes(ranks)
     data, ends = _gather(table, first, np.asarray(lists.flatten()))
     bounds = ends[np.append(0, np.cumsum(np.asarray(lists.value_lengths().fill_null(0)), dtype=np.int64))]
-    return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return pa.LargeBinaryArray.from_buffers(
+        pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes, tokens_col: str = "tokens", decoded_col: str = "decoded") -> DataFrame:
@@ -196,33 +221,27 @@ def decode_documents(encoded: DataFrame, ranks: bytes, tokens_col: str = "tokens
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            decoded = _decoded(batch.column(tokens_col), shared.value).cast(pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(batch.column, names), decoded], names=[*names, decoded_col])
+            found = decoded(batch.column(tokens_col), shared.value)
+            yield pa.RecordBatch.from_arrays([*map(batch.column, names), found], names=[*names, decoded_col])
 
     fields = [*encoded.select(*names).schema, *StructType.fromDDL(f"`{decoded_col}` binary")]
     return encoded.mapInArrow(decode, StructType(fields))
 
 
-def round_trip_digests(encoded: DataFrame, ranks: bytes, id_col: str = "doc_id") -> DataFrame:
-    """The number of tokens of each document, and SHA-256 digests of its ids (as little-endian
-    unsigned 32-bit integers) and of the bytes they decode to."""
-    shared = encoded.sparkSession.sparkContext.broadcast(ranks)
+def _digests(lists: pa.ListArray, ranks) -> list[pa.Array]:
+    ids = [hashlib.sha256(np.asarray(x.values).astype("<u4")).hexdigest() for x in lists]
+    texts = [hashlib.sha256(x.as_buffer()).hexdigest() for x in decoded(lists, ranks.value)]
+    return [lists.value_lengths().cast(pa.int64()), pa.array(ids, pa.string()), pa.array(texts, pa.string())]
 
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("tokens")
-            ids = [hashlib.sha256(np.asarray(x.values).astype("<u4")).hexdigest() for x in lists]
-            decoded = [hashlib.sha256(x.as_buffer()).hexdigest() for x in _decoded(lists, shared.value)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(id_col), lists.value_lengths().cast(pa.int64()), pa.array(ids, pa.string()), pa.array(decoded, pa.string())],
-                names=[id_col, "n_tokens", "ids_sha256", "decoded_sha256"])
 
-    fields = StructType.fromDDL("n_tokens long, ids_sha256 string, decoded_sha256 string")
-    return encoded.select(id_col, "tokens").mapInArrow(digest, StructType([encoded.schema[id_col], *fields]))
+def round_trip_digests(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
+                       shares: int = SHARES) -> DataFrame:
+    """Documents encoded as by ``encode_documents`` and decoded again: the number of tokens, and
+    SHA-256 digests of the ids (as little-endian unsigned 32-bit integers) and of the decoded bytes."""
+    return _encoded(docs, ranks, id_col, text_col, shares, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digests)
 
 
 def document_encodings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document encoded and decoded again: its number of tokens, a digest of the ids and
     one of the decoded bytes."""
-    ranks = vocabulary_bytes()
-    return round_trip_digests(encode_documents(read_table(spark, source_dir, "documents"), ranks), ranks)
+    return round_trip_digests(read_table(spark, source_dir, "documents"), vocabulary_bytes())
