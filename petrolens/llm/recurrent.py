@@ -19,6 +19,7 @@ STEP = 36
 UNITS = 8
 WIDTH = 8
 BUCKETS = 1 << 15
+FAMILIAR_TEXTS = 4
 SEQUENCE_BYTES = (3, 4, 5, 7)
 _WINDOWS_AT_ONCE = 2048
 _BYTES_AT_ONCE = 2 << 20
@@ -51,7 +52,7 @@ class Vocabulary:
         self.parts = np.concatenate(buckets)[order]
         self.part_owner = np.concatenate(owners)[order]
         self.part_first = np.searchsorted(self.part_owner, np.arange(len(at)))
-        self.n_parts = np.bincount(self.part_owner, minlength=len(at)).astype(np.float32)
+        self.scale = np.sqrt(np.bincount(self.part_owner, minlength=len(at))).astype(np.float32)
 
     def windows(self) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers (-1: none) of every window, and each window's text.  Wordless texts have one."""
@@ -81,7 +82,7 @@ def _inputs(p: dict, vocabulary: Vocabulary) -> np.ndarray:
     """The input vector of each distinct word, and a last one of zeros for places without a word."""
     letters = p["letters"][vocabulary.parts]
     sums = np.add.reduceat(letters, vocabulary.part_first, axis=0) if len(letters) else letters
-    vectors = np.concatenate([p["words"][vocabulary.word], sums / vocabulary.n_parts[:, None]], axis=1)
+    vectors = np.concatenate([p["words"][vocabulary.word], sums / vocabulary.scale[:, None]], axis=1)
     return np.concatenate([vectors, np.zeros((1, 2 * WIDTH), np.float32)])
 
 
@@ -182,14 +183,30 @@ def gradients(p: dict, texts: Texts, labels: np.ndarray) -> tuple[float, dict[st
     d_vectors = d_vectors[:-1]
     g["words"], g["letters"] = np.zeros_like(p["words"]), np.zeros_like(p["letters"])
     np.add.at(g["words"], vocabulary.word, d_vectors[:, :WIDTH])
-    np.add.at(g["letters"], vocabulary.parts, (d_vectors[:, WIDTH:] / vocabulary.n_parts[:, None])[vocabulary.part_owner])
+    np.add.at(g["letters"], vocabulary.parts, (d_vectors[:, WIDTH:] / vocabulary.scale[:, None])[vocabulary.part_owner])
     return float(loss), g
 
 
+def familiar(texts: list[str]) -> dict[str, np.ndarray]:
+    """For both kinds of input, which buckets occur in ``FAMILIAR_TEXTS`` texts at least."""
+    counts = {"words": np.zeros(BUCKETS, np.int64), "letters": np.zeros(BUCKETS, np.int64)}
+    for text in texts:
+        vocabulary = Vocabulary(texts_of(pa.array([text], pa.large_string())))
+        counts["words"][np.unique(vocabulary.word)] += 1
+        counts["letters"][np.unique(vocabulary.parts)] += 1
+    return {name: (count >= FAMILIAR_TEXTS).astype(np.float32)[:, None] for name, count in counts.items()}
+
+
 def train(texts: list[str], labels: np.ndarray, steps: int, batch: int = 32,
           rate: float = 0.01, seed: int = 7) -> dict[str, np.ndarray]:
-    """Parameters fitted by ``steps`` Adam steps on shuffled batches."""
+    """Parameters fitted by ``steps`` Adam steps on shuffled batches.
+
+    Words and character sequences that few texts hold keep a vector of zeros, so
+    they can neither be learned by heart nor add noise later."""
     p = new_parameters(seed)
+    known = familiar(texts)
+    for name, flags in known.items():
+        p[name] *= flags
     random = np.random.default_rng(seed)
     mean, square = ({k: np.zeros_like(v) for k, v in p.items()} for _ in range(2))
     order = np.concatenate([random.permutation(len(texts)) for _ in range(1 + steps * batch // len(texts))])
@@ -198,6 +215,7 @@ def train(texts: list[str], labels: np.ndarray, steps: int, batch: int = 32,
         _, slopes = gradients(p, texts_of(pa.array([texts[i] for i in chosen], pa.large_string())), labels[chosen])
         pace = rate * (1 - 0.9 * step / steps) * np.sqrt(1 - 0.999 ** step) / (1 - 0.9 ** step)
         for name, slope in slopes.items():
+            slope *= known.get(name, 1)
             mean[name] += 0.1 * (slope - mean[name])
             square[name] += 0.001 * (slope * slope - square[name])
             p[name] -= (pace * mean[name] / (np.sqrt(square[name]) + 1e-8)).astype(np.float32)

@@ -33,6 +33,7 @@ from pyspark.sql.datasource import (
     Filter,
     In,
     InputPartition,
+    IsNotNull,
     WriterCommitMessage,
 )
 
@@ -164,15 +165,17 @@ class _File(InputPartition):
 class _Reader(DataSourceReader):
     def __init__(self, path: str, with_payload: bool):
         self.path, self.with_payload = path, with_payload
-        self.conditions: list[tuple[str, tuple]] = []
+        self.conditions: list[tuple[str, tuple | None]] = []  # header and allowed values, None for any
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for condition in filters:
-            name = HEADER_FIELDS.get(condition.attribute[0]) if isinstance(condition, (EqualTo, In)) else None
-            if name:
-                self.conditions.append((name, tuple(condition.value) if isinstance(condition, In) else (condition.value,)))
-            else:
+            known = isinstance(condition, (EqualTo, In, IsNotNull)) and HEADER_FIELDS.get(condition.attribute[0])
+            if not known:
                 yield condition
+            elif isinstance(condition, IsNotNull):
+                self.conditions.append((known, None))
+            else:
+                self.conditions.append((known, tuple(condition.value) if isinstance(condition, In) else (condition.value,)))
 
     def partitions(self) -> list[InputPartition]:
         system, path = _located(self.path)
@@ -187,7 +190,7 @@ class _Reader(DataSourceReader):
                 yield from read_records(file, partition.size, self._wanted, self.with_payload)
 
     def _wanted(self, headers: dict[str, str]) -> bool:
-        return all(headers.get(name) in values for name, values in self.conditions)
+        return all(name in headers and (values is None or headers[name] in values) for name, values in self.conditions)
 
 
 def _located(path: str) -> tuple[fs.FileSystem, str]:
