@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from petrolens.llm.vocabulary import encoding_of, pre_tokens, token_bytes, vocab
 from petrolens.llm.words import Texts, hash_spans, mix, texts_of
 from petrolens.sources.tables import read_table
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 6 << 20
 SPLIT_BYTES = 1 << 20
 SHARES = 256
 KNOWN_WORDS = 500_000
@@ -129,28 +130,29 @@ def _blocks(docs: DataFrame, shares: int, words_only: bool) -> DataFrame:
 
 
 def _encoded_words(words: DataFrame, ranks) -> DataFrame:
-    """The token ids of every word, in the order of the packed words."""
+    """The token ids of every word and their number, in the order of the packed words."""
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = encoding_of(ranks.value)
         known: dict[bytes, list[int]] = {}
         share = None
         for batch in batches:
-            packed = []
+            tokens, sizes = [], []
             for own, data in zip(batch.column("share").to_pylist(), batch.column("words")):
                 if own != share or len(known) > KNOWN_WORDS:
                     share, known = own, {}
                 found = []
                 for word in unpack(data.as_py()).to_pylist():
-                    tokens = known.get(word)
-                    if tokens is None:
-                        tokens = known[word] = encoding.encode_ordinary(word.decode("utf-8", "replace"))
-                    found.append(tokens)
-                packed.append(pack(pa.array(found, pa.list_(pa.int32()))))
-            yield pa.RecordBatch.from_arrays([batch.column("block"), batch.column("share"), pa.array(packed, pa.binary())],
-                                             names=["block", "share", "tokens"])
+                    if word not in known:
+                        known[word] = encoding.encode_ordinary(word.decode("utf-8", "replace"))
+                    found.append(known[word])
+                tokens.append(pack_numbers(np.fromiter(chain.from_iterable(found), np.int64)))
+                sizes.append(pack_numbers(np.fromiter(map(len, found), np.int64)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("block"), batch.column("share"), pa.array(tokens, pa.binary()), pa.array(sizes, pa.binary())],
+                names=["block", "share", "tokens", "sizes"])
 
     dealt = words.repartition("share").sortWithinPartitions("share")
-    return dealt.mapInArrow(encode, "block binary, share int, tokens binary")
+    return dealt.mapInArrow(encode, "block binary, share int, tokens binary, sizes binary")
 
 
 def _gather(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,15 +168,16 @@ def _assembled(blocks: DataFrame, finish, fields: StructType) -> DataFrame:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
-                parts = sorted((x["share"], x["tokens"]) for x in row["parts"].as_py() or [])
+                parts = sorted((x["share"], x["tokens"], x["sizes"]) for x in row["parts"].as_py() or [])
                 if len(parts) != row["n_shares"].as_py():
                     raise RuntimeError("the documents were read in another order the second time; write them to a table first")
-                lists = pa.chunked_array([unpack(data) for _, data in parts], pa.list_(pa.int32())).combine_chunks()
-                first = np.append(0, np.cumsum(np.asarray(lists.value_lengths()), dtype=np.int64))
+                none = [np.empty(0, np.uint32)]
+                known = np.concatenate(none + [unpack_numbers(tokens) for _, tokens, _ in parts])
+                first = np.append(0, np.cumsum(np.concatenate(none + [unpack_numbers(sizes) for *_, sizes in parts]), dtype=np.int64))
                 places = unpack_numbers(row["order"].as_py())[unpack_numbers(row["places"].as_py())]
-                tokens, ends = _gather(np.asarray(lists.flatten()), first, places)
+                tokens, ends = _gather(known, first, places)
                 words = np.append(0, np.cumsum(unpack_numbers(row["counts"].as_py()), dtype=np.int64))
-                whole = pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens, pa.int32()))
+                whole = pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens.astype(np.int32)))
                 yield pa.RecordBatch.from_arrays([row["ids"].values, *finish(whole)], names=fields.names)
 
     return blocks.mapInArrow(assemble, fields)
@@ -184,7 +187,7 @@ def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, shares:
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     words = _encoded_words(_blocks(texts, shares, words_only=True), shared)
-    parts = words.groupBy("block").agg(F.collect_set(F.struct("share", "tokens")).alias("parts"))
+    parts = words.groupBy("block").agg(F.collect_set(F.struct("share", "tokens", "sizes")).alias("parts"))
     blocks = _blocks(texts, shares, words_only=False).join(parts, "block", "left")
     fields = StructType([StructField(id_col, texts.schema["id"].dataType), *StructType.fromDDL(columns)])
     return _assembled(blocks, lambda lists: finish(lists, shared), fields)
