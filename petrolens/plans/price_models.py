@@ -2,10 +2,9 @@
 and clusters of series that move together.
 
 A series' price on a day is the mean of its cleaned rows that day.  Scores
-and forecasts are bounded window computations per series (each row looks at a
-fixed number of earlier days), so no series is ever gathered into one task;
-clustering summarises each series as a fixed-length vector of weekly price
-moves and runs Spark ML's distributed k-means on those vectors.
+look at a fixed number of earlier days of a series, forecasts at its whole
+history in one grouped aggregate.  Clustering summarises each series as a
+vector of fixed size and runs Spark ML's distributed k-means on those vectors.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.feature import Normalizer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,36 +85,35 @@ def price_anomaly_scores(spark: SparkSession, source_dir: str, run_date: RunDate
 # Forecasts
 # ----------------------------------------------------------------------------
 
-def series_forecast(prices: DataFrame, horizon: int = 7, lookback: int = 28) -> DataFrame:
+def series_forecast(prices: DataFrame, horizon: int = 7, half_life_days: float = 14.0) -> DataFrame:
     """Forecast each series ``horizon`` days past its last date.
 
-    A least-squares line through the last ``lookback`` observations (price
-    against day number) gives the forecast; a series with fewer than three
-    observations, or with a flat history, carries its last price forward.
-    Also returns the fit's size and the last observed price.
+    A least-squares line through the whole history gives the forecast; an
+    observation's weight halves with every ``half_life_days`` before the last
+    one.  A series with fewer than three observations carries its last price
+    forward.  Also returns the number of observations and the last price.
     """
-    days = series_days(prices).withColumn("x", F.unix_date("date").cast("double"))
-    recent = days.withColumn(
-        "_k", F.row_number().over(Window.partitionBy("series").orderBy(F.desc("date")))
-    ).where(F.col("_k") <= lookback)
-    fit = recent.groupBy("series").agg(
+    age = F.datediff("date", F.max("date").over(Window.partitionBy("series"))).cast("double")
+    days = series_days(prices).withColumn("x", age).withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life_days))
+    w, x, y = F.col("w"), F.col("x"), F.col("price")
+    fit = days.groupBy("series").agg(
         F.count(F.lit(1)).alias("n_obs"),
         F.max("date").alias("last_date"),
         F.max_by("price", "date").alias("last_price"),
         F.first("product", ignorenulls=True).alias("product"),
         F.first("duoarea", ignorenulls=True).alias("duoarea"),
-        F.regr_slope("price", "x").alias("slope"),
-        F.regr_intercept("price", "x").alias("intercept"),
+        F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
+        F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
     )
+    slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx"))
+    fit = fit.withColumn("slope", F.when(F.col("n_obs") >= 3, slope))
     ahead = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-    target = F.date_add("last_date", F.col("horizon"))
-    trend = F.col("intercept") + F.col("slope") * F.unix_date(target).cast("double")
-    use_trend = (F.col("n_obs") >= 3) & F.col("slope").isNotNull()
+    trend = (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw") + F.col("slope") * F.col("horizon")
     return ahead.select(
         "series", "product", "duoarea", "last_date", "last_price", "n_obs",
-        "horizon", target.alias("forecast_date"),
-        F.when(use_trend, trend).otherwise(F.col("last_price")).alias("forecast_price"),
-        F.when(use_trend, F.col("slope")).otherwise(F.lit(0.0)).alias("slope_per_day"),
+        "horizon", F.date_add("last_date", F.col("horizon")).alias("forecast_date"),
+        F.coalesce(trend, "last_price").alias("forecast_price"),
+        F.coalesce("slope", F.lit(0.0)).alias("slope_per_day"),
     )
 
 
@@ -129,53 +127,41 @@ def price_series_forecast(spark: SparkSession, source_dir: str, run_date: RunDat
 # Clusters
 # ----------------------------------------------------------------------------
 
-def series_clusters(prices: DataFrame, weeks: int = 52, k: int = 8, min_weeks: int = 8,
-                    seed: int = 7) -> DataFrame:
-    """Cluster series by the shape of their weekly price moves.
+def series_clusters(prices: DataFrame, k: int = 8, width: int = 128, seed: int = 7) -> DataFrame:
+    """Cluster all series by the shape of their daily price moves.
 
-    Each series becomes a vector of its relative week-over-week changes over
-    the last ``weeks`` weeks before the latest date in the table (absent
-    weeks count as no change), scaled to unit variance so the pattern, not
-    the size, of the moves matters.  Series with fewer than ``min_weeks``
-    observed changes are left out.  Returns each series with its cluster and
-    the number of weekly changes it was computed from.
+    A move is the relative change from the series' previous observation.  Each
+    date stands for one of ``width`` positions and a sign, both drawn by a hash,
+    and a series' moves are added up there.  Vectors of any length of history
+    then have one size, and series that move alike on the same days have like
+    vectors.  Vectors are scaled to length one, so the pattern, not the size, of
+    the moves matters.  A series without moves has a vector of zeros.  Returns
+    each series with its cluster and its number of moves.
     """
     work_root(prices.sparkSession)
-    days = series_days(prices).checkpoint(eager=True)
-    end = days.agg(F.max("date")).first()[0]
-    if end is None:
-        return prices.sparkSession.createDataFrame(
-            [], "series string, product string, duoarea string, cluster int, n_weeks bigint")
-    week = F.floor(F.datediff(F.lit(end), F.col("date")) / 7).cast("int")
-    weekly = (
-        days.withColumn("week", week)
-        .where(F.col("week") < weeks + 1)
-        .groupBy("series", "week")
-        .agg(F.avg("price").alias("p"), F.first("product", ignorenulls=True).alias("product"),
-             F.first("duoarea", ignorenulls=True).alias("duoarea"))
-    )
-    w = Window.partitionBy("series").orderBy(F.desc("week"))
-    moves = weekly.withColumn("_prev", F.lag("p").over(w)).where(
-        (F.col("_prev").isNotNull()) & (F.col("_prev") != 0) & (F.col("week") < weeks)
-    ).withColumn("move", (F.col("p") - F.col("_prev")) / F.abs(F.col("_prev")))
-    wide = moves.groupBy("series").pivot("week", list(range(weeks))).agg(F.first("move"))
-    counts = moves.groupBy("series").agg(
-        F.count(F.lit(1)).alias("n_weeks"),
+    previous = F.lag("price").over(Window.partitionBy("series").orderBy("date"))
+    moves = series_days(prices).withColumn("move", F.when(previous != 0, (F.col("price") - previous) / F.abs(previous)))
+    drawn = F.xxhash64("date", F.lit(seed))
+    signed = F.when(F.shiftright(drawn, 40) % 2 == 0, F.col("move")).otherwise(-F.col("move"))
+    place = F.pmod(drawn, F.lit(width))
+    finite = F.abs("move") < float("inf")
+    positions = [f"p{i}" for i in range(width)]
+    data = moves.groupBy("series").agg(
+        F.count("move").alias("n_moves"),
         F.first("product", ignorenulls=True).alias("product"),
         F.first("duoarea", ignorenulls=True).alias("duoarea"),
-    )
-    week_cols = [str(i) for i in range(weeks)]
-    data = wide.join(counts, "series").where(F.col("n_weeks") >= min_weeks).fillna(0.0, subset=week_cols)
+        *[F.coalesce(F.sum(F.when(finite & (place == i), signed)), F.lit(0.0)).alias(p) for i, p in enumerate(positions)],
+    ).checkpoint()
     n_series = data.count()
     if n_series == 0:
-        return data.select("series", "product", "duoarea", F.lit(None).cast("int").alias("cluster"), "n_weeks")
-    vec = VectorAssembler(inputCols=week_cols, outputCol="_raw").transform(data)
-    vec = StandardScaler(inputCol="_raw", outputCol="features", withMean=True, withStd=True).fit(vec).transform(vec)
+        return data.select("series", "product", "duoarea", F.lit(None).cast("int").alias("cluster"), "n_moves")
+    vec = VectorAssembler(inputCols=positions, outputCol="_raw").transform(data)
+    vec = Normalizer(inputCol="_raw", outputCol="features").transform(vec)
     model = KMeans(k=min(k, n_series), seed=seed, featuresCol="features", predictionCol="cluster").fit(vec)
-    return model.transform(vec).select("series", "product", "duoarea", F.col("cluster").cast("int"), "n_weeks")
+    return model.transform(vec).select("series", "product", "duoarea", F.col("cluster").cast("int"), "n_moves")
 
 
 def price_series_clusters(spark: SparkSession, source_dir: str, run_date: RunDate = None) -> DataFrame:
-    """Cluster series by the shape of their weekly price moves -- over the price records of
+    """Cluster series by the shape of their daily price moves -- over the price records of
     ``source_dir``, cleaned first."""
     return series_clusters(petroleum_prices(spark, source_dir, run_date, SERIES_COLUMNS))

@@ -113,11 +113,8 @@ def daily_change(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START)
         .groupBy("product_name", "process_name", "date")
         .agg(F.sum("price_usd_per_unit").alias("daily_value"))
     )
-    out = with_previous(daily, ["product_name", "process_name"], "date", "daily_value",
-                        "prev_value", "percent_change")
-    return out.orderBy(
-        F.asc_nulls_last("product_name"), F.asc_nulls_last("process_name"), F.asc("date")
-    )
+    return with_previous(daily, ["product_name", "process_name"], "date", "daily_value",
+                         "prev_value", "percent_change")
 
 
 def price_daily_change(spark: SparkSession, source_dir: str,
@@ -125,9 +122,11 @@ def price_daily_change(spark: SparkSession, source_dir: str,
     """Summed price per (product_name, process_name, date) from ``start``, with the previous
     present day's value and the relative change (a fraction, NULL when there is no previous day
     or it is 0). Missing days are not filled; rows before ``start`` are removed first -- over
-    the price records of ``source_dir``, cleaned first."""
+    the price records of ``source_dir``, cleaned first. Ordered by product, process and date."""
     prices = petroleum_prices(spark, source_dir, run_date, DAILY_COLUMNS)
-    return daily_change(prices, start)
+    return daily_change(prices, start).orderBy(
+        F.asc_nulls_last("product_name"), F.asc_nulls_last("process_name"), F.asc("date")
+    )
 
 
 DAILY_VALUES_SQL = """
@@ -575,95 +574,32 @@ FROM spans, LATERAL (SELECT unnest(generate_series(date::TIMESTAMP, last_day::TI
 # Cross-product correlation
 # ----------------------------------------------------------------------------
 
-def _pair_moments(n_products: int):
-    """Per-partition sums for every product pair over the days both report.
-
-    Values arrive centred on each product's mean, so the sums stay small and
-    the final ``cov / sqrt(var * var)`` keeps its precision.
-    """
-    import numpy as np
-    import pandas as pd
-
-    cols = [f"v{i}" for i in range(n_products)]
-    upper = np.triu_indices(n_products, 1)
-
-    def moments(batches):
-        for pdf in batches:
-            x = pdf[cols].to_numpy(dtype="float64")
-            present = ~np.isnan(x)
-            z = np.where(present, x, 0.0)
-            m = present.astype("float64")
-            n = m.T @ m
-            s = z.T @ m
-            ss = (z * z).T @ m
-            sab = z.T @ z
-            yield pd.DataFrame({
-                "i": upper[0].astype("int32"), "j": upper[1].astype("int32"),
-                "n": n[upper], "sa": s[upper], "sb": s.T[upper],
-                "saa": ss[upper], "sbb": ss.T[upper], "sab": sab[upper],
-            })
-
-    return moments
-
-
-PAIR_MOMENTS_SCHEMA = ("i int, j int, n double, sa double, sb double, saa double, sbb double, "
-                       "sab double")
-
-# A pair's variance at or below this share of its sum of squares counts as zero.
-ZERO_VARIANCE_SHARE = 1e-12
-
-
 def product_correlation(prices: DataFrame, start: str | dt.date = DEFAULT_PRICE_START,
                         min_days: int = 3) -> DataFrame:
     """Pearson correlation of daily summed prices for every pair of product
-    names over their common days (at least ``min_days``).
-
-    Daily values are laid out one row per day with one column per product
-    (conditional sums, so odd product names never become column names).  Each
-    partition of those day rows adds up the pair moments in one matrix
-    product, and a grouped sum merges the partitions -- no row is emitted per
-    pair and day.  The product list (small and fixed in the feed) and each
-    product's mean are read first; the mean only centres the values.  The
-    daily values (one row per product and day) are checkpointed so the price
-    table is cleaned once for both passes.
+    names over their common days (at least ``min_days``); NULL where either
+    value never changes.
+
+    The daily values, one row per product and day, are joined to themselves on
+    the day, and each pair's correlation is a grouped aggregate that combines
+    before the shuffle.  They are checkpointed so the price table is cleaned
+    once for both sides.
     """
-    spark = prices.sparkSession
-    work_root(spark)
+    work_root(prices.sparkSession)
     daily = (
         prices.where(_from(start) & F.col("product_name").isNotNull())
         .groupBy("product_name", "date")
         .agg(F.sum("price_usd_per_unit").alias("v"))
         .checkpoint(eager=True)
     )
-    centres = sorted(
-        (r[0], r[1]) for r in daily.groupBy("product_name").agg(F.avg("v")).collect()
-    )
-    names = [n for n, _ in centres]
-    schema = "product_a string, product_b string, n_days bigint, correlation double"
-    if len(names) < 2:
-        return spark.createDataFrame([], schema)
-    wide = daily.groupBy("date").agg(*[
-        (F.sum(F.when(F.col("product_name") == F.lit(n), F.col("v"))) - F.lit(c)).alias(f"v{i}")
-        for i, (n, c) in enumerate(centres)
-    ])
-    sums = (
-        wide.mapInPandas(_pair_moments(len(names)), PAIR_MOMENTS_SCHEMA)
-        .groupBy("i", "j")
-        .agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
-        .where(F.col("n") >= min_days)
-    )
-    n = F.col("n")
-    cov = F.col("sab") - F.col("sa") * F.col("sb") / n
-    var_a = F.col("saa") - F.col("sa") * F.col("sa") / n
-    var_b = F.col("sbb") - F.col("sb") * F.col("sb") / n
-    varying = (var_a > F.col("saa") * ZERO_VARIANCE_SHARE) & (var_b > F.col("sbb") * ZERO_VARIANCE_SHARE)
-    label = F.array(*[F.lit(x) for x in names])
-    return sums.select(
-        F.element_at(label, F.col("i") + 1).alias("product_a"),
-        F.element_at(label, F.col("j") + 1).alias("product_b"),
-        n.cast("bigint").alias("n_days"),
-        F.when(varying, F.least(F.lit(1.0), F.greatest(F.lit(-1.0), cov / F.sqrt(var_a * var_b))))
-        .alias("correlation"),
+    a = daily.select("date", F.col("product_name").alias("product_a"), F.col("v").alias("a"))
+    b = daily.select("date", F.col("product_name").alias("product_b"), F.col("v").alias("b"))
+    varying = (F.min("a") != F.max("a")) & (F.min("b") != F.max("b"))
+    return (
+        a.join(b, "date").where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b")
+        .agg(F.count(F.lit(1)).alias("n_days"), F.when(varying, F.corr("a", "b")).alias("correlation"))
+        .where(F.col("n_days") >= min_days)
     )
 
 

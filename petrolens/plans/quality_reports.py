@@ -8,6 +8,9 @@ same parsing and keep-first rules as the cleaning jobs.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from petrolens.plans.cleaning import (
     lower_case_columns,
     parse_price_records,
 )
+from petrolens.session import work_root
 from petrolens.sinks.tables import publish_table
 from petrolens.sources.tables import (
     COUNTRY_CODES,
@@ -110,31 +114,27 @@ def rejected_rows(raw: DataFrame, arrival_order: list[str] = ORDER) -> DataFrame
     ``bad_date``, else ``bad_value``, else ``duplicate_key`` (not the first
     valid record of its key, or a repeated copy of the kept one).
 
-    A record is identified by (request_id, record_pos); copies share it.  Each
-    scanned row gets a row id, and the kept row of a kept record is its copy
-    with the smallest id.  Both the kept records (keep-first) and the smallest
-    id per record are grouped aggregates that combine before the shuffle, so
-    a record copied into a large share of the rows never lands whole in one
-    task; the final anti-join is on the unique row id.  The row id comes
-    from the scan's own partitioning, which is the same in every branch of
-    this plan because they read the same files with the same splits.
+    Equal records are counted, which combines before the shuffle, so a record
+    copied into a large share of the rows never lands whole in one task.  The
+    kept record of each key is found among the distinct ones; one copy of it is
+    taken off its count, and the rest are returned that many times.
     """
-    ident = ["request_id", "record_pos"]
-    parsed = parse_price_records(raw).withColumn("_row", F.monotonically_increasing_id())
-    kept = keep_first(
-        parsed.where(_valid()).select(*S.PRICE_KEY, *arrival_order), S.PRICE_KEY, arrival_order
-    ).select(*ident)
-    first_copy = parsed.groupBy(*ident).agg(F.min("_row").alias("_row"))
-    kept_rows = kept.join(first_copy, ident, "inner").select("_row")
+    shown = ["request_id", "record_pos", "fetched_at", "period", "product", "area_name", "value"]
     reason = (
         F.when(F.col("date").isNull(), F.lit("bad_date"))
         .when(F.col("price_usd_per_unit").isNull(), F.lit("bad_value"))
         .otherwise(F.lit("duplicate_key"))
     )
+    counted = parse_price_records(raw.select(*shown)).groupBy(*shown, "date", reason.alias("reason")).agg(F.count(F.lit(1)).alias("n"))
+    work_root(raw.sparkSession)
+    counted = counted.checkpoint()
+    kept = keep_first(counted.where("reason = 'duplicate_key'").select(*shown, "date"), S.PRICE_KEY, arrival_order)
+    kept = kept.select(*(F.col(c).alias(f"_{c}") for c in shown))
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in shown)) & (F.col("reason") == "duplicate_key")
+    left = F.col("n") - F.when(F.col("_value").isNotNull(), 1).otherwise(0)
     return (
-        parsed.join(kept_rows, "_row", "left_anti")
-        .select("request_id", "record_pos", "fetched_at", "period", "product", "area_name", "value",
-                reason.alias("reason"))
+        counted.join(kept, same, "left").withColumn("n", left).where("n > 0")
+        .select(*shown, "reason", F.explode(F.sequence(F.lit(1), F.col("n").cast("int")))).drop("col")
     )
 
 

@@ -29,6 +29,7 @@ from petrolens import schemas as S
 from petrolens.operators.joins import BROADCAST_MAX_ROWS
 from petrolens.plans.cleaning import clean_prices
 from petrolens.session import path_exists
+from petrolens.sinks.tables import cluster_by_date
 
 log = logging.getLogger(__name__)
 
@@ -48,20 +49,18 @@ def append_prices(df: DataFrame, path: str) -> int:
     """Append cleaned price rows to the month-partitioned table at ``path``;
     returns the number of rows appended.
 
-    Rows are range-partitioned by date first, so each task writes a
-    contiguous date range -- one or two month folders -- instead of a small
-    file into every month it happens to hold.  The rows are persisted for
-    the range sampling and the write, so they are computed once, and counted
-    by an observation on the write itself (placed after the range exchange,
-    so the sampling pass does not count them again).
+    Rows are clustered by date first, so each task writes a contiguous date
+    range -- a few month folders -- instead of a small file into every month it
+    happens to hold.  The rows are persisted for the count per date and the
+    write, so they are computed once, and counted by an observation on the
+    write itself.
     """
     rows = df.select(*S.PETROLEUM_PRICES_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     seen = Observation(f"appended-{uuid.uuid4().hex[:8]}")
     try:
         (
-            rows.repartitionByRange(F.col("date"))
+            cluster_by_date(rows)
             .observe(seen, F.count(F.lit(1)).alias("rows"))
-            .sortWithinPartitions("date")
             .write.mode("append")
             .partitionBy(*TABLE_PARTITIONS)
             .parquet(path)
@@ -131,25 +130,30 @@ def upsert(spark: SparkSession, raw: DataFrame, table_path: str, cutoff: str | d
     return read_prices(spark, table_path)
 
 
-def month_ranges(first: dt.datetime, last: dt.datetime, months: int) -> list[tuple[dt.datetime, dt.datetime]]:
-    """Consecutive [start, end) ranges of ``months`` calendar months covering
-    ``first`` to ``last``, starting at the first day of ``first``'s month."""
-    start = dt.datetime(first.year, first.month, 1)
-    out = []
-    while start <= last:
-        m = start.month - 1 + months
-        end = dt.datetime(start.year + m // 12, m % 12 + 1, 1)
-        out.append((start, end))
-        start = end
-    return out
+def next_range_end(start: dt.datetime, months: int) -> dt.datetime:
+    """The first day of the month ``months`` calendar months after ``start``'s month."""
+    m = start.month - 1 + months
+    return dt.datetime(start.year + m // 12, m % 12 + 1, 1)
+
+
+# The end of a batch is written as text, since JSON timestamps keep milliseconds only.
+PROGRESS_SCHEMA = "generation long, batch_end string, records long, checksum long, rows_added long"
 
 
-def committed_batches(spark: SparkSession, progress_dir: str) -> set[str]:
-    """Batch ids recorded as committed in the progress log."""
+def _progress(spark: SparkSession, progress_dir: str) -> tuple | None:
+    """The last committed batch: its generation, end, and the count and checksum of all records before it."""
     if not path_exists(spark, progress_dir):
-        return set()
-    log_rows = spark.read.schema("batch string, rows_added long").json(progress_dir)
-    return {r["batch"] for r in log_rows.select("batch").collect()}
+        return None
+    return spark.read.schema(PROGRESS_SCHEMA).json(progress_dir).orderBy(F.desc("generation"), F.desc("batch_end")).first()
+
+
+def _before(raw: DataFrame, end: dt.datetime) -> DataFrame:
+    return raw.where(F.col("fetched_at") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
+
+
+def _content(records: DataFrame) -> tuple[int, int]:
+    count, checksum = records.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*records.columns) % (1 << 31))).first()
+    return count, checksum or 0
 
 
 def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_dir: str,
@@ -158,29 +162,36 @@ def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_dir:
     """Load ``raw`` oldest fetch first, ``batch_months`` of fetch time per batch.
 
     Each batch is cleaned and merged first-wins, then recorded in
-    ``progress_dir``.  A restart skips recorded batches; a batch interrupted
-    after its append but before its record is merged again, which adds
-    nothing.  ``max_batches`` stops early (the load can be resumed).
+    ``progress_dir`` with the fetch time it reached and a checksum of all
+    records up to there.  A restart goes on from that time, whatever its
+    ``batch_months``; a batch interrupted after its append but before its record
+    is merged again, which adds nothing.  If records up to there have changed
+    since, an earlier fetch may now win a key, so the load starts again in a new
+    folder below ``table_path``.  ``max_batches`` stops early (the load can be
+    resumed).
     """
-    bounds = raw.agg(F.min("fetched_at").alias("lo"), F.max("fetched_at").alias("hi")).first()
-    if bounds["lo"] is None:
+    first, last = raw.agg(F.min("fetched_at"), F.max("fetched_at")).first()
+    if first is None:
         raise ValueError("no price records to load")
-    done = committed_batches(spark, progress_dir)
+    done = _progress(spark, progress_dir)
+    generation, start = (done["generation"], dt.datetime.fromisoformat(done["batch_end"])) if done else (0, first)
+    if done and _content(_before(raw, start)) != (done["records"], done["checksum"]):
+        log.warning("records before %s changed; loading from the start", start)
+        generation, start, done = generation + 1, first, None
+    path = f"{table_path}/load-{generation}"
+    if not path_exists(spark, path):
+        append_prices(spark.createDataFrame([], S.PETROLEUM_PRICES_SCHEMA), path)
+    records, checksum = (done["records"], done["checksum"]) if done else (0, 0)
     applied = 0
-    for start, end in month_ranges(bounds["lo"], bounds["hi"], batch_months):
-        batch_id = start.strftime("%Y-%m")
-        if batch_id in done:
-            continue
-        if max_batches is not None and applied >= max_batches:
-            break
-        lo, hi = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (start, end))
-        part = raw.where((F.col("fetched_at") >= lo) & (F.col("fetched_at") < hi))
-        cleaned = clean_prices(part, run_date)
-        if not path_exists(spark, table_path):
-            append_prices(spark.createDataFrame([], S.PETROLEUM_PRICES_SCHEMA), table_path)
-        n = merge_first_wins(spark, table_path, cleaned)
-        spark.createDataFrame([(batch_id, n)], "batch string, rows_added long").write.mode("append").json(
-            progress_dir)
-        log.info("batch %s committed: %d new rows", batch_id, n)
+    while start <= last and (max_batches is None or applied < max_batches):
+        end = min(next_range_end(start, batch_months), last + dt.timedelta(microseconds=1))
+        part = _before(raw, end).where(F.col("fetched_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+        n = merge_first_wins(spark, path, clean_prices(part, run_date))
+        own = _content(part)
+        records, checksum = records + own[0], checksum + own[1]
+        batch = (generation, end.isoformat(sep=" ", timespec="microseconds"), records, checksum, n)
+        spark.createDataFrame([batch], PROGRESS_SCHEMA).write.mode("append").json(progress_dir)
+        log.info("records fetched before %s committed: %d new rows", end, n)
+        start = end
         applied += 1
-    return read_prices(spark, table_path)
+    return read_prices(spark, path)

@@ -2,13 +2,12 @@
 
 Replacing a table never deletes or rewrites files in place.  Each write goes
 to a fresh version folder ``<root>/<table>/v<UTC time>-<id>/``; only when every
-table of a run has been written is each catalog table re-pointed at its new
-folder (an external Parquet table, so dropping the old definition removes no
-data).  A failed run therefore leaves every table as it was, and the earlier
+table of a run has been written is each name re-pointed at its new folder, by
+replacing a view.  A failed run therefore leaves every table as it was, and the earlier
 versions stay available for rollback; pruning them is left to the operator.
 
-Layouts: ``cluster_by_date`` and ``cluster_by_country`` range-partition the
-rows before writing, so each file holds a contiguous, non-overlapping key
+Layouts: ``cluster_by_date`` and ``cluster_by_country`` deal the
+rows into ranges before writing, so each file holds a contiguous, non-overlapping key
 range sorted within the file -- Parquet min/max statistics then let a
 date-range or single-country read skip most files.
 """
@@ -23,13 +22,14 @@ from collections.abc import Callable, Mapping
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from petrolens.session import work_root
 
 Layout = Callable[[DataFrame], DataFrame]
 
-# Rows per output file; a large range partition is split into several files.
-MAX_RECORDS_PER_FILE = 5_000_000
+# Rows that a file should hold at most; only a single date or country with more rows spans files.
+ROWS_PER_FILE = 2_000_000
 
 
 def default_table_root(spark: SparkSession) -> str:
@@ -37,14 +37,40 @@ def default_table_root(spark: SparkSession) -> str:
     return os.path.join(work_root(spark), "warehouse")
 
 
-def cluster_by_date(df: DataFrame) -> DataFrame:
+def cluster(df: DataFrame, key: str, order: list[str], rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Rows in partitions that hold separate ranges of ``key``, sorted by ``order`` in each.
+
+    The ranges follow from the number of rows of each key.  A key with more than
+    ``rows_per_file`` rows is dealt over partitions of its own, so it does not
+    load one task.  One row per key comes to the Spark driver: keys are dates or
+    countries, whose number is bounded.
+    """
+    parts: list[tuple] = []
+    part, room = 0, rows_per_file
+    for value, n in df.groupBy(key).count().orderBy(F.asc_nulls_first(key)).collect():
+        spread = -(-n // rows_per_file)
+        if parts and n > room:
+            part, room = part + 1, rows_per_file
+        parts.append((value, part, spread))
+        part, room = (part + spread, rows_per_file) if spread > 1 else (part, room - n)
+    if not parts:
+        return df
+    ranges = F.broadcast(df.sparkSession.createDataFrame(parts, StructType([
+        StructField("_key", df.schema[key].dataType), *StructType.fromDDL("_part int, _spread int")])))
+    dealt = F.col("_part") + F.pmod(F.xxhash64(*df.columns), F.col("_spread")).cast("int")
+    placed = df.join(ranges, df[key].eqNullSafe(ranges["_key"])).withColumn("_part", dealt)
+    n_parts = max(first + spread for _, first, spread in parts)
+    return placed.repartitionByRange(n_parts, "_part").sortWithinPartitions(*order).select(*df.columns)
+
+
+def cluster_by_date(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Non-overlapping date ranges per file, rows sorted by date in each."""
-    return df.repartitionByRange(F.col("date")).sortWithinPartitions("date")
+    return cluster(df, "date", ["date"], rows_per_file)
 
 
-def cluster_by_country(df: DataFrame) -> DataFrame:
+def cluster_by_country(df: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Non-overlapping country ranges per file, sorted by country and year."""
-    return df.repartitionByRange(F.col("country")).sortWithinPartitions("country", "year")
+    return cluster(df, "country", ["country", "year"], rows_per_file)
 
 
 def new_version_path(root: str, table: str) -> str:
@@ -55,16 +81,16 @@ def new_version_path(root: str, table: str) -> str:
 def write_version(df: DataFrame, root: str, table: str, layout: Layout | None = None) -> str:
     """Write ``df`` as a new version of ``table`` and return its folder.
 
-    A range layout samples its input before the shuffle that writes it, so
+    A range layout counts its input before the shuffle that writes it, so
     the input is persisted for the write and computed once.
     """
     path = new_version_path(root, table)
     if layout is None:
-        df.write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         return path
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        layout(kept).write.option("maxRecordsPerFile", MAX_RECORDS_PER_FILE).mode("errorifexists").parquet(path)
+        layout(kept).write.mode("errorifexists").parquet(path)
     finally:
         kept.unpersist()
     return path
@@ -74,24 +100,30 @@ def qualified(table: str, database: str | None) -> str:
     return f"`{database}`.`{table}`" if database else f"`{table}`"
 
 
-def point_table(spark: SparkSession, table: str, path: str, database: str | None = None) -> None:
-    """Make catalog table ``table`` (in ``database``, created if needed) read
-    the Parquet folder ``path``.
+def _kind(spark: SparkSession, table: str, database: str | None) -> str | None:
+    """What the catalog holds under the name; fails if that is a table that owns its data."""
+    dotted = f"{database}.{table}" if database else table
+    if not spark.catalog.tableExists(dotted):
+        return None
+    kind = spark.catalog.getTable(dotted).tableType
+    if kind not in ("EXTERNAL", "VIEW"):
+        raise RuntimeError(f"{qualified(table, database)} is a {kind} table; refusing to replace it")
+    return kind
 
-    An existing definition is replaced only if it is an external table (so no
-    data is removed); a managed table of that name is left alone and the call
-    fails.
-    """
+
+def point_tables(spark: SparkSession, paths: Mapping[str, str], database: str | None = None) -> None:
+    """Make each name a view of its Parquet folder, in ``database`` (created if needed).
+
+    All names are checked first, so a refused one leaves every table as it was.
+    A view is then replaced by one statement, and readers never find it missing.
+    An external table of that name is dropped once, which removes no data."""
     if database:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-    name = qualified(table, database)
-    dotted = f"{database}.{table}" if database else table
-    if spark.catalog.tableExists(dotted):
-        kind = spark.catalog.getTable(dotted).tableType
-        if kind not in ("EXTERNAL", "VIEW", "TEMPORARY"):
-            raise RuntimeError(f"{name} is a {kind} table; refusing to replace it")
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
+    kinds = {table: _kind(spark, table, database) for table in paths}
+    for table, path in paths.items():
+        if kinds[table] == "EXTERNAL":
+            spark.sql(f"DROP TABLE IF EXISTS {qualified(table, database)}")
+        spark.sql(f"CREATE OR REPLACE VIEW {qualified(table, database)} AS SELECT * FROM parquet.`{path}`")
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: str | None = None,
@@ -105,8 +137,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], root: s
     root = root or default_table_root(spark)
     layouts = layouts or {}
     staged = {name: write_version(df, root, name, layouts.get(name)) for name, df in tables.items()}
-    for name, path in staged.items():
-        point_table(spark, name, path, database)
+    point_tables(spark, staged, database)
     return staged
 
 

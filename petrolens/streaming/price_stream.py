@@ -12,9 +12,8 @@ after a failure changes nothing:
   kept -- per-day statistics and per-day sums by product and process -- from which the monthly summary and the
   daily change report are read.  Only kept rows feed those aggregates, so a
   record that loses keep-first never counts.
-* ``hourly_arrivals`` and ``null_alerts`` are stateful streaming aggregations
-  (state store, update mode) whose updated rows are logged per micro-batch;
-  the report keeps each key's latest row.
+* the hourly arrivals and the alerts log partial sums per request and
+  micro-batch, which the reports add up, so these streams keep no state.
 """
 
 from __future__ import annotations
@@ -25,6 +24,7 @@ import os
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from petrolens import schemas as S
 from petrolens.functions.calendar import month_start
@@ -195,54 +195,45 @@ def price_stream_daily_change(spark: SparkSession, source_dir: str,
 # Monitoring aggregations
 # ----------------------------------------------------------------------------
 
-def _log_updates(path: str):
-    def log(batch: DataFrame, batch_id: int) -> None:
-        batch.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "*").write.mode("append").parquet(path)
-    return log
+def _batch_folder(path: str, batch_id: int) -> str:
+    """A micro-batch has a folder of its own, so a replayed one replaces its first try."""
+    return f"{path}/batch_id={batch_id}"
 
 
-def _run_logged(stream: DataFrame, paths: StreamPaths, until_caught_up: bool, every: str | None = None):
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(_log_updates(paths.log))
-        .option("checkpointLocation", paths.checkpoint)
-    )
+def _run_logged(stream: DataFrame, apply, paths: StreamPaths, until_caught_up: bool, every: str | None = None):
+    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
     return _start(writer, until_caught_up, every)
 
 
-def _latest(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """Each key's row from the latest micro-batch that updated it."""
-    rows = spark.read.parquet(path)
-    latest = F.max(F.struct("batch_id", *[c for c in columns if c not in key])).alias("_l")
-    return rows.groupBy(*key).agg(latest).select(
-        *key, *[F.col(f"_l.{c}").alias(c) for c in columns if c not in key]
-    ).select(*columns)
-
-
-def hourly_arrivals(stream: DataFrame) -> DataFrame:
-    """Records per whole hour of fetch time, unusable ones and requests."""
-    return (
-        stream.groupBy(F.window(F.col("fetched_at"), "1 hour").start.alias("hour_start"))
-        .agg(
-            F.count(F.lit(1)).alias("n_records"),
-            F.count_if(parse_feed_date("period").isNull()).alias("n_bad_date"),
-            F.count_if(parse_feed_number("value").isNull()).alias("n_bad_value"),
-            F.size(F.collect_set("request_id")).cast("bigint").alias("n_requests"),
-        )
+def hourly_arrivals(records: DataFrame) -> DataFrame:
+    """Records per whole hour of fetch time and request, and the unusable ones among them."""
+    return records.groupBy(F.date_trunc("hour", "fetched_at").cast("timestamp_ntz").alias("hour_start"), "request_id").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_if(parse_feed_date("period").isNull()).alias("n_bad_date"),
+        F.count_if(parse_feed_number("value").isNull()).alias("n_bad_value"),
     )
 
 
 def price_stream_arrivals_hourly(spark: SparkSession, source_dir: str, root: str | None = None,
                                  until_caught_up: bool = True) -> DataFrame:
+    """Records, unusable records and requests per hour of fetch time.
+
+    Each micro-batch logs one row per hour and request; reading adds them up, so
+    the stream keeps no state."""
     paths = _stream_root(spark, "arrivals-stream", root)
-    _run_logged(hourly_arrivals(read_price_stream(spark, source_dir)), paths, until_caught_up)
-    return _latest(spark, paths.log, ["hour_start"],
-                   ["hour_start", "n_records", "n_bad_date", "n_bad_value", "n_requests"])
 
+    def log(batch: DataFrame, batch_id: int) -> None:
+        hourly_arrivals(batch).write.mode("overwrite").parquet(_batch_folder(paths.log, batch_id))
+
+    _run_logged(read_price_stream(spark, source_dir), log, paths, until_caught_up)
+    sums = [F.sum(c).alias(c) for c in ("n_records", "n_bad_date", "n_bad_value")]
+    per_request = spark.read.parquet(paths.log).groupBy("hour_start", "request_id").agg(*sums)
+    return per_request.groupBy("hour_start").agg(*sums, F.count("request_id").alias("n_requests"))
 
-def null_counts_by_request(stream: DataFrame) -> DataFrame:
+
+def null_counts_by_request(records: DataFrame) -> DataFrame:
     """Per request: rows without value, rows without units, all rows."""
-    return stream.groupBy("request_id").agg(
+    return records.groupBy("request_id").agg(
         F.min("fetched_at").alias("fetched_at"),
         F.count_if(F.col("value").isNull()).alias("null_value"),
         F.count_if(F.col("units").isNull()).alias("null_units"),
@@ -250,14 +241,35 @@ def null_counts_by_request(stream: DataFrame) -> DataFrame:
     )
 
 
+def alerts_path(root: str) -> str:
+    """Where the alerting request ids are logged, each once."""
+    return f"{root}/alerts"
+
+
 def price_stream_null_alerts(spark: SparkSession, source_dir: str, root: str | None = None,
                              until_caught_up: bool = True) -> DataFrame:
-    """One alert per request that carried records without value or units."""
-    paths = _stream_root(spark, "null-alerts-stream", root)
-    _run_logged(null_counts_by_request(read_price_stream(spark, source_dir)), paths, until_caught_up)
-    cols = ["request_id", "fetched_at", "null_value", "null_units", "n_records"]
-    latest = _latest(spark, paths.log, ["request_id"], cols)
-    return latest.where((F.col("null_value") > 0) | (F.col("null_units") > 0))
+    """One alert per request that carried records without value or units.
+
+    A request's id is logged once, by the first micro-batch that finds such a
+    record; its counts are added up from all micro-batches that held a part of it."""
+    root = root or new_run_dir(spark, "null-alerts-stream")
+    paths, alerts = _stream_root(spark, "null-alerts-stream", root), alerts_path(root)
+    ids = StructType([StructField("request_id", LongType()), StructField("batch_id", LongType())])
+
+    def log(batch: DataFrame, batch_id: int) -> None:
+        counts = _batch_folder(paths.log, batch_id)
+        null_counts_by_request(batch).write.mode("overwrite").parquet(counts)
+        found = spark.read.parquet(counts).where("null_value > 0 OR null_units > 0").select("request_id")
+        if path_exists(spark, alerts):
+            earlier = spark.read.schema(ids).parquet(alerts).where(F.col("batch_id") < batch_id)
+            found = found.join(earlier, "request_id", "left_anti")
+        # Earlier batches' alerts are read while this batch's folder is written.
+        found.checkpoint().write.mode("overwrite").parquet(_batch_folder(alerts, batch_id))
+
+    _run_logged(read_price_stream(spark, source_dir), log, paths, until_caught_up)
+    counts = spark.read.parquet(paths.log).groupBy("request_id").agg(
+        F.min("fetched_at").alias("fetched_at"), *[F.sum(c).alias(c) for c in ("null_value", "null_units", "n_records")])
+    return counts.join(spark.read.schema(ids).parquet(alerts).select("request_id"), "request_id", "left_semi")
 
 
 # DuckDB: the final results of the two monitoring streams over the whole table.

@@ -42,7 +42,7 @@ def test_opposite_movers_fall_in_different_clusters(spark):
         for w in range(30):
             price = 5.0 + sign * (0.4 if w % 2 else -0.4) + 0.01 * s
             rows.append((f"S{s}", D0 + dt.timedelta(days=7 * w), "P", f"A{s}", price))
-    out = {r["series"]: r["cluster"] for r in series_clusters(_prices(spark, rows), weeks=20, k=2).collect()}
+    out = {r["series"]: r["cluster"] for r in series_clusters(_prices(spark, rows), k=2).collect()}
     assert len(out) == 6
     assert out["S0"] == out["S1"] == out["S2"] != out["S3"] == out["S4"] == out["S5"]
 
@@ -81,25 +81,34 @@ def test_anomaly_scores_match_a_pandas_rolling_window(spark, sf_small):
     assert pd.api.types.is_float_dtype(merged["z_score"])
 
 
-def test_forecast_matches_a_numpy_line_fit(spark, sf_small):
+def test_forecast_matches_a_weighted_numpy_line_fit(spark, sf_small):
     import numpy as np
 
     from petrolens.plans.price_models import series_forecast
 
     days, frame = _series_frame(spark, sf_small)
     prices = days.select("series", "date", "product", "duoarea", days["price"].alias("price_usd_per_unit"))
-    got = series_forecast(prices, horizon=2, lookback=28).where("horizon = 2").toPandas().set_index("series")
+    got = series_forecast(prices, horizon=2, half_life_days=60).where("horizon = 2").toPandas().set_index("series")
+    assert set(got.index) == set(frame["series"])
     checked = 0
     for series, g in frame.groupby("series"):
-        recent = g.tail(28)
-        x = np.array([d.toordinal() for d in recent["date"]], dtype=float)
-        y = recent["price"].to_numpy()
-        target = (recent["date"].iloc[-1].toordinal() + 2)
-        if len(recent) >= 3 and np.ptp(x) > 0:
-            slope, intercept = np.polyfit(x, y, 1)
-            want = intercept + slope * target
-            assert abs(got.loc[series, "forecast_price"] - want) <= 1e-6 * (1 + abs(want)), series
-            checked += 1
-        else:
+        x = np.array([d.toordinal() for d in g["date"]], dtype=float)
+        x -= x.max()
+        y = g["price"].to_numpy()
+        assert got.loc[series, "n_obs"] == len(g)
+        if len(g) < 3:
             assert got.loc[series, "forecast_price"] == y[-1]
+        elif x[-3] > -600:  # older weights are too small for a comparison
+            slope, intercept = np.polyfit(x, y, 1, w=2 ** (x / 120))  # numpy squares the weights
+            want = intercept + slope * 2
+            assert abs(got.loc[series, "forecast_price"] - want) <= 1e-5 * (1 + abs(want)), series
+            checked += 1
     assert checked > 10
+
+
+def test_every_series_has_a_cluster(spark, sf_small):
+    days, frame = _series_frame(spark, sf_small)
+    prices = days.select("series", "date", "product", "duoarea", days["price"].alias("price_usd_per_unit"))
+    found = series_clusters(prices).toPandas()
+    assert sorted(found["series"]) == sorted(frame["series"].unique())
+    assert found["cluster"].notna().all()

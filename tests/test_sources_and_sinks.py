@@ -157,7 +157,7 @@ def test_date_layout_files_hold_disjoint_sorted_ranges(spark, sf_small, scratch)
     prices = petroleum_prices(spark, sf_small, "2024-01-01")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        path = write_version(prices, scratch, "prices", cluster_by_date)
+        path = write_version(prices, scratch, "prices", lambda df: cluster_by_date(df, rows_per_file=500))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     ranges = []
@@ -226,13 +226,52 @@ def test_upsert_equals_full_load_and_repeats_are_no_ops(spark, sf_small, scratch
 
 def test_backfill_resumes_after_a_stop(spark, sf_small, scratch):
     raw = read_table(spark, sf_small, "price_records")
-    path, progress = os.path.join(scratch, "bf"), os.path.join(scratch, "bf_progress")
+    path, progress = os.path.join(scratch, "prices"), os.path.join(scratch, "progress")
+    want = rows_of(clean_prices(raw, "2024-01-01"))
     backfill(spark, raw, path, progress, batch_months=6, run_date="2024-01-01", max_batches=3)
     assert spark.read.json(progress).count() == 3
-    out = backfill(spark, raw, path, progress, batch_months=6, run_date="2024-01-01")
-    assert_same_rows(rows_of(out), rows_of(clean_prices(raw, "2024-01-01")))
-    again = backfill(spark, raw, path, progress, batch_months=6, run_date="2024-01-01")
-    assert again.count() == out.count()
+    out = backfill(spark, raw, path, progress, batch_months=10, run_date="2024-01-01")
+    assert_same_rows(rows_of(out), want)
+    n_batches = spark.read.json(progress).count()
+    assert_same_rows(rows_of(backfill(spark, raw, path, progress, batch_months=6, run_date="2024-01-01")), want)
+    assert spark.read.json(progress).count() == n_batches
+
+
+def test_backfill_takes_in_records_that_arrive_later(spark, sf_small, scratch):
+    raw = read_table(spark, sf_small, "price_records")
+    path, progress = os.path.join(scratch, "prices"), os.path.join(scratch, "progress")
+    middle = "TIMESTAMP_NTZ '2022-06-15 00:00:00'"
+    # First the records up to a date in the middle of a range, then all; then some within a finished range.
+    for part in (raw.where(f"fetched_at < {middle} AND record_pos % 3 > 0"), raw.where("record_pos % 3 > 0"), raw):
+        out = backfill(spark, part, path, progress, batch_months=12, run_date="2024-01-01")
+        assert_same_rows(rows_of(out), rows_of(clean_prices(part, "2024-01-01")))
+
+
+def test_a_large_date_is_spread_and_other_ranges_stay_apart(spark, scratch):
+    days = [("2024-01-05", k) for k in range(400)] + [(f"2024-01-{1 + k % 28:02d}", k) for k in range(800)]
+    rows = spark.createDataFrame(days, "day string, k int").selectExpr("cast(day as date) AS date", "k")
+    path = write_version(rows, scratch, "days", lambda df: cluster_by_date(df, rows_per_file=100))
+    files = [pq.read_table(os.path.join(path, n)).to_pylist() for n in os.listdir(path) if n.endswith(".parquet")]
+    ranges = sorted((f[0]["date"], f[-1]["date"]) for f in files if f)
+    assert len(ranges) >= 12 and max(map(len, files)) < 200
+    large = [r for r in ranges if r[0] == r[1] and str(r[0]) == "2024-01-05"]
+    assert len(large) > 2
+    others = [r for r in ranges if r not in large]
+    assert all(a[1] < b[0] for a, b in zip(others, others[1:]))
+    assert sum(map(len, files)) == len(days)
+
+
+def test_a_refused_table_changes_no_other(spark, scratch):
+    from petrolens.sinks.tables import publish_tables
+
+    name = os.path.basename(scratch).replace("-", "_")
+    first = spark.range(3).toDF("n")
+    publish_tables(spark, {f"{name}_a": first}, scratch)
+    spark.range(1).write.saveAsTable(f"{name}_owned")
+    with pytest.raises(RuntimeError, match="refusing"):
+        publish_tables(spark, {f"{name}_a": spark.range(9).toDF("n"), f"{name}_owned": first}, scratch)
+    assert spark.table(f"{name}_a").count() == 3
+    spark.sql(f"DROP TABLE {name}_owned")
 
 
 def test_energy_schema_change_leaves_only_new_schema(spark, sf_small, scratch):
@@ -251,18 +290,13 @@ def test_reports_over_the_published_table_push_the_date_cut(spark, sf_small, scr
     assert report.where("date < DATE '2024-06-01'").count() == 0
 
 
-def test_tables_answer_sql_in_a_named_database(spark, sf_small, scratch):
-    from petrolens.plans.energy_reports import top_producers
-    from petrolens.plans.cleaning import energy_metrics
+def test_tables_answer_sql_in_a_named_database(spark, scratch):
+    from petrolens.sinks.tables import publish_tables
 
-    publishing.refresh(spark, sf_small, "2024-01-01", scratch, database="public")
-    by_sql = spark.sql("""
-        SELECT country, SUM(coal_production) + SUM(gas_production) + SUM(oil_production) AS energy_production
-        FROM public.energy_metrics WHERE year = 2023 AND ISO_CODE IS NOT NULL
-        GROUP BY country ORDER BY 2 DESC, country""")
-    want = top_producers(energy_metrics(spark, sf_small, "2024-01-01"))
-    assert [tuple(r) for r in by_sql.collect()] == [tuple(r) for r in want.collect()]
-    assert spark.sql("SELECT count(*) FROM public.geogist").first()[0] == 262
+    stations = spark.createDataFrame([("north", 4), ("south", 9), ("north", 2)], "region string, pumps int")
+    publish_tables(spark, {"stations": stations}, scratch, database="depots")
+    found = spark.sql("SELECT region, max(pumps) FROM depots.stations GROUP BY region ORDER BY region").collect()
+    assert [tuple(r) for r in found] == [("north", 4), ("south", 9)]
 
 
 def test_country_layout_files_hold_disjoint_sorted_ranges(spark, sf_small, scratch):
@@ -272,7 +306,7 @@ def test_country_layout_files_hold_disjoint_sorted_ranges(spark, sf_small, scrat
     energy = energy_metrics(spark, sf_small, "2024-01-01")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        path = write_version(energy, scratch, "energy", cluster_by_country)
+        path = write_version(energy, scratch, "energy", lambda df: cluster_by_country(df, rows_per_file=500))
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
     ranges = []
