@@ -3,7 +3,7 @@ run by DuckDB over the same raw tables."""
 
 import pytest
 
-from petrolens.plans import cleaning, country_reports, energy_reports, price_reports, quality_reports, steps
+from petrolens.plans import cleaning, country_reports, energy_reports, market_reports, price_reports, quality_reports, steps
 from petrolens.streaming import price_stream
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
@@ -63,6 +63,10 @@ CASES = [
     (price_reports.price_series_freshness, price_reports.PRICE_SERIES_FRESHNESS_SQL),
     (energy_reports.energy_code_coverage_by_year, energy_reports.ENERGY_CODE_COVERAGE_BY_YEAR_SQL),
     (energy_reports.energy_self_sufficiency, energy_reports.ENERGY_SELF_SUFFICIENCY_SQL),
+    (market_reports.price_code_names, market_reports.PRICE_CODE_NAMES_SQL),
+    (market_reports.price_process_spread, market_reports.PRICE_PROCESS_SPREAD_SQL),
+    (market_reports.price_refining_margin, market_reports.PRICE_REFINING_MARGIN_SQL),
+    (market_reports.energy_output_value, market_reports.ENERGY_OUTPUT_VALUE_SQL),
     (steps.project_fields, steps.PROJECT_FIELDS_SQL),
     (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
     (steps.lowercase_columns, steps.LOWERCASE_COLUMNS_SQL),
