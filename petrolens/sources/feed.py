@@ -154,6 +154,7 @@ def _fetcher(endpoint: str, api_key: str | None, timeout: float, fetch: Fetch):
                 "url_params": pdf["url_params"],
                 "http_status": pd.Series(statuses, dtype="int32"),
                 "body": bodies,
+                "requested_at": pdf["requested_at"],
             })
     return run
 
@@ -162,17 +163,23 @@ def fetch_responses(requests: DataFrame, endpoint: str, landing_path: str, api_k
                     timeout: float = 60.0, requests_per_task: int = 8,
                     fetch: Fetch = http_get) -> DataFrame:
     """Fetch every (request_id, url_params) request on the executors and land
-    the responses at ``landing_path``; returns the landed rows.
+    the responses at ``landing_path``; returns the landed rows, as
+    ``parse_responses`` takes them.
+
+    ``requested_at`` is taken from ``requests`` if it has that column, and is
+    the present time otherwise.
 
     Requests are spread ``requests_per_task`` to a task.  A failed request
     yields its status (or -1 for a transport error) and the error text, with
     the key removed.
     """
-    reqs = requests.select("request_id", "url_params").dropDuplicates(["request_id"])
+    if "requested_at" not in requests.columns:
+        requests = requests.withColumn("requested_at", F.localtimestamp())
+    reqs = requests.select("request_id", "url_params", F.col("requested_at").cast("timestamp_ntz")).dropDuplicates(["request_id"])
     n = max(1, -(-reqs.count() // requests_per_task))
     fetched = reqs.repartition(n, "request_id").mapInPandas(
         _fetcher(endpoint, api_key, timeout, fetch),
-        "request_id bigint, url_params string, http_status int, body string",
+        "request_id bigint, url_params string, http_status int, body string, requested_at timestamp_ntz",
     )
     fetched.write.mode("errorifexists").parquet(landing_path)
     spark = requests.sparkSession

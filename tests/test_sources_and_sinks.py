@@ -138,6 +138,29 @@ def test_workbook_scan_types_and_gaps(spark, scratch):
         scan_workbooks(spark, folder, schema).collect()
 
 
+def test_workbooks_keep_their_own_columns_and_missing_markers_are_null(spark, scratch):
+    def row(n, *cells):
+        return f'<row r="{n}">' + "".join(cells) + "</row>"
+
+    def text(value):
+        return f'<c t="inlineStr"><is><t>{value}</t></is></c>'
+
+    folder = os.path.join(scratch, "books")
+    os.makedirs(folder)
+    books = {
+        "a.xlsx": row(1, *map(text, ("country", "year", "solar"))) + row(2, text("Elostay"), "<c><v>2001</v></c>", "<c><v>1</v></c>")
+        + row(3, text("Elostay"), "<c><v>2002</v></c>", '<c t="e"><v>#N/A</v></c>') + row(4, text("n/a"), "<c><v>2003</v></c>", text("#N/A")),
+        "b.xlsx": row(1, *map(text, ("country", "year", "note"))) + row(2, text("Varn"), "<c><v>2001</v></c>", text("new")),
+    }
+    for name, sheet in books.items():
+        with open(os.path.join(folder, name), "wb") as f:
+            f.write(_xlsx(sheet, []))
+    found = scan_workbooks(spark, folder).drop("source_file")
+    assert found.dtypes == [("country", "string"), ("year", "bigint"), ("note", "string"), ("solar", "double")]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted([
+        ("Elostay", 2001, None, 1.0), ("Elostay", 2002, None, None), (None, 2003, None, None), ("Varn", 2001, "new", None)], key=repr)
+
+
 # ----------------------------------------------------------------------------
 # Tables, layouts, refresh
 # ----------------------------------------------------------------------------
