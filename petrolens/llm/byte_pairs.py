@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from petrolens.llm.vocabulary import encoding_of, pre_tokens, token_bytes, vocabulary_bytes
-from petrolens.llm.words import Texts, hash_spans, mix, texts_of
+from petrolens.llm.words import Texts, hash_spans, mix, texts_of, whole_groups
 from petrolens.sources.tables import read_table
 
 BLOCK_BYTES = 6 << 20
@@ -59,21 +59,11 @@ def unpack_numbers(data: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.asarray(unpack(data)).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _groups(texts: Texts, size: int) -> Iterator[tuple[int, int]]:
-    """Neighbouring whole texts of about ``size`` bytes together; a longer text stands alone."""
-    k = 0
-    while k < len(texts):
-        end = max(k + 1, int(np.searchsorted(texts.bounds, texts.bounds[k] + size, side="right")) - 1)
-        yield k, end
-        k = end
-
-
 def _starts(texts: Texts) -> np.ndarray:
     """Where each pre-token starts."""
     parts = []
-    for k, end in _groups(texts, SPLIT_BYTES):
-        low, high = texts.bounds[k], texts.bounds[end]
-        parts.append(low + pre_tokens(texts.cut(low, high), texts.bounds[k:end + 1] - low))
+    for k, _, part in whole_groups(texts, SPLIT_BYTES):
+        parts.append(texts.bounds[k] + pre_tokens(part.data.tobytes(), part.bounds))
     return np.concatenate([np.empty(0, np.int64), *parts])
 
 
@@ -107,9 +97,7 @@ def _blocks(docs: DataFrame, shares: int, words_only: bool) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = texts_of(batch.column("text"))
-            for k, end in _groups(texts, BLOCK_BYTES):
-                low, high = texts.bounds[k], texts.bounds[end]
-                part = Texts(texts.data[low:high], texts.bounds[k:end + 1] - low)
+            for k, end, part in whole_groups(texts, BLOCK_BYTES):
                 row, words, present = _block(batch.column("id").slice(k, end - k), part, shares)
                 if words_only:
                     yield pa.RecordBatch.from_arrays(

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from petrolens.llm.words import SPACED, Texts, mix, run_hashes, texts_of, words_of
+from petrolens.llm.words import SPACED, Texts, mix, run_hashes, texts_of, whole_groups, words_of
 from petrolens.operators.graph import connected_components
 from petrolens.session import work_root
 from petrolens.sources.tables import read_table
@@ -37,6 +37,7 @@ ROWS = 6
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
 _PIECE = 1024
+_BYTES_AT_ONCE = 2 << 20
 
 
 def _odd_factors(n: int) -> np.ndarray:
@@ -48,14 +49,15 @@ _FACTORS = _odd_factors(BANDS * ROWS // 2)
 
 def shingle_sets(texts: Texts, shingle: int) -> Iterator[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer words than a shingle are one shingle."""
-    words = words_of(texts, SPACED)
-    runs = run_hashes(words.hashes, shingle)
-    for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
-        if end - first >= shingle:
-            found = np.sort(runs[first:end - shingle + 1])
-            yield found[np.append(True, found[1:] != found[:-1])]
-        else:
-            yield run_hashes(words.hashes[first:end], end - first) if end > first else runs[:0]
+    for _, _, part in whole_groups(texts, _BYTES_AT_ONCE):
+        words = words_of(part, SPACED)
+        runs = run_hashes(words.hashes, shingle)
+        for first, end in zip(words.first[:-1].tolist(), words.first[1:].tolist()):
+            if end - first >= shingle:
+                found = np.sort(runs[first:end - shingle + 1])
+                yield found[np.append(True, found[1:] != found[:-1])]
+            else:
+                yield run_hashes(words.hashes[first:end], end - first) if end > first else runs[:0]
 
 
 def band_keys(shingles: np.ndarray) -> np.ndarray:

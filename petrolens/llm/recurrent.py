@@ -21,8 +21,8 @@ WIDTH = 8
 BUCKETS = 1 << 15
 FAMILIAR_TEXTS = 4
 SEQUENCE_BYTES = (3, 4, 5, 7)
-_WINDOWS_AT_ONCE = 2048
-_BYTES_AT_ONCE = 2 << 20
+_WINDOWS_AT_ONCE = 1024
+_BYTES_AT_ONCE = 1 << 19
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:

@@ -93,6 +93,17 @@ def texts_of(column: pa.Array | pa.ChunkedArray) -> Texts:
     return Texts(np.frombuffer(data, np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0])
 
 
+def whole_groups(texts: Texts, size: int) -> Iterator[tuple[int, int, Texts]]:
+    """Neighbouring whole texts of about ``size`` bytes together, with their first number and the
+    one behind the last.  A longer text stands alone."""
+    k = 0
+    while k < len(texts):
+        end = max(k + 1, int(np.searchsorted(texts.bounds, texts.bounds[k] + size, side="right")) - 1)
+        low, high = texts.bounds[k], texts.bounds[end]
+        yield k, end, Texts(texts.data[low:high], texts.bounds[k:end + 1] - low)
+        k = end
+
+
 def portions(texts: Texts, size: int) -> Iterator[tuple[Texts, np.ndarray]]:
     """The texts in portions of about ``size`` bytes, with the number of the text each part is from.
 
