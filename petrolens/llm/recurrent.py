@@ -23,6 +23,7 @@ FAMILIAR_TEXTS = 4
 SEQUENCE_BYTES = (3, 4, 5, 7)
 _WINDOWS_AT_ONCE = 1024
 _BYTES_AT_ONCE = 1 << 19
+_BYTES_TO_LEARN = 1 << 17  # what learning keeps takes some 200 times as much memory
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -109,10 +110,12 @@ def _both_ways(p: dict, gates: list[np.ndarray], mask: np.ndarray, traces: tuple
     return np.concatenate([ahead, back], axis=2)
 
 
-def scores(p: dict, texts: Texts) -> np.ndarray:
-    """The probability of label 1 for each text."""
+def _pooled(p: dict, texts: Texts, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of attention over each text, and the text's mean state by attention.
+
+    The texts are read in portions of about ``size`` bytes."""
     total, pooled = np.full(len(texts), 1e-9), np.zeros((len(texts), 2 * UNITS))
-    for part, text in portions(texts, _BYTES_AT_ONCE):
+    for part, text in portions(texts, size):
         vocabulary = Vocabulary(part)
         vectors = _inputs(p, vocabulary)
         gates = [vectors @ p["in"][k] + p["bias"][k] for k in (0, 1)]
@@ -125,11 +128,35 @@ def scores(p: dict, texts: Texts) -> np.ndarray:
             own = text[owner[k:k + _WINDOWS_AT_ONCE]]
             np.add.at(total, own, weight.sum(axis=0))
             np.add.at(pooled, own, np.einsum("tb,tbu->bu", weight, states))
-    return _sigmoid(pooled / total[:, None] @ p["out"] + p["shift"])
+    return total, pooled / total[:, None]
+
+
+def scores(p: dict, texts: Texts) -> np.ndarray:
+    """The probability of label 1 for each text."""
+    return _sigmoid(_pooled(p, texts, _BYTES_AT_ONCE)[1] @ p["out"] + p["shift"])
 
 
 def gradients(p: dict, texts: Texts, labels: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-    """Mean log loss over the texts and its slope for every parameter."""
+    """Mean log loss over the texts and its slope for every parameter.
+
+    A text's score depends on all its words, so the texts are read once for their
+    scores and once more for the slopes, both times in portions.  Memory does not
+    follow their length."""
+    total, pooled = _pooled(p, texts, _BYTES_TO_LEARN)
+    score = _sigmoid(pooled @ p["out"] + p["shift"])
+    loss = -np.mean(np.log(np.where(labels == 1, score, 1 - score) + 1e-9))
+    off = (score - labels) / len(labels)
+    g = {k: np.zeros_like(v) for k, v in p.items()}
+    g["out"] += off @ pooled
+    g["shift"] += off.sum()
+    total, pooled, d_pooled = (x.astype(np.float32) for x in (total, pooled, off[:, None] * p["out"]))
+    for part, text in portions(texts, _BYTES_TO_LEARN):
+        _add_slopes(g, p, part, total[text], pooled[text], d_pooled[text])
+    return float(loss), g
+
+
+def _add_slopes(g: dict, p: dict, texts: Texts, total: np.ndarray, pooled: np.ndarray, d_pooled: np.ndarray) -> None:
+    """Add to ``g`` what these texts, or parts of texts, contribute through their pooled states."""
     u = UNITS
     vocabulary = Vocabulary(texts)
     vectors = _inputs(p, vocabulary)
@@ -140,24 +167,12 @@ def gradients(p: dict, texts: Texts, labels: np.ndarray) -> tuple[float, dict[st
     traces: tuple[list, list] = ([], [])
     states = _both_ways(p, [entered @ p["in"][k] + p["bias"][k] for k in (0, 1)], mask, traces)
     weight = np.exp(states @ p["attend"]) * mask[:, :, 0]
-    total, pooled = np.full(len(texts), 1e-9, np.float32), np.zeros((len(texts), 2 * u), np.float32)
-    np.add.at(total, owner, weight.sum(axis=0))
-    np.add.at(pooled, owner, np.einsum("tb,tbu->bu", weight, states))
-    pooled /= total[:, None]
-    score = _sigmoid(pooled @ p["out"] + p["shift"])
-    loss = -np.mean(np.log(np.where(labels == 1, score, 1 - score) + 1e-9))
-
-    g: dict[str, np.ndarray] = {}
-    off = ((score - labels) / len(labels)).astype(np.float32)
-    g["out"], g["shift"] = off @ pooled, np.array([off.sum()])
-    d_pooled = off[:, None] * p["out"]
     share = weight / total[owner]
     d_own = d_pooled[owner]
     d_energy = share * (np.einsum("tbu,bu->tb", states, d_own) - np.einsum("bu,bu->b", pooled[owner], d_own))
-    g["attend"] = np.einsum("tb,tbu->u", d_energy, states)
+    g["attend"] += np.einsum("tb,tbu->u", d_energy, states)
     d_states = share[:, :, None] * d_own + d_energy[:, :, None] * p["attend"]
 
-    g["in"], g["bias"], g["state"] = (np.zeros_like(p[k]) for k in ("in", "bias", "state"))
     d_entered = np.zeros_like(entered)
     for way in (0, 1):
         back = slice(None, None, -1 if way else 1)
@@ -174,26 +189,28 @@ def gradients(p: dict, texts: Texts, labels: np.ndarray) -> tuple[float, dict[st
             g["state"][way] += h.T @ d_inner
             carry = d * z + d_inner @ p["state"][way].T
         d_gates = d_gates[back]
-        g["in"][way] = np.tensordot(entered, d_gates, axes=([0, 1], [0, 1]))
-        g["bias"][way] = d_gates.sum(axis=(0, 1))
+        g["in"][way] += np.tensordot(entered, d_gates, axes=([0, 1], [0, 1]))
+        g["bias"][way] += d_gates.sum(axis=(0, 1))
         d_entered += d_gates @ p["in"][way].T
 
     d_vectors = np.zeros_like(vectors)
     np.add.at(d_vectors, ids.ravel(), d_entered.reshape(-1, 2 * WIDTH))
     d_vectors = d_vectors[:-1]
-    g["words"], g["letters"] = np.zeros_like(p["words"]), np.zeros_like(p["letters"])
     np.add.at(g["words"], vocabulary.word, d_vectors[:, :WIDTH])
     np.add.at(g["letters"], vocabulary.parts, (d_vectors[:, WIDTH:] / vocabulary.scale[:, None])[vocabulary.part_owner])
-    return float(loss), g
 
 
 def familiar(texts: list[str]) -> dict[str, np.ndarray]:
     """For both kinds of input, which buckets occur in ``FAMILIAR_TEXTS`` texts at least."""
     counts = {"words": np.zeros(BUCKETS, np.int64), "letters": np.zeros(BUCKETS, np.int64)}
     for text in texts:
-        vocabulary = Vocabulary(texts_of(pa.array([text], pa.large_string())))
-        counts["words"][np.unique(vocabulary.word)] += 1
-        counts["letters"][np.unique(vocabulary.parts)] += 1
+        held = {name: np.zeros(BUCKETS, bool) for name in counts}
+        for part, _ in portions(texts_of(pa.array([text], pa.large_string())), _BYTES_AT_ONCE):
+            vocabulary = Vocabulary(part)
+            held["words"][vocabulary.word] = True
+            held["letters"][vocabulary.parts] = True
+        for name, flags in held.items():
+            counts[name] += flags
     return {name: (count >= FAMILIAR_TEXTS).astype(np.float32)[:, None] for name, count in counts.items()}
 
 

@@ -1,7 +1,7 @@
 """Toxicity of documents, scored by a recurrent network trained on labelled ones.
 
 The network is small, so it is trained on the Spark driver, on a bounded sample of
-labelled texts of moderate length.  Scoring reads every word of every document
+labelled texts of any length.  Scoring reads every word of every document
 in the tasks, without a shuffle.
 """
 
@@ -21,7 +21,6 @@ from petrolens.sources.tables import read_table
 
 TOXIC_SAMPLE = 500
 CLEAN_SAMPLE = 1000
-SAMPLE_CHARS = 3000
 STEPS = 280
 HELD_OUT_PARTS = 5
 
@@ -39,17 +38,18 @@ def _log_odds(share: float) -> float:
 def fit(docs: DataFrame, labels: DataFrame, steps: int = STEPS) -> dict[str, np.ndarray]:
     """Parameters learned from the labelled documents that are not held out.
 
-    At most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` other texts of up to
-    ``SAMPLE_CHARS`` characters are used, drawn by a hash of the id; the share of
-    toxic labels is taken from all of them.  Without labels of both kinds every
-    score equals that share."""
+    At most ``TOXIC_SAMPLE`` toxic and ``CLEAN_SAMPLE`` other texts are used, drawn
+    by a hash of the id from all labelled documents with a text; the share of toxic
+    labels is taken from all labels.  Without texts of both kinds every score equals
+    that share."""
     known = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out()).select("doc_id", "toxic").distinct()
     counts = {r.toxic: r["count"] for r in known.groupBy("toxic").count().collect()}
     share = counts.get(1, 0) / max(1, sum(counts.values()))
+    present = known.join(docs.where(F.col("text").isNotNull()).select("doc_id"), "doc_id", "left_semi")
     texts, marks = [], []
     for toxic, wanted in ((1, TOXIC_SAMPLE), (0, CLEAN_SAMPLE)):
-        drawn = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(3 * wanted)
-        found = (docs.select("doc_id", "text").where(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(drawn), "doc_id")
+        drawn = present.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(wanted)
+        found = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(drawn), "doc_id")
                  .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(wanted).select("text").collect())
         texts += [r.text for r in found]
         marks += [toxic] * len(found)

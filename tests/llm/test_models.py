@@ -1,8 +1,11 @@
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from petrolens.llm.recurrent import gradients, new_parameters
 from petrolens.llm.resampling import highest, resample
 from petrolens.llm.toxicity import fit, held_out, remove_toxic, with_toxicity
+from petrolens.llm.words import texts_of
 
 
 def test_toxicity_on_held_out_documents(spark, prose):
@@ -23,6 +26,33 @@ def test_toxicity_on_held_out_documents(spark, prose):
     assert kept.columns == docs.columns and kept.count() == sum(r.toxicity < 0.5 for r in scored)
 
 
+def test_toxicity_is_learned_from_long_documents(spark, prose):
+    # "zakkerol" stands for an insult; all texts that hold it are long.
+    texts = {k: prose(400 if k % 4 == 0 or k % 4 == 1 else 40).split(" ") for k in range(400)}
+    for k in range(0, 400, 4):
+        texts[k][k % 7::8] = ["zakkerol"] * len(texts[k][k % 7::8])
+    assert min(len(" ".join(texts[k])) for k in range(0, 400, 4)) > 3000
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in texts.items()], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k % 4 == 0)) for k in texts], "doc_id long, toxic int")
+    scored = with_toxicity(docs, fit(docs, labels, steps=60)).where(held_out()).collect()
+    assert np.mean([(r.doc_id % 4 == 0) == (r.toxicity >= 0.5) for r in scored]) > 0.9
+
+
+def test_slopes_of_texts_read_in_portions(monkeypatch, prose):
+    monkeypatch.setattr("petrolens.llm.recurrent._BYTES_TO_LEARN", 700)
+    texts, labels = texts_of(pa.array([prose(300), prose(20), "", prose(90)])), np.array([1, 0, 1, 0])
+    p = {k: v.astype(np.float64) for k, v in new_parameters().items()}
+    _, slopes = gradients(p, texts, labels)
+    for name, slope in slopes.items():
+        at = np.unravel_index(np.abs(slope).argmax(), slope.shape)
+        losses = []
+        for step in (1e-2, -1e-2):
+            moved = p | {name: p[name].copy()}
+            moved[name][at] += step
+            losses.append(gradients(moved, texts, labels)[0])
+        assert (losses[0] - losses[1]) / 2e-2 == pytest.approx(slope[at], rel=0.02), name
+
+
 def test_without_labels_of_both_kinds_scores_equal_their_share(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([(1, 0)], "doc_id long, toxic int")
