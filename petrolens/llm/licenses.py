@@ -8,12 +8,17 @@ candidate, and the share of its shingles that the window holds decides.
 
 A window that holds a notice is like it by ``SIMILARITY`` or more.  With one
 min-hash in a band, the two miss each other with a probability of
-``(1 - SIMILARITY) ** BANDS``, about 1 in 100,000.  Windows without a single
-shingle of any notice cannot match and are left out before hashing.
+``(1 - SIMILARITY) ** BANDS``, about 1 in 100,000.  Of each notice the rarest
+shingles are chosen, one more than it may lack; windows without any of them
+cannot match and are left out before hashing.
+
+Full licence texts are found by their title or a passage that only they hold.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,7 +42,53 @@ NOTICES = [
     ("MPL-2.0", "subject to the terms of the Mozilla Public License, v. 2.0"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("all rights reserved", "All rights reserved"),
+    ("AGPL-3.0", "terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("CC0-1.0", "CC0 1.0 Universal"),
+    ("CC0-1.0", "creativecommons.org/publicdomain/zero/1.0"),
+    ("GPL-2.0", "terms of the GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-3.0", "terms of the GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("LGPL", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL", "under the terms of the GNU Library General Public License"),
+    ("MIT", "The MIT License (MIT)"),
+    ("MIT", "MIT License Copyright (c)"),
+    ("MIT", "licensed under MIT"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
 ]
+# Names that follow "under the" and the like.
+_NAMES = {
+    "AGPL-3.0": ["GNU Affero General Public License version 3", "GNU Affero General Public License v3", "GNU AGPLv3", "AGPLv3", "AGPL-3.0"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+    "BSD": ["BSD License", "BSD 2-Clause", "BSD 3-Clause", "2-Clause BSD", "3-Clause BSD", "New BSD License", "Simplified BSD License"],
+    "CC0-1.0": ["CC0 1.0"],
+    "GPL-2.0": ["GNU General Public License version 2", "GNU General Public License v2", "GNU GPLv2", "GPLv2", "GPL v2", "GPL version 2", "GPL-2.0"],
+    "GPL-3.0": ["GNU General Public License version 3", "GNU General Public License v3", "GNU GPLv3", "GPLv3", "GPL v3", "GPL version 3", "GPL-3.0"],
+    "ISC": ["ISC License"],
+    "LGPL": ["GNU Lesser General Public License", "GNU LGPL", "LGPL"],
+    "MIT": ["MIT License"],
+    "MPL-2.0": ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0", "Mozilla Public License, version 2.0", "MPL 2.0"],
+    "Unlicense": ["Unlicense"],
+}
+_CREATIVE_COMMONS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives", "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+NOTICES += [(license, f"{form} {name}") for license, names in _NAMES.items() for name in names
+            for form in ("under the", "licensed under", "released under", "terms of the")]
+NOTICES += [(license, f"SPDX-License-Identifier: {license}") for license in _NAMES]
+for _kind, _name in _CREATIVE_COMMONS.items():
+    NOTICES.append((f"CC-{_kind}", f"Creative Commons {_name} License"))
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        NOTICES += [(f"CC-{_kind}-{_version}", notice) for notice in (
+            f"under CC {_kind} {_version}", f"Creative Commons {_name} {_version}",
+            f"creativecommons.org/licenses/{_kind.lower()}/{_version}", f"SPDX-License-Identifier: CC-{_kind}-{_version}")]
 BANDS = 64
 SIMILARITY = 1 / 6
 CONTAINED = 0.9
@@ -76,6 +127,16 @@ def notice_table(spark: SparkSession, notices: list[tuple[str, str]]) -> DataFra
     return words.select("license", "notice", _shingles(F.col("words")).alias("wanted"), size.alias("window"))
 
 
+def _telling(notices: list[list[str]], contained: float) -> list[list[str]]:
+    """The words of shingles of which every text that holds ``contained`` of a notice has one."""
+    held = Counter(shingle for wanted in notices for shingle in wanted)
+    found = set()
+    for wanted in notices:
+        lacking = int(len(wanted) * (1 - contained) + 1e-9)
+        found.update(sorted(wanted, key=lambda s: (held[s], -len(s), s))[:lacking + 1])
+    return [shingle.split(" ") for shingle in sorted(found)]
+
+
 def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, id_col: str = "doc_id",
                     text_col: str = "text", contained: float = CONTAINED) -> DataFrame:
     """One row per document and licence whose notice it holds: the share of the notice's shingles
@@ -86,7 +147,7 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, i
     too.  Notices are a parameter of bounded size, held by every task; those of
     fewer than three words are not looked for."""
     table = notice_table(docs.sparkSession, notices)
-    known = [r[0].split(" ") for r in table.select(F.explode("wanted")).distinct().collect()]
+    known = _telling([r[0] for r in table.select("wanted").collect()], contained)
     sizes = [r[0] for r in table.select("window").distinct().collect()]
 
     texts = _once(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")), "words", _words(F.col("text")))
@@ -111,8 +172,8 @@ def license_notices(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, i
     windows = _once(windows.select("id", "window", "start", "shingles"), "bands", _bands(F.col("shingles")))
 
     retrieved = F.broadcast(table.withColumn("notice_bands", _bands(F.col("wanted"))))
-    agree = F.exists(F.zip_with("bands", "notice_bands", lambda a, b: a == b), lambda same: same)
-    found = windows.join(retrieved, "window").where(agree)
+    # Each band has a seed of its own, so equal hashes are of the same band.
+    found = windows.join(retrieved, "window").where(F.arrays_overlap("bands", "notice_bands"))
     share = F.size(F.array_intersect("wanted", "shingles")) / F.size("wanted")
     best = F.min(F.struct((-F.col("share")).alias("share"), "start")).alias("best")
     return (found.withColumn("share", share).where(F.col("share") >= contained).groupBy("id", "license").agg(best)
