@@ -112,15 +112,23 @@ def _run_around(same: np.ndarray, at: int) -> tuple[int, int]:
 def extend(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """[start, end) runs of ``later`` that equal lines of ``earlier`` around the matched places.
 
-    A match that starts inside the run just found adds nothing and is skipped."""
+    A match inside the run just found can only add to it if it goes on past one of
+    its ends; otherwise it is skipped."""
     runs: list[tuple[int, int]] = []
     for at, there in sorted(matches):
-        if runs and at < runs[-1][1]:
-            continue
         shift = at - there
         low, high = max(0, shift), min(len(later), len(earlier) + shift)
+        if runs and at < runs[-1][1]:
+            first, last = runs[-1]
+            before = first > low and later[first - 1] == earlier[first - 1 - shift]
+            if not before and not (last < high and later[last] == earlier[last - shift]):
+                continue
         start, end = _run_around(later[low:high] == earlier[low - shift:high - shift], at - low)
-        runs.append((start + low, end + low))
+        start, end = start + low, end + low
+        while runs and start <= runs[-1][1]:
+            first, last = runs.pop()
+            start, end = min(start, first), max(end, last)
+        runs.append((start, end))
     return runs
 
 

@@ -1,4 +1,6 @@
-from petrolens.llm.repeated_lines import remove_repeated_lines
+import numpy as np
+
+from petrolens.llm.repeated_lines import extend, remove_repeated_lines
 
 
 def cleaned(spark, rows):
@@ -36,3 +38,10 @@ def test_copies_lose_all_lines_and_empty_tables_work(spark, prose):
     assert cleaned(spark, [(5, text, None), (2, text, None)]) == {2: text, 5: ""}
     assert cleaned(spark, [(2, text, None), (2, text, None)]) == {2: text}
     assert cleaned(spark, []) == {}
+
+
+def test_a_run_goes_on_where_another_earlier_place_reaches_further():
+    earlier, later = (np.frombuffer(text, np.uint8) for text in (b"abcdXdefg", b"abcdefg"))
+    assert extend(later, earlier, [(0, 0), (3, 5)]) == [(0, 7)]
+    assert extend(later, earlier, [(0, 0), (3, 3)]) == [(0, 4)]
+    assert extend(np.frombuffer(b"abYefg", np.uint8), earlier, [(0, 0), (3, 6)]) == [(0, 2), (3, 6)]
