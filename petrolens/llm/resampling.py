@@ -22,7 +22,6 @@ from petrolens.session import work_root
 from petrolens.sources.tables import read_table
 
 BUCKETS = 1 << 16
-TARGET_SAMPLE = 20_000
 SMOOTHING = 1.0
 _BINS = 4096
 _FEW_ROWS = 10_000
@@ -118,11 +117,9 @@ def resample(docs: DataFrame, target: DataFrame, share: float, id_col: str = "do
 
 
 def documents_like_good_ones(spark: SparkSession, source_dir: str) -> DataFrame:
-    """As large a share of the documents as is labelled good, drawn to read like those labelled good.
-
-    The good texts' model is counted over at most ``TARGET_SAMPLE`` labelled documents."""
+    """As large a share of the documents as is labelled good, drawn to read like all those labelled good."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, source_dir, "labels").where(F.col("quality").isin(0, 1))
-    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_SAMPLE)
+    good = labels.where("quality = 1").select("doc_id").distinct()
     share = labels.agg(F.avg("quality")).first()[0]
-    return resample(docs, docs.join(F.broadcast(good), "doc_id"), 1.0 if share is None else share)
+    return resample(docs, docs.join(good, "doc_id"), 1.0 if share is None else share)

@@ -3,7 +3,7 @@ import pyarrow as pa
 import pytest
 
 from petrolens.llm.recurrent import gradients, new_parameters
-from petrolens.llm.resampling import highest, resample
+from petrolens.llm.resampling import documents_like_good_ones, highest, resample
 from petrolens.llm.toxicity import fit, held_out, remove_toxic, with_toxicity
 from petrolens.llm.words import texts_of
 
@@ -72,6 +72,14 @@ def test_resampling_prefers_texts_like_the_target(spark, prose):
     assert resample(docs.limit(0), docs, 0.5).count() == 0
 
 
+def test_all_good_texts_count_for_the_target(spark, scratch, monkeypatch):
+    docs = spark.range(20_100).selectExpr("id as doc_id", "concat('text ', id) as text")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.selectExpr("doc_id", "int(doc_id >= 50) as quality", "0 as toxic").write.parquet(f"{scratch}/labels.parquet")
+    monkeypatch.setattr("petrolens.llm.resampling.resample", lambda docs, target, share: target)
+    assert documents_like_good_ones(spark, scratch).count() == 20_050
+
+
 @pytest.mark.parametrize("n", [0, 1, 77, 500, 600])
 def test_highest_equals_a_full_sort(spark, monkeypatch, n):
     monkeypatch.setattr("petrolens.llm.resampling._FEW_ROWS", 10)
