@@ -296,13 +296,18 @@ def base32(hex_column: str):
 
 def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
     """All pages written to WARC archives and read back: each page's payload size and digest, and
-    which page's record holds the payload if not its own."""
+    which page's record holds the payload if not its own.
+
+    Size and digest of a stored payload are those of the bytes read, so damage shows.  A revisit
+    has no payload, and its headers give them."""
     folder = new_run_dir(spark, "pages-warc")
     write_warc(page_records(read_table(spark, source_dir, "pages")), folder)
 
     def page(column: str):
         return F.regexp_extract(column, r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
 
-    return read_warc(spark, folder).select(
-        page("record_id").alias("page_id"), "payload_bytes", F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"),
+    records = read_warc(spark, folder, payload=True).withColumn("sha1", F.sha1("payload"))
+    return records.select(
+        page("record_id").alias("page_id"), F.coalesce(F.octet_length("payload").cast("long"), "payload_bytes").alias("payload_bytes"),
+        F.coalesce(base32("sha1"), F.regexp_replace("payload_digest", "^sha1:", "")).alias("payload_digest"),
         "record_type", page("refers_to").alias("refers_to"))

@@ -4,7 +4,9 @@ import hashlib
 import io
 import os
 
-from petrolens.llm.warc import page_records, read_records, read_warc, write_warc
+from pyspark.sql import functions as F
+
+from petrolens.llm.warc import archived_pages, page_records, read_records, read_warc, write_warc
 
 
 def test_pages_come_back_and_equal_payloads_are_stored_once(spark, scratch):
@@ -27,6 +29,16 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, scratch):
         x[:5] + (x[5] or None,) for x in (row(i, h, latest.get(h, i)) for i, _, h in rows)}
 
 
+def test_a_damaged_payload_shows(spark, scratch, monkeypatch):
+    pages = spark.createDataFrame([(1, "u", "whole"), (2, "v", "whole"), (3, "w", "")], "page_id long, url string, html string")
+    pages.write.parquet(f"{scratch}/pages.parquet")
+    # The payload is cut on purpose, after its size and digest were taken.
+    monkeypatch.setattr("petrolens.llm.warc.page_records", lambda pages: page_records(pages).withColumn("payload", F.expr("substring(payload, 1, 3)")))
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in archived_pages(spark, scratch).collect()}
+    assert found == {k: (n, base64.b32encode(hashlib.sha1(data).digest()).decode())
+                     for k, n, data in ((1, 5, b"whole"), (2, 3, b"who"), (3, 0, b""))}
+
+
 def test_header_conditions_reach_the_reader(spark, scratch):
     folder = os.path.join(scratch, "archive")
     pages = spark.createDataFrame([(1, "u", "a"), (2, "v", "a"), (3, "w", "b")], "page_id long, url string, html string")
