@@ -1,184 +1,41 @@
-"""Byte-level BPE encoding that encodes each distinct word once.
+"""Byte-level BPE encoding and decoding of whole texts.
 
-Documents are split into pre-tokens, on which byte-pair merges work separately.
-A block of documents keeps its pre-tokens as places in a list of the block's
-distinct ones.  Those lists are dealt by a hash of the word, so equal words of
-all blocks meet in one task and are encoded once there.  The ids go back to
-their block, where each document is put together again by position.
-
-Words travel packed, one row for each block and share of the words, which keeps
-the shuffles far below the size of the texts.  A very common word takes one
-entry per block, however often it occurs.
+Texts are split into pre-tokens, on which byte-pair merges work separately, so
+each distinct one is encoded once and its ids are joined back by position.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
-from petrolens.llm.vocabulary import encoding_of, pre_tokens, token_bytes, vocabulary_bytes
-from petrolens.llm.words import Texts, hash_spans, mix, texts_of, whole_groups
+from petrolens.llm.distinct_words import SHARES, encoded, gather
+from petrolens.llm.vocabulary import piece_encoding_of, pre_tokens, token_bytes, vocabulary_bytes
+from petrolens.llm.words import Texts, whole_groups
 from petrolens.sources.tables import read_table
 
-BLOCK_BYTES = 6 << 20
 SPLIT_BYTES = 1 << 20
-SHARES = 256
-KNOWN_WORDS = 500_000
-
-_EXACT_BYTES = mix(np.arange(1, 257, dtype=np.uint64) << np.uint64(9))
-
-
-def pack(column: pa.Array) -> bytes:
-    """An Arrow array as compressed bytes."""
-    sink = pa.BufferOutputStream()
-    batch = pa.RecordBatch.from_arrays([column], names=["x"])
-    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
-        writer.write_batch(batch)
-    return sink.getvalue().to_pybytes()
-
-
-def unpack(data: bytes) -> pa.Array:
-    with pa.ipc.open_stream(data) as reader:
-        return reader.read_next_batch().column(0)
-
-
-def pack_numbers(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2**32, packed with their low bytes first and their high bytes last,
-    which are mostly zero and take little room."""
-    return pack(pa.array(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.ravel()))
-
-
-def unpack_numbers(data: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.asarray(unpack(data)).reshape(4, -1).T).view("<u4").ravel()
-
-
-def _starts(texts: Texts) -> np.ndarray:
-    """Where each pre-token starts."""
-    parts = []
-    for k, _, part in whole_groups(texts, SPLIT_BYTES):
-        parts.append(texts.bounds[k] + pre_tokens(part.data.tobytes(), part.bounds))
-    return np.concatenate([np.empty(0, np.int64), *parts])
-
-
-def _block(ids: pa.Array, texts: Texts, shares: int) -> tuple[dict, list[bytes], np.ndarray]:
-    """A block's documents, its distinct words packed by share, and the shares."""
-    starts = _starts(texts)
-    bounds = np.append(starts, texts.bounds[-1])
-    hashes = hash_spans(texts.data, starts, bounds[1:], _EXACT_BYTES)
-    distinct, at, place = np.unique(hashes, return_index=True, return_inverse=True)
-    share = (distinct % np.uint64(shares)).astype(np.int32)
-    order = np.argsort(share, kind="stable")
-    rank = np.empty(len(order), np.int32)
-    rank[order] = np.arange(len(order), dtype=np.int32)
-    every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)])
-    words = every.take(pa.array(at[order]))
-    present, first = np.unique(share[order], return_index=True)
-    packed = [pack(words.slice(a, b - a)) for a, b in zip(first, np.append(first[1:], len(words)))]
-    # Common words get small numbers, which pack well.
-    common = np.argsort(-np.bincount(place, minlength=len(distinct)), kind="stable")
-    number = np.empty(len(common), np.int32)
-    number[common] = np.arange(len(common), dtype=np.int32)
-    counts = np.diff(np.searchsorted(starts, texts.bounds))
-    name = hashlib.blake2b(texts.data, digest_size=16)
-    name.update(pack(ids) + counts.tobytes())
-    return {"block": name.digest(), "ids": ids, "counts": pack_numbers(counts), "places": pack_numbers(number[place]),
-            "order": pack_numbers(rank[common]), "n_shares": len(present)}, packed, present
-
-
-def _blocks(docs: DataFrame, shares: int, words_only: bool) -> DataFrame:
-    """Rows of documents, or rows of words, of every block."""
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = texts_of(batch.column("text"))
-            for k, end, part in whole_groups(texts, BLOCK_BYTES):
-                row, words, present = _block(batch.column("id").slice(k, end - k), part, shares)
-                if words_only:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["block"]] * len(words), pa.binary()), pa.array(present, pa.int32()), pa.array(words, pa.binary())],
-                        names=["block", "share", "words"])
-                else:
-                    ids = pa.ListArray.from_arrays(pa.array([0, len(row["ids"])], pa.int32()), row["ids"])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([row["block"]], pa.binary()), ids, pa.array([row["counts"]], pa.binary()),
-                         pa.array([row["places"]], pa.binary()), pa.array([row["order"]], pa.binary()), pa.array([row["n_shares"]], pa.int32())],
-                        names=["block", "ids", "counts", "places", "order", "n_shares"])
-
-    if words_only:
-        return docs.mapInArrow(split, "block binary, share int, words binary")
-    fields = StructType.fromDDL("block binary, ids array<int>, counts binary, places binary, order binary, n_shares int")
-    fields["ids"].dataType.elementType = docs.schema["id"].dataType
-    return docs.mapInArrow(split, fields)
-
-
-def _encoded_words(words: DataFrame, ranks) -> DataFrame:
-    """The token ids of every word and their number, in the order of the packed words."""
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = encoding_of(ranks.value)
-        known: dict[bytes, list[int]] = {}
-        share = None
-        for batch in batches:
-            tokens, sizes = [], []
-            for own, data in zip(batch.column("share").to_pylist(), batch.column("words")):
-                if own != share or len(known) > KNOWN_WORDS:
-                    share, known = own, {}
-                found = []
-                for word in unpack(data.as_py()).to_pylist():
-                    if word not in known:
-                        known[word] = encoding.encode_ordinary(word.decode("utf-8", "replace"))
-                    found.append(known[word])
-                tokens.append(pack_numbers(np.fromiter(chain.from_iterable(found), np.int64)))
-                sizes.append(pack_numbers(np.fromiter(map(len, found), np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("block"), batch.column("share"), pa.array(tokens, pa.binary()), pa.array(sizes, pa.binary())],
-                names=["block", "share", "tokens", "sizes"])
-
-    dealt = words.repartition("share").sortWithinPartitions("share")
-    return dealt.mapInArrow(encode, "block binary, share int, tokens binary, sizes binary")
-
-
-def _gather(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``chosen`` of ``values`` end to end, and where each one starts (one more for the end)."""
-    sizes = np.diff(first)[chosen]
-    ends = np.append(0, np.cumsum(sizes))
-    return values[np.arange(ends[-1]) + np.repeat(first[:-1][chosen] - ends[:-1], sizes)], ends
-
-
-def _assembled(blocks: DataFrame, finish, fields: StructType) -> DataFrame:
-    """The documents of every block, as ``finish`` makes them of their ids and lists of tokens."""
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(batch.num_rows):
-                row = {name: batch.column(name)[k] for name in batch.schema.names}
-                parts = sorted((x["share"], x["tokens"], x["sizes"]) for x in row["parts"].as_py() or [])
-                if len(parts) != row["n_shares"].as_py():
-                    raise RuntimeError("the documents were read in another order the second time; write them to a table first")
-                none = [np.empty(0, np.uint32)]
-                known = np.concatenate(none + [unpack_numbers(tokens) for _, tokens, _ in parts])
-                first = np.append(0, np.cumsum(np.concatenate(none + [unpack_numbers(sizes) for *_, sizes in parts]), dtype=np.int64))
-                places = unpack_numbers(row["order"].as_py())[unpack_numbers(row["places"].as_py())]
-                tokens, ends = _gather(known, first, places)
-                words = np.append(0, np.cumsum(unpack_numbers(row["counts"].as_py()), dtype=np.int64))
-                whole = pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([row["ids"].values, *finish(whole)], names=fields.names)
-
-    return blocks.mapInArrow(assemble, fields)
+
+
+def _split(texts: Texts) -> tuple[Texts, np.ndarray]:
+    """The texts, and where each pre-token starts."""
+    parts = [texts.bounds[k] + pre_tokens(part.data.tobytes(), part.bounds) for k, _, part in whole_groups(texts, SPLIT_BYTES)]
+    return texts, np.concatenate([np.empty(0, np.int64), *parts])
 
 
 def _encoded(docs: DataFrame, ranks: bytes, id_col: str, text_col: str, shares: int, columns: str, finish) -> DataFrame:
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
-    words = _encoded_words(_blocks(texts, shares, words_only=True), shared)
-    parts = words.groupBy("block").agg(F.collect_set(F.struct("share", "tokens", "sizes")).alias("parts"))
-    blocks = _blocks(texts, shares, words_only=False).join(parts, "block", "left")
-    fields = StructType([StructField(id_col, texts.schema["id"].dataType), *StructType.fromDDL(columns)])
-    return _assembled(blocks, lambda lists: finish(lists, shared), fields)
+
+    def encoder():
+        encode = piece_encoding_of(shared.value).encode_ordinary
+        return lambda words: [encode(word.decode("utf-8", "replace")) for word in words]
+
+    return encoded(docs, id_col, text_col, _split, encoder, lambda lists: finish(lists, shared), columns, shares)
 
 
 def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_col: str = "text",
@@ -199,7 +56,7 @@ def encode_documents(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text
 def decoded(lists: pa.ListArray, ranks: bytes) -> pa.BinaryArray:
     """The bytes that each list of tokens stands for, looked up in the table of token bytes."""
     table, first = token_bytes(ranks)
-    data, ends = _gather(table, first, np.asarray(lists.flatten()))
+    data, ends = gather(table, first, np.asarray(lists.flatten()))
     bounds = ends[np.append(0, np.cumsum(np.asarray(lists.value_lengths().fill_null(0)), dtype=np.int64))]
     return pa.LargeBinaryArray.from_buffers(
         pa.large_binary(), len(lists), [None, pa.py_buffer(bounds), pa.py_buffer(data)]).cast(pa.binary())

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from petrolens.llm.vocabulary import encoding_of, token_bytes, vocabulary_bytes
+from petrolens.llm.vocabulary import encode_text, token_bytes, vocabulary_bytes
 from petrolens.sources.tables import read_table
 
 SEPARATOR = "\n"
@@ -55,13 +55,15 @@ def section_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
     ``n_tokens``.
 
     Sections end with ``separator``.  NULL and empty texts have no sections.
-    Rows are read one by one, so repeated rows give repeated results."""
+    Rows are read one by one, so repeated rows give repeated results.  An id column with the name of a
+    result column is returned as ``id``."""
     if rule not in RULES:
         raise ValueError(f"rule must be one of {', '.join(RULES)}")
+    name = "id" if id_col in ("section", "start", "end", "n_tokens") else id_col
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, (_, first) = encoding_of(shared.value), token_bytes(shared.value)
+        _, first = token_bytes(shared.value)
         sizes = np.diff(first)
         for batch in batches:
             owners, sections, starts, ends, tokens = [], [], [], [], []
@@ -70,7 +72,7 @@ def section_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
                 if not text:
                     continue
                 data = text.encode()
-                edges = np.append(0, np.cumsum(sizes[encoding.encode_ordinary(text)]))
+                edges = np.append(0, np.cumsum(sizes[encode_text(text, shared.value)]))
                 borders = _section_borders(data, separator.encode())
                 # A character starts at every byte that does not continue one.
                 characters = np.append(0, np.cumsum(np.frombuffer(data, np.int8) >= -64))[borders]
@@ -85,11 +87,11 @@ def section_tokens(docs: DataFrame, ranks: bytes, id_col: str = "doc_id", text_c
                     [batch.column("id").take(pa.array(np.concatenate(owners))), pa.array(np.concatenate(sections), pa.int32()),
                      pa.array(np.concatenate(starts), pa.int64()), pa.array(np.concatenate(ends), pa.int64()),
                      pa.array(np.concatenate(tokens), pa.float64())],
-                    names=[id_col, "section", "start", "end", "n_tokens"])
+                    names=[name, "section", "start", "end", "n_tokens"])
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     fields = StructType.fromDDL("section int, start long, end long, n_tokens double")
-    counted = texts.mapInArrow(count, StructType([StructField(id_col, texts.schema["id"].dataType), *fields]))
+    counted = texts.mapInArrow(count, StructType([StructField(name, texts.schema["id"].dataType), *fields]))
     return counted if rule == "share" else counted.withColumn("n_tokens", F.col("n_tokens").cast("long"))
 
 

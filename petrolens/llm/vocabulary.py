@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import regex
@@ -15,6 +16,9 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A run of white space as long as the library still encodes within a text.
+_LONG_SPACE = regex.compile(r"(?<!\s)\s{100000}")
+
 SPACE, LETTER, NUMBER, OTHER = range(4)
 
 
@@ -35,6 +39,14 @@ def encoding_of(ranks: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks_of(ranks), special_tokens={})
 
 
+@lru_cache(maxsize=2)
+def piece_encoding_of(ranks: bytes) -> tiktoken.Encoding:
+    """An encoding for single pre-tokens, which it never splits.
+
+    The pattern of ``encoding_of`` steps back through white space and fails on runs of about a million blanks."""
+    return tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks_of(ranks), special_tokens={})
+
+
 @lru_cache(maxsize=2)
 def token_bytes(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
     """All tokens' bytes end to end, and where each id's bytes start (one more for the end)."""
@@ -99,3 +111,12 @@ def pre_tokens(data: bytes, bounds: np.ndarray) -> np.ndarray:
     led = led[(points[led - 1] == ord(" ")) & (kinds[led] != SPACE)]
     starts[led] = False
     return place[:-1][starts]
+
+
+def encode_text(text: str, ranks: bytes) -> list[int]:
+    """The ids of a whole text, however long its runs of white space."""
+    if len(text) < 100_000 or not _LONG_SPACE.search(text):
+        return encoding_of(ranks).encode_ordinary(text)
+    data, encode = text.encode(), piece_encoding_of(ranks).encode_ordinary
+    starts = pre_tokens(data, np.array([0, len(data)])).tolist()
+    return list(chain.from_iterable(encode(data[a:b].decode()) for a, b in zip(starts, [*starts[1:], len(data)])))

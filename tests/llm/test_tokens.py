@@ -51,3 +51,36 @@ def test_tokens_across_a_border_follow_the_rule(spark):
     assert first["last"] <= first["share"] <= first["first"]
     with pytest.raises(ValueError):
         section_tokens(docs, ranks, rule="both")
+
+
+def test_very_long_runs_of_white_space(spark):
+    ranks = vocabulary_bytes()
+    texts = [" " * 3_000_000 + "x", "one\n" + "\n" * 3_000_000, "a b " * 300_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    encoded = encode_documents(docs, ranks, with_text=True).collect()
+    assert {r.doc_id: r.text for r in encoded} == dict(enumerate(texts))
+    tokens = {r.doc_id: len(r.tokens) for r in encoded}
+    counted = section_tokens(docs, ranks, separator="x").groupBy("doc_id").sum("n_tokens").collect()
+    assert {r.doc_id: r[1] for r in counted} == tokens
+
+
+def test_sections_of_empty_tables_and_clashing_names(spark):
+    docs = spark.createDataFrame([(7, "a\nb", 1)], "section int, text string, n_tokens int")
+    found = section_tokens(docs, vocabulary_bytes(), id_col="section")
+    assert found.columns == ["id", "section", "start", "end", "n_tokens"]
+    assert sorted(map(tuple, found.select("id", "section").collect())) == [(7, 0), (7, 1)]
+    assert section_tokens(docs.limit(0), vocabulary_bytes(), id_col="section").count() == 0
+
+
+def test_section_tokens_equal_a_count_token_by_token(spark):
+    ranks = vocabulary_bytes()
+    texts = ["one, two\n\n  three\n", "né\n\n\n\n中文\r\n b"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    want = {}
+    for i, text in enumerate(texts):
+        encoding, place, data = encoding_of(ranks), 0, text.encode()
+        for token in encoding.encode_ordinary(text):
+            want[i, data[:place].count(b"\n")] = want.get((i, data[:place].count(b"\n")), 0) + 1
+            place += len(encoding.decode_single_token_bytes(token))
+    found = {(r.doc_id, r.section): r.n_tokens for r in section_tokens(docs, ranks, rule="first").collect()}
+    assert {k: n for k, n in found.items() if n} == want
