@@ -152,6 +152,15 @@ def spans_of(texts: Texts, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, np.flatnonzero(inside & ~after) + 1
 
 
+def cut_words(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> pa.LargeBinaryArray:
+    """The bytes of spans that follow one another, as an Arrow column."""
+    if not len(starts):
+        return pa.array([], pa.large_binary())
+    bounds = np.column_stack([starts, ends]).astype(np.int64).ravel()
+    with_gaps = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(texts.data)])
+    return with_gaps.take(pa.array(np.arange(0, len(bounds) - 1, 2)))
+
+
 def hash_spans(items: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                values: np.ndarray | None = None) -> np.ndarray:
     """64-bit hashes of spans of ``items``, whose starts and ends both ascend.
