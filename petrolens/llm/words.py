@@ -35,7 +35,7 @@ def _byte_values() -> np.ndarray:
     return values
 
 
-def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
+def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     """Lookup of 256 flags, False for the bytes in the given inclusive ranges."""
     flags = np.ones(256, dtype=bool)
     for low, high in ranges:
@@ -43,9 +43,9 @@ def _byte_set(*ranges: tuple[int, int]) -> np.ndarray:
     return flags
 
 
-SPACED = _byte_set((0x20, 0x20), (0x09, 0x0D))
+SPACED = byte_set((0x20, 0x20), (0x09, 0x0D))
 """Word bytes when white space alone parts words."""
-ALPHANUMERIC = _byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
+ALPHANUMERIC = byte_set((0x00, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7F))
 """Word bytes when ASCII punctuation parts words as well."""
 
 _BYTE_VALUES = _byte_values()
