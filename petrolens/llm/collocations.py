@@ -3,8 +3,10 @@
 The corpus is read once and kept as numbers of words, in blocks.  Words that are
 frequent get numbers of their own, which go back to the blocks through a join.
 Phrases of such numbers are counted in each block and added up over all blocks
-as counting quotient filters, which are small and lose nothing.  What remains,
-the frequent phrases, is a plain table that joins score, compare and rank.
+as counting quotient filters, which are small and lose nothing.  Pairs come
+first; longer phrases are counted only where all their pairs can be frequent.
+What remains, the frequent phrases, is a plain table that joins score, compare
+and rank.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrolens.llm.counting_filter import Packing, add_up, from_filter, to_filters
+from petrolens.llm.distinct_words import pack_numbers, unpack_numbers
 from petrolens.llm.words import byte_set, cut_words, spans_of, texts_of, whole_groups
 from petrolens.session import new_run_dir
 from petrolens.sources.tables import read_table
@@ -28,9 +31,10 @@ LONGEST = 5
 TOP = 2000
 NO_LANGUAGE = "und"
 
-_BLOCK_BYTES = 8 << 20
-_ENTRIES_A_SHARE = 2_000_000
-_ENTRIES_AT_ONCE = 4_000_000
+_BLOCK_BYTES = 6 << 20
+_WORDS_A_SHARE = 2_000_000
+_ENTRIES_AT_ONCE = 1_000_000
+_MARKS = 1 << 24
 
 _BREAKS = b".,;:!?\n\x0b\x0c\r"
 _IS_BREAK = ~byte_set(*((b, b) for b in _BREAKS))
@@ -61,7 +65,7 @@ def _word_blocks(docs: DataFrame) -> DataFrame:
                     places, words = _numbered(part)
                     counts = np.bincount(places, minlength=len(words.dictionary) + 1)[1:]
                     yield pa.RecordBatch.from_pylist([{
-                        "block": block, "lang": lang.as_py(), "n_words": int(counts.sum()), "places": places.astype("<u4").tobytes(),
+                        "block": block, "lang": lang.as_py(), "n_words": int(counts.sum()), "places": pack_numbers(places),
                         "words": words.dictionary.cast(pa.string()).to_pylist(), "counts": counts.tolist()}], schema)
                     block += 1
 
@@ -88,25 +92,62 @@ def _frequent_words(blocks: DataFrame, min_count: int) -> tuple[DataFrame, int]:
     return stored.select("lang", "word", (row * parts + part + 1).alias("id"), "f"), max(1, (parts * rows).bit_length())
 
 
-def _phrase_counts(blocks: DataFrame, words: DataFrame, bits: int, longest: int, min_count: int, share_bits: int) -> DataFrame:
-    """``lang``, ``ids`` and ``f`` of every frequent phrase of two words and more."""
-    packings = {size: Packing(size, bits) for size in range(2, longest + 1)}
+def _numbered_blocks(blocks: DataFrame, words: DataFrame) -> DataFrame:
+    """``lang`` and the ids of all words of each block in order, packed; rare words and breaks are 0."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                places, known = unpack_numbers(batch.column("places")[k].as_py()), batch.column("known")[k].values
+                ids = np.zeros(int(places.max()) + 1, np.int64)
+                ids[np.asarray(known.field("place")) + 1] = np.asarray(known.field("id"))
+                halves = [pack_numbers(half) for half in (ids[places] & 0xFFFFFFFF, ids[places] >> 32)]
+                yield pa.RecordBatch.from_arrays([batch.column("lang").slice(k, 1), pa.array([halves], pa.list_(pa.binary()))], names=["lang", "ids"])
+
+    own = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"])
+    known = own.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    return blocks.select("block", "lang", "places").join(known, "block").drop("block").mapInArrow(number, "lang string, ids array<binary>")
+
+
+def _marked(bits: np.ndarray, entries: np.ndarray) -> np.ndarray:
+    mark = (entries % np.uint64(_MARKS)).astype(np.int64)
+    return (bits[mark >> 3] >> (mark & 7).astype(np.uint8)) & 1 > 0
+
+
+def _marks(pairs: DataFrame) -> np.ndarray:
+    """A bit for each value of ``mark``.  Its size is fixed, so it can be sent to every task: pairs
+    without a bit are rare, those with one may be frequent."""
+    found = pairs.groupBy(F.bitmap_bucket_number(F.col("mark") + 1).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(F.col("mark") + 1)).alias("bits")).collect()
+    bits = np.zeros(_MARKS // 8, np.uint8)
+    for row in found:
+        part = np.frombuffer(row.bits, np.uint8)
+        bits[(row.bucket - 1) * len(part):row.bucket * len(part)] = part
+    return bits
+
+
+def _phrase_counts(numbered: DataFrame, bits: int, sizes: range, min_count: int, share_bits: int, marks: np.ndarray | None = None) -> DataFrame:
+    """``lang``, ``ids``, ``f`` and ``mark`` of every frequent phrase of so many words."""
+    packings = {size: Packing(size, bits) for size in sizes}
     shares_of = {size: min(share_bits, packing.width) for size, packing in packings.items()}
+    shared = numbered.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for k in range(batch.num_rows):
-                lang, places, known = (batch.column(name)[k] for name in ("lang", "places", "known"))
-                place = np.frombuffer(places.as_buffer(), "<u4")
-                number = np.zeros(int(place.max(initial=0)) + 1, np.int64)
-                if known.is_valid:
-                    number[np.asarray(known.values.field("place")) + 1] = np.asarray(known.values.field("id"))
-                ids = number[place]
-                starts = np.flatnonzero(ids)
-                for size, packing in packings.items():
-                    starts = starts[starts + size <= len(ids)]
-                    starts = starts[ids[starts + size - 1] > 0]
-                    filters = to_filters(packing, *add_up(packing.pack([ids[starts + j] for j in range(size)])), shares_of[size])
+            for lang, halves in zip(batch.column("lang"), batch.column("ids")):
+                low, high = (unpack_numbers(half) for half in halves.as_py())
+                ids = low.astype(np.int64) | (high.astype(np.int64) << 32)
+                meets = (ids[:-1] > 0) & (ids[1:] > 0)
+                if shared.value is not None:
+                    at = np.flatnonzero(meets)
+                    meets[at] = _marked(shared.value, Packing(2, bits).pack([ids[at], ids[at + 1]])[-1])
+                starts = np.flatnonzero(meets)
+                for size in range(2, sizes.stop):
+                    starts = starts[starts + size - 2 < len(meets)]
+                    starts = starts[meets[starts + size - 2]]
+                    if size not in sizes:
+                        continue
+                    entries = packings[size].pack([ids[starts + j] for j in range(size)])
+                    filters = to_filters(packings[size], *add_up(entries), shares_of[size])
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([lang.as_py()] * len(filters), pa.string()), pa.array([size] * len(filters), pa.int32()),
                          pa.array(list(filters), pa.int64()), pa.array(list(filters.values()), pa.binary())],
@@ -122,12 +163,13 @@ def _phrase_counts(blocks: DataFrame, words: DataFrame, bits: int, longest: int,
         def result():
             lanes, counts = merged()
             often = counts >= min_count
-            ids = packings[key[1]].unpack([lane[often] for lane in lanes])
-            table = np.column_stack(ids).astype(np.int64)
+            lanes = [lane[often] for lane in lanes]
+            table = np.column_stack(packings[key[1]].unpack(lanes)).astype(np.int64)
             bounds = pa.array(np.arange(len(table) + 1) * key[1], pa.int32())
             return pa.RecordBatch.from_arrays(
-                [pa.array([key[0]] * len(table), pa.string()), pa.ListArray.from_arrays(bounds, pa.array(table.ravel())), pa.array(counts[often])],
-                names=["lang", "ids", "f"])
+                [pa.array([key[0]] * len(table), pa.string()), pa.ListArray.from_arrays(bounds, pa.array(table.ravel())),
+                 pa.array(counts[often]), pa.array((lanes[-1] % np.uint64(_MARKS)).astype(np.int64))],
+                names=["lang", "ids", "f", "mark"])
 
         for batch in batches:
             for *own, data in zip(*(batch.column(name).to_pylist() for name in ("lang", "size", "share")), batch.column("filter")):
@@ -138,17 +180,13 @@ def _phrase_counts(blocks: DataFrame, words: DataFrame, bits: int, longest: int,
                 waiting.append(from_filter(packings[own[1]], data.as_py(), own[2], shares_of[own[1]]))
                 held += len(waiting[-1][1])
                 if held > _ENTRIES_AT_ONCE:
-                    waiting = [merged()]
-                    held = len(waiting[0][1]) // 2
+                    waiting, held = [merged()], 0
         if waiting:
             yield result()
 
-    own = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"])
-    known = own.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
-    filters = blocks.select("block", "lang", "places").join(known, "block").drop("block").mapInArrow(
-        count, "lang string, size int, share long, filter binary")
     keys = ["lang", "size", "share"]
-    return filters.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, "lang string, ids array<long>, f long")
+    filters = numbered.mapInArrow(count, "lang string, size int, share long, filter binary")
+    return filters.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(merge, "lang string, ids array<long>, f long, mark long")
 
 
 def _named(phrases: DataFrame, words: DataFrame) -> DataFrame:
@@ -177,8 +215,10 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     totals = blocks.groupBy("lang").agg(F.sum("n_words").alias("n"))
     words, bits = _frequent_words(blocks, min_count)
     everything = blocks.agg(F.sum("n_words")).first()[0] or 0
-    share_bits = (everything // _ENTRIES_A_SHARE).bit_length()
-    phrases = _stored(_phrase_counts(blocks, words, bits, longest, min_count, share_bits), "phrase-ids")
+    share_bits = (everything // _WORDS_A_SHARE).bit_length()
+    numbered = _stored(_numbered_blocks(blocks, words), "numbered-blocks")
+    pairs = _stored(_phrase_counts(numbered, bits, range(2, 3), min_count, share_bits), "frequent-pairs")
+    phrases = pairs.union(_phrase_counts(numbered, bits, range(3, longest + 1), min_count, share_bits, _marks(pairs)))
     phrases = _stored(_named(phrases, words).withColumn("phrase", _phrase(1, F.size("words"))), "phrases")
 
     known = words.select("lang", F.col("word").alias("part"), "f").union(phrases.select("lang", "phrase", "a"))

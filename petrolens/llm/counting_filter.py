@@ -111,6 +111,10 @@ def _widen(data: bytes, n_bytes: int) -> np.ndarray:
     return wide.view("<u8").ravel()
 
 
+def _bytes_for(values: np.ndarray) -> int:
+    return max(1, -(-int(values.max()).bit_length() // 8))
+
+
 def _layout(packing: Packing, share_bits: int, n: int) -> tuple[int, int]:
     """Bits of the quotient and of the remainder in the lowest lane, for a filter of ``n`` entries."""
     left = packing.width - share_bits
@@ -130,24 +134,23 @@ def to_filters(packing: Packing, lanes: list[np.ndarray], counts: np.ndarray, sh
         lowest = lanes[-1][a:b]
         quotients = (lowest >> np.uint64(rest)) & np.uint64((1 << quotient_bits) - 1) if rest < _LANE else np.zeros(b - a, np.uint64)
         remainders = lowest & np.uint64((1 << rest) - 1)
-        parts = [np.bincount(quotients.astype(np.int64), minlength=1 << quotient_bits).astype("<u4").tobytes(),
-                 _narrow(remainders, -(-rest // 8)), *(_narrow(lane[a:b], n) for lane, n in zip(lanes, packing.upper_bytes)),
-                 _narrow(counts[a:b], 8)]
-        filters[int(shares[a])] = np.int64(b - a).tobytes() + b"".join(parts)
+        occupied = np.bincount(quotients.astype(np.int64), minlength=1 << quotient_bits)
+        widths = [_bytes_for(occupied), -(-rest // 8), *packing.upper_bytes, _bytes_for(counts[a:b])]
+        columns = [occupied, remainders, *(lane[a:b] for lane in lanes[:-1]), counts[a:b]]
+        header = np.array([b - a, widths[0], widths[-1]], np.int64)
+        filters[int(shares[a])] = header.tobytes() + b"".join(map(_narrow, columns, widths))
     return filters
 
 
 def from_filter(packing: Packing, data: bytes, share: int, share_bits: int) -> tuple[list[np.ndarray], np.ndarray]:
     """The sorted entries of a filter and their counts."""
-    n, at = int(np.frombuffer(data, np.int64, 1)[0]), 8
+    n, quotient_width, count_width = np.frombuffer(data, np.int64, 3).tolist()
     quotient_bits, rest = _layout(packing, share_bits, n)
-    occupied = np.frombuffer(data, "<u4", 1 << quotient_bits, at)
-    at += occupied.nbytes
-    columns = []
-    for n_bytes in (-(-rest // 8), *packing.upper_bytes, 8):
-        columns.append(_widen(data[at:at + n * n_bytes], n_bytes) if n_bytes else np.zeros(n, np.uint64))
-        at += n * n_bytes
-    remainders, *upper, counts = columns
-    top = (share << quotient_bits) + np.repeat(np.arange(1 << quotient_bits), occupied)
+    at, columns = 24, []
+    for size, width in ((1 << quotient_bits, quotient_width), (n, -(-rest // 8)), *((n, w) for w in packing.upper_bytes), (n, count_width)):
+        columns.append(_widen(data[at:at + size * width], width) if width else np.zeros(size, np.uint64))
+        at += size * width
+    occupied, remainders, *upper, counts = columns
+    top = (share << quotient_bits) + np.repeat(np.arange(1 << quotient_bits), occupied.astype(np.int64))
     lowest = (top.astype(np.uint64) << np.uint64(rest)) | remainders if rest < _LANE else remainders
     return [*upper, lowest], counts.astype(np.int64)
