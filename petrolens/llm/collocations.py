@@ -103,8 +103,8 @@ def _numbered_blocks(blocks: DataFrame, words: DataFrame) -> DataFrame:
                 halves = [pack_numbers(half) for half in (ids[places] & 0xFFFFFFFF, ids[places] >> 32)]
                 yield pa.RecordBatch.from_arrays([batch.column("lang").slice(k, 1), pa.array([halves], pa.list_(pa.binary()))], names=["lang", "ids"])
 
-    own = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"])
-    known = own.groupBy("block").agg(F.collect_list(F.struct("place", "id")).alias("known"))
+    own = blocks.select("block", "lang", F.posexplode("words").alias("place", "word")).join(words, ["lang", "word"], "left")
+    known = own.groupBy("block").agg(F.collect_list(F.when(F.col("id").isNotNull(), F.struct("place", "id"))).alias("known"))
     return blocks.select("block", "lang", "places").join(known, "block").drop("block").mapInArrow(number, "lang string, ids array<binary>")
 
 
@@ -234,9 +234,9 @@ def collocations(docs: DataFrame, lang_col: str = "lang", text_col: str = "text"
     longer = phrases.where(F.size("words") > 2).select("lang", "a", F.explode(F.array(
         _phrase(1, F.size("words") - 1), _phrase(2, F.size("words") - 1))).alias("phrase"))
     inside = longer.groupBy("lang", "phrase").agg(F.max("a").alias("a"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase")).cast("long")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("cut.score"), F.desc("a"), "phrase"))
     ranked = scored.join(inside, ["lang", "phrase", "a"], "left_anti").withColumn("rank", rank).where(F.col("rank") <= top)
-    return ranked.select("lang", "rank", "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
+    return ranked.select("lang", F.col("rank").cast("long"), "phrase", "a", "cut.l", "cut.r", "n", "cut.score")
 
 
 def document_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
