@@ -15,9 +15,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from petrolens.llm.words import portions, run_hashes, texts_of, words_of
+from petrolens.llm.words import portions, run_hashes, texts_of, whole_groups, words_of
 from petrolens.session import work_root
 from petrolens.sources.tables import read_table
 
@@ -28,31 +28,61 @@ _FEW_ROWS = 10_000
 _BYTES_AT_ONCE = 4 << 20
 
 
-def _features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Buckets of all words and pairs, and the text of each, in portions."""
+Numbers = Iterator[tuple[np.ndarray, np.ndarray]]
+"""Buckets of words in order, and the text that each is from, in portions."""
+
+
+def _numbers(column: pa.Array) -> Numbers:
     for part, text in portions(texts_of(column), _BYTES_AT_ONCE):
         words = words_of(part)
-        owner = np.repeat(text, np.diff(words.first))
-        pairs = run_hashes(words.hashes, 2)
+        yield (words.hashes % np.uint64(BUCKETS)).astype("<u2"), np.repeat(text, np.diff(words.first))
+
+
+def _packed_numbers(column: pa.Array) -> Numbers:
+    for k, _, part in whole_groups(texts_of(column), _BYTES_AT_ONCE):
+        yield part.data.view("<u2"), np.repeat(k + np.arange(len(part)), np.diff(part.bounds) // 2)
+
+
+def _features(numbers: Numbers) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Buckets of all words and pairs, and the text of each, in portions."""
+    for words, owner in numbers:
         together = owner[1:] == owner[:-1]
-        hashes = np.concatenate([words.hashes, pairs[together]])
-        yield (hashes % np.uint64(BUCKETS)).astype(np.int64), np.concatenate([owner, owner[1:][together]])
+        pairs = run_hashes(words.astype(np.uint64), 2)[together] % np.uint64(BUCKETS)
+        yield np.concatenate([words, pairs]).astype(np.int64), np.concatenate([owner, owner[1:][together]])
+
+
+def word_buckets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``id_col`` and ``buckets``, the buckets of a text's words in order, two bytes each.
+
+    They are all that a model takes from a text, and far smaller to shuffle.  Very long texts take
+    several rows."""
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for words, owner in _numbers(batch.column("text")):
+                at = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else owner
+                bounds = 2 * np.append(at, len(owner)).astype(np.int64)
+                packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(bounds), pa.py_buffer(words)])
+                yield pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(owner[at])), packed.cast(pa.binary())], names=["id", "buckets"])
+
+    fields = StructType([StructField("id", texts.schema["id"].dataType), *StructType.fromDDL("buckets binary")])
+    return texts.mapInArrow(number, fields).withColumnRenamed("id", id_col)
 
 
-def feature_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """How often each bucket occurs in all texts.  One row per bucket comes to the Spark driver."""
+def _counts(rows: DataFrame, numbers_of) -> np.ndarray:
+    """How often each bucket occurs in all rows.  One row per bucket comes to the Spark driver."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in batches:
-            for buckets, _ in _features(batch.column("text")):
+            for buckets, _ in _features(numbers_of(batch.column(0))):
                 total += np.bincount(buckets, minlength=BUCKETS)
         at = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["bucket", "n"])
 
-    counted = docs.select(F.col(text_col).alias("text")).mapInArrow(count, "bucket long, n long")
-    rows = counted.groupBy("bucket").agg(F.sum("n").alias("n")).collect()
+    found = rows.mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).collect()
     total = np.zeros(BUCKETS, np.int64)
-    total[[r.bucket for r in rows]] = [r.n for r in rows]
+    total[[r.bucket for r in found]] = [r.n for r in found]
     return total
 
 
@@ -70,7 +100,7 @@ def with_weights(docs: DataFrame, ratios: np.ndarray, text_col: str = "text") ->
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             weights = np.zeros(batch.num_rows)
-            for buckets, owner in _features(batch.column(text_col)):
+            for buckets, owner in _features(_numbers(batch.column(text_col))):
                 weights += np.bincount(owner, shared.value[buckets], minlength=batch.num_rows)
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), pa.array(weights)], names=[*names, "log_weight"])
 
@@ -103,12 +133,13 @@ def highest(rows: DataFrame, by: str, n: int, tie_cols: list[str]) -> DataFrame:
 
 def resample(docs: DataFrame, target: DataFrame, share: float, id_col: str = "doc_id", text_col: str = "text",
              seed: int = 11) -> DataFrame:
-    """The share of ``docs`` drawn to read like ``target``: id, ``log_weight`` and ``draw`` (weight and noise).
+    """The share of ``docs`` drawn to read like the target: id, ``log_weight`` and ``draw`` (weight and noise).
 
-    Noise follows from id, text and ``seed``, so a rerun draws the same rows.
+    ``target`` holds the ``buckets`` of the target's texts, as ``word_buckets`` gives them.  NULL and empty
+    texts have weight 0.  Noise follows from id, text and ``seed``, so a rerun draws the same rows.
     Repeated rows are drawn together, but for one set at the limit."""
     work_root(docs.sparkSession)
-    ratios = log_ratios(feature_counts(target, text_col), feature_counts(docs, text_col))
+    ratios = log_ratios(_counts(target.select("buckets"), _packed_numbers), _counts(docs.select(text_col), _numbers))
     texts = docs.select(id_col, F.col(text_col).alias("_text"), F.xxhash64(id_col, text_col, F.lit(seed)).alias("_hash"))
     chance = (F.pmod(F.col("_hash"), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     weighed = with_weights(texts, ratios, "_text").select(id_col, "_hash", "log_weight", (F.col("log_weight") - F.log(-F.log(chance))).alias("draw"))
@@ -122,4 +153,5 @@ def documents_like_good_ones(spark: SparkSession, source_dir: str) -> DataFrame:
     labels = read_table(spark, source_dir, "labels").where(F.col("quality").isin(0, 1))
     good = labels.where("quality = 1").select("doc_id").distinct()
     share = labels.agg(F.avg("quality")).first()[0]
-    return resample(docs, docs.join(good, "doc_id"), 1.0 if share is None else share)
+    # The hint keeps one plan at every size: buckets, not texts, are shuffled to the labels.
+    return resample(docs, word_buckets(docs).join(good.hint("merge"), "doc_id"), 1.0 if share is None else share)

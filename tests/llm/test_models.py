@@ -1,11 +1,14 @@
+import math
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from petrolens.llm.recurrent import gradients, new_parameters
-from petrolens.llm.resampling import documents_like_good_ones, highest, resample
+from petrolens.llm.resampling import BUCKETS, documents_like_good_ones, highest, resample, word_buckets
 from petrolens.llm.toxicity import fit, held_out, remove_toxic, with_toxicity
-from petrolens.llm.words import texts_of
+from petrolens.llm.words import run_hashes, texts_of
 
 
 def test_toxicity_on_held_out_documents(spark, prose):
@@ -65,11 +68,32 @@ def test_resampling_prefers_texts_like_the_target(spark, prose):
     junk = [(k, " ".join(f"{w}%%" for w in prose(40).split())) for k in range(300, 400)]
     odd = [(900, None), (901, ""), (None, "x"), (5, good[5][1])]
     docs = spark.createDataFrame(good + junk + odd, "doc_id long, text string")
-    drawn = resample(docs, docs.where("doc_id < 300"), 0.75)
+    drawn = resample(docs, word_buckets(docs.where("doc_id < 300")), 0.75)
     ids = [r.doc_id for r in drawn.collect()]
     assert len(ids) == round(0.75 * 404)
     assert sum(i is not None and 300 <= i < 400 for i in ids) < 5
-    assert resample(docs.limit(0), docs, 0.5).count() == 0
+    assert resample(docs.limit(0), word_buckets(docs), 0.5).count() == 0
+
+
+def test_weights_equal_those_of_plain_counting(spark, monkeypatch, prose):
+    monkeypatch.setattr("petrolens.llm.resampling._BYTES_AT_ONCE", 5000)
+    texts = {k: prose(30 + k) for k in range(40)} | {40: None, 41: "", 42: prose(1).split(".")[0]}
+    docs = spark.createDataFrame([(k, t, 1) for k, t in texts.items()], "doc_id long, text string, log_weight int")
+    target = word_buckets(docs.where("doc_id % 3 = 0"))
+    number = {}
+    for r in word_buckets(docs).collect():
+        number[r.doc_id] = np.frombuffer(r.buckets, "<u2").tolist()
+    assert {k: len(v) for k, v in number.items()} == {k: len(t.split()) for k, t in texts.items() if t}
+
+    def features(k):
+        words = number.get(k, [])
+        pairs = run_hashes(np.array(words, np.uint64), 2) % np.uint64(BUCKETS)
+        return [*words, *pairs.tolist()]
+
+    models = [Counter(f for k in texts if every or k % 3 == 0 for f in features(k)) for every in (False, True)]
+    share = lambda model, f: (model[f] + 1) / (model.total() + BUCKETS)
+    found = {r.doc_id: r.log_weight for r in resample(docs, target, 1.0).collect()}
+    assert found == pytest.approx({k: sum(math.log(share(models[0], f) / share(models[1], f)) for f in features(k)) for k in texts})
 
 
 def test_all_good_texts_count_for_the_target(spark, scratch, monkeypatch):
