@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from petrolens import schemas as S
 from petrolens.functions.parsing import parse_feed_date, parse_feed_number
 from petrolens.operators.dedup import keep_first
+from petrolens.operators.profile import column_profile
 from petrolens.operators.quality import null_audit
 from petrolens.plans.cleaning import (
     DUCKDB_PARSED_PRICE_RECORDS_SQL,
@@ -87,6 +88,17 @@ UNION ALL SELECT 'country_codes', count(*) FROM country_codes
 """
 
 
+def source_profile(sources: dict[str, DataFrame]) -> DataFrame:
+    """``column_profile`` of every source, with the source's name."""
+    return reduce(DataFrame.unionByName, (
+        column_profile(df).select(F.lit(name).alias("source_table"), "*") for name, df in sources.items()))
+
+
+def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Missing values, distinct values and range of every column of the refresh's raw sources."""
+    return source_profile({n: read_table(spark, source_dir, n) for n in (PRICE_RECORDS, ENERGY_PANEL, COUNTRY_CODES)})
+
+
 # ----------------------------------------------------------------------------
 # Parsing and rejection
 # ----------------------------------------------------------------------------

@@ -3,7 +3,7 @@ run by DuckDB over the same raw tables."""
 
 import pytest
 
-from petrolens.plans import cleaning, country_reports, energy_reports, market_reports, price_reports, quality_reports, steps
+from petrolens.plans import cleaning, country_reports, energy_reports, market_reports, price_history, price_reports, price_summaries, quality_reports, steps
 from petrolens.streaming import price_stream
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
@@ -67,6 +67,8 @@ CASES = [
     (market_reports.price_process_spread, market_reports.PRICE_PROCESS_SPREAD_SQL),
     (market_reports.price_refining_margin, market_reports.PRICE_REFINING_MARGIN_SQL),
     (market_reports.energy_output_value, market_reports.ENERGY_OUTPUT_VALUE_SQL),
+    (price_history.price_version_history, price_history.PRICE_VERSION_HISTORY_SQL),
+    (price_summaries.price_totals_all_levels, price_summaries.PRICE_TOTALS_ALL_LEVELS_SQL),
     (steps.project_fields, steps.PROJECT_FIELDS_SQL),
     (steps.rename_columns, steps.RENAME_COLUMNS_SQL),
     (steps.lowercase_columns, steps.LOWERCASE_COLUMNS_SQL),
@@ -110,6 +112,8 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
     (energy_reports.energy_with_country_codes, energy_reports.ENERGY_WITH_COUNTRY_CODES_SQL),
     (cleaning.petroleum_prices, cleaning.PETROLEUM_PRICES_SQL),
     (cleaning.energy_metrics, cleaning.ENERGY_METRICS_SQL),
+    (price_history.price_version_history, price_history.PRICE_VERSION_HISTORY_SQL),
+    (price_summaries.price_totals_all_levels, price_summaries.PRICE_TOTALS_ALL_LEVELS_SQL),
 ])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     """The same on the small copy with NULLs, repeated rows and repeated keys."""
