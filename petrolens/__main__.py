@@ -13,10 +13,14 @@ import sys
 
 from petrolens.plans import (
     country_reports,
+    energy_estimates,
     energy_reports,
     ingest,
+    market_reports,
+    price_history,
     price_models,
     price_reports,
+    price_summaries,
     publishing,
     quality_reports,
 )
@@ -27,8 +31,8 @@ from petrolens.streaming import price_stream
 def jobs() -> dict:
     """Every job that takes (spark, source_dir), by name."""
     out = {}
-    for module in (price_reports, energy_reports, country_reports, quality_reports, price_models,
-                   publishing, ingest, price_stream):
+    for module in (price_reports, price_history, price_summaries, energy_reports, energy_estimates, market_reports,
+                   country_reports, quality_reports, price_models, publishing, ingest, price_stream):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
