@@ -21,7 +21,7 @@ from petrolens import schemas as S
 from petrolens.operators.quality import null_audit, warn_if_flagged
 from petrolens.plans.cleaning import clean_prices
 from petrolens.session import new_run_dir
-from petrolens.sinks.tables import cluster_by_date, publish_table
+from petrolens.sinks.tables import cluster_by_date, publish_table, publish_tables
 from petrolens.sources import feed
 from petrolens.sources.tables import PRICE_RESPONSES, read_table
 
@@ -33,20 +33,16 @@ LANDED_RECORDS_TABLE = "price_records_landed"
 QUARANTINE_TABLE = "price_responses_quarantine"
 
 
-def ingest(spark: SparkSession, responses: DataFrame, staging_dir: str | None = None,
-           table_root: str | None = None) -> DataFrame:
-    """Validate and unnest landed responses; returns the raw records.
+def land_records(spark: SparkSession, responses: DataFrame, staging_dir: str | None = None) -> dict[str, DataFrame]:
+    """Validate and unnest landed responses into two tables that are staged but not yet published.
 
     Unusable bodies (error status, broken JSON, no ``response.data`` array) go
     to the quarantine table with their reason; empty ``data`` arrays are
     reported in the log; a record without value or units raises a warning.
-    The records are published as the landing table.
     """
     staging = staging_dir or new_run_dir(spark, "responses-parsed")
     feed.parse_responses(responses).write.mode("errorifexists").parquet(staging)
     parsed = spark.read.parquet(staging)
-    quarantine = feed.quarantine_of(parsed)
-    publish_table(spark, QUARANTINE_TABLE, quarantine, table_root)
     outcomes = {r["outcome"]: r["n"] for r in
                 parsed.where(F.col("outcome") != feed.OK).groupBy("outcome")
                 .agg(F.count(F.lit(1)).alias("n")).collect()}
@@ -54,7 +50,14 @@ def ingest(spark: SparkSession, responses: DataFrame, staging_dir: str | None =
         log.warning("response bodies set aside: %s", outcomes)
     records = feed.records_of(parsed)
     warn_if_flagged(null_audit(records, ["value", "units"]).first(), PRICE_RESPONSES)
-    return publish_table(spark, LANDED_RECORDS_TABLE, records, table_root)
+    return {LANDED_RECORDS_TABLE: records, QUARANTINE_TABLE: feed.quarantine_of(parsed)}
+
+
+def ingest(spark: SparkSession, responses: DataFrame, staging_dir: str | None = None,
+           table_root: str | None = None) -> DataFrame:
+    """Land the records of responses and publish them and the quarantine; returns the raw records."""
+    publish_tables(spark, land_records(spark, responses, staging_dir), table_root)
+    return spark.table(LANDED_RECORDS_TABLE)
 
 
 def ingest_price_responses(spark: SparkSession, source_dir: str,

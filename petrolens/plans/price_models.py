@@ -90,8 +90,8 @@ def series_forecast(prices: DataFrame, horizon: int = 7, half_life_days: float =
 
     A least-squares line through the whole history gives the forecast; an
     observation's weight halves with every ``half_life_days`` before the last
-    one.  A series with fewer than three observations carries its last price
-    forward.  Also returns the number of observations and the last price.
+    one.  A series with fewer than three observations, or none recent enough to
+    weigh beside the last, carries its last price forward.  Also returns the number of observations and the last price.
     """
     age = F.datediff("date", F.max("date").over(Window.partitionBy("series"))).cast("double")
     days = series_days(prices).withColumn("x", age).withColumn("w", F.pow(F.lit(2.0), F.col("x") / half_life_days))
@@ -105,7 +105,8 @@ def series_forecast(prices: DataFrame, horizon: int = 7, half_life_days: float =
         F.sum(w).alias("sw"), F.sum(w * x).alias("sx"), F.sum(w * y).alias("sy"),
         F.sum(w * x * x).alias("sxx"), F.sum(w * x * y).alias("sxy"),
     )
-    slope = (F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy")) / (F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx"))
+    # Days so old that they have no weight left give no line.
+    slope = F.try_divide(F.col("sw") * F.col("sxy") - F.col("sx") * F.col("sy"), F.col("sw") * F.col("sxx") - F.col("sx") * F.col("sx"))
     fit = fit.withColumn("slope", F.when(F.col("n_obs") >= 3, slope))
     ahead = fit.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
     trend = (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("sw") + F.col("slope") * F.col("horizon")

@@ -16,6 +16,7 @@ JSON helper in Arrow batches because numbers must keep their literal text
 from __future__ import annotations
 
 import json
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -32,6 +33,8 @@ NO_DATA_ARRAY = "no_data_array"
 EMPTY_DATA = "empty_data"
 QUARANTINE_REASONS = [BAD_STATUS, BROKEN_JSON, NO_DATA_ARRAY]
 
+RECORDS_AT_ONCE = 5_000
+
 PARSED_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, record_pos int, "
     + ", ".join(f"{c} string" for c in RAW_PRICE_FIELDS)
@@ -67,10 +70,16 @@ def body_records(status: int | None, body: str | None) -> tuple[str, list[list[s
     return OK, records
 
 
+def _frame(rows: list[list]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=["request_id", "requested_at", "record_pos", *RAW_PRICE_FIELDS, "outcome"])
+    return out.astype({"request_id": "int64", "record_pos": "Int32"})
+
+
 def _unnest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The records of each body, handed on as soon as some thousands are there."""
     empty = [None] * len(FEED_RECORD_KEYS)
+    rows: list[list] = []
     for pdf in batches:
-        rows = []
         for rid, at, status, body in zip(pdf["request_id"], pdf["requested_at"],
                                          pdf["http_status"], pdf["body"]):
             status = None if pd.isna(status) else int(status)
@@ -79,9 +88,11 @@ def _unnest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 rows.append([rid, at, None, *empty, outcome])
             for pos, fields in enumerate(records):
                 rows.append([rid, at, pos, *fields, OK])
-        out = pd.DataFrame(rows, columns=["request_id", "requested_at", "record_pos",
-                                          *RAW_PRICE_FIELDS, "outcome"])
-        yield out.astype({"request_id": "int64", "record_pos": "Int32"})
+            if len(rows) >= RECORDS_AT_ONCE:
+                yield _frame(rows)
+                rows = []
+    if rows:
+        yield _frame(rows)
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
@@ -112,6 +123,9 @@ def quarantine_of(parsed: DataFrame) -> DataFrame:
 
 Fetch = Callable[[str, float], tuple[int, str]]
 
+# Status of a request that got no answer at all.
+NO_ANSWER = -1
+
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
     """GET ``url``; (status, body text) -- error statuses included."""
@@ -136,15 +150,24 @@ def request_url(endpoint: str, request_id: int, params: str, api_key: str | None
     return url
 
 
-def _fetcher(endpoint: str, api_key: str | None, timeout: float, fetch: Fetch):
+def _answer(url: str, timeout: float, fetch: Fetch, tries: int, pause: float) -> tuple[int, str]:
+    """Status and body of a request, asked again while no answer comes."""
+    for left in reversed(range(tries)):
+        try:
+            return fetch(url, timeout)
+        except Exception as e:
+            problem = f"{type(e).__name__}: {e}"
+        if left:
+            time.sleep(pause)
+    return NO_ANSWER, problem
+
+
+def _fetcher(endpoint: str, api_key: str | None, timeout: float, fetch: Fetch, tries: int, pause: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             statuses, bodies = [], []
             for rid, params in zip(pdf["request_id"], pdf["url_params"]):
-                try:
-                    status, body = fetch(request_url(endpoint, int(rid), params, api_key), timeout)
-                except Exception as e:
-                    status, body = -1, f"{type(e).__name__}: {e}"
+                status, body = _answer(request_url(endpoint, int(rid), params, api_key), timeout, fetch, tries, pause)
                 if api_key:
                     body = body.replace(api_key, "***")
                 statuses.append(status)
@@ -161,7 +184,7 @@ def _fetcher(endpoint: str, api_key: str | None, timeout: float, fetch: Fetch):
 
 def fetch_responses(requests: DataFrame, endpoint: str, landing_path: str, api_key: str | None = None,
                     timeout: float = 60.0, requests_per_task: int = 8,
-                    fetch: Fetch = http_get) -> DataFrame:
+                    fetch: Fetch = http_get, tries: int = 3, pause: float = 1.0) -> DataFrame:
     """Fetch every (request_id, url_params) request on the executors and land
     the responses at ``landing_path``; returns the landed rows, as
     ``parse_responses`` takes them.
@@ -169,16 +192,17 @@ def fetch_responses(requests: DataFrame, endpoint: str, landing_path: str, api_k
     ``requested_at`` is taken from ``requests`` if it has that column, and is
     the present time otherwise.
 
-    Requests are spread ``requests_per_task`` to a task.  A failed request
-    yields its status (or -1 for a transport error) and the error text, with
-    the key removed.
+    Requests are spread ``requests_per_task`` to a task.  One without an answer is
+    made again, ``tries`` times in all with ``pause`` seconds between; then it
+    yields the status ``NO_ANSWER``.  A failed request yields its status and the
+    error text, with the key removed.
     """
     if "requested_at" not in requests.columns:
         requests = requests.withColumn("requested_at", F.localtimestamp())
     reqs = requests.select("request_id", "url_params", F.col("requested_at").cast("timestamp_ntz")).dropDuplicates(["request_id"])
     n = max(1, -(-reqs.count() // requests_per_task))
     fetched = reqs.repartition(n, "request_id").mapInPandas(
-        _fetcher(endpoint, api_key, timeout, fetch),
+        _fetcher(endpoint, api_key, timeout, fetch, tries, pause),
         "request_id bigint, url_params string, http_status int, body string, requested_at timestamp_ntz",
     )
     fetched.write.mode("errorifexists").parquet(landing_path)

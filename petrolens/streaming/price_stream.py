@@ -39,6 +39,12 @@ RunDate = dt.date | str | None
 
 DAILY_KEY = ["product_name", "process_name", "date"]
 
+# What the streams log for each micro-batch.
+DAY_PARTS = "batch_id long, date date, n_rows long, total double, min_value double, max_value double"
+DAILY_PARTS = "batch_id long, product_name string, process_name string, date date, total double"
+HOURLY_PARTS = "hour_start timestamp_ntz, request_id long, n_records long, n_bad_date long, n_bad_value long"
+REQUEST_PARTS = "request_id long, fetched_at timestamp_ntz, null_value long, null_units long, n_records long"
+
 
 def read_price_stream(spark: SparkSession, folder: str, glob: str = "price_records*.parquet",
                       max_files_per_trigger: int | None = None) -> DataFrame:
@@ -130,14 +136,23 @@ def maintain_prices(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
     return _start(writer, until_caught_up, every)
 
 
-def _parts(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
+def _logged(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """A log or table that a stream writes; empty as long as no record has arrived."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
+def _parts(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     """Logged parts, each (batch, key) once even if a batch ran twice."""
-    return spark.read.parquet(path).dropDuplicates(["batch_id", *key])
+    return _logged(spark, path, schema).dropDuplicates(["batch_id", *key])
+
+
+def _maintained(spark: SparkSession, paths: StreamPaths) -> DataFrame:
+    return _logged(spark, paths.table, S.PETROLEUM_PRICES_SCHEMA).select(*S.PETROLEUM_PRICES_COLUMNS)
 
 
 def monthly_summary_from_parts(spark: SparkSession, paths: StreamPaths,
                                start: str = DEFAULT_PRICE_START) -> DataFrame:
-    parts = _parts(spark, paths.monthly, ["date"])
+    parts = _parts(spark, paths.monthly, ["date"], DAY_PARTS)
     return (
         parts.where(F.col("date") >= F.lit(start).cast("date"))
         .groupBy(month_start("date").alias("month"))
@@ -153,7 +168,7 @@ def monthly_summary_from_parts(spark: SparkSession, paths: StreamPaths,
 
 def daily_change_from_parts(spark: SparkSession, paths: StreamPaths,
                             start: str = DEFAULT_PRICE_START) -> DataFrame:
-    parts = _parts(spark, paths.daily, DAILY_KEY)
+    parts = _parts(spark, paths.daily, DAILY_KEY, DAILY_PARTS)
     daily = (
         parts.where(F.col("date") >= F.lit(start).cast("date"))
         .groupBy(*DAILY_KEY).agg(F.sum("total").alias("daily_value"))
@@ -172,7 +187,7 @@ def price_stream_ingest(spark: SparkSession, source_dir: str, run_date: RunDate
     """Maintain the cleaned price table from the streamed feed; the table."""
     paths = _stream_root(spark, "price-stream", root)
     maintain_prices(spark, read_price_stream(spark, source_dir), paths, run_date)
-    return read_prices(spark, paths.table)
+    return _maintained(spark, paths)
 
 
 def price_stream_monthly_summary(spark: SparkSession, source_dir: str,
@@ -227,7 +242,7 @@ def price_stream_arrivals_hourly(spark: SparkSession, source_dir: str, root: str
 
     _run_logged(read_price_stream(spark, source_dir), log, paths, until_caught_up)
     sums = [F.sum(c).alias(c) for c in ("n_records", "n_bad_date", "n_bad_value")]
-    per_request = spark.read.parquet(paths.log).groupBy("hour_start", "request_id").agg(*sums)
+    per_request = _logged(spark, paths.log, HOURLY_PARTS).groupBy("hour_start", "request_id").agg(*sums)
     return per_request.groupBy("hour_start").agg(*sums, F.count("request_id").alias("n_requests"))
 
 
@@ -267,9 +282,9 @@ def price_stream_null_alerts(spark: SparkSession, source_dir: str, root: str | N
         found.checkpoint().write.mode("overwrite").parquet(_batch_folder(alerts, batch_id))
 
     _run_logged(read_price_stream(spark, source_dir), log, paths, until_caught_up)
-    counts = spark.read.parquet(paths.log).groupBy("request_id").agg(
+    counts = _logged(spark, paths.log, REQUEST_PARTS).groupBy("request_id").agg(
         F.min("fetched_at").alias("fetched_at"), *[F.sum(c).alias(c) for c in ("null_value", "null_units", "n_records")])
-    return counts.join(spark.read.schema(ids).parquet(alerts).select("request_id"), "request_id", "left_semi")
+    return counts.join(_logged(spark, alerts, ids).select("request_id"), "request_id", "left_semi")
 
 
 # DuckDB: the final results of the two monitoring streams over the whole table.

@@ -35,6 +35,12 @@ def test_linear_history_is_extended_exactly(spark):
         assert out[("C", h)]["forecast_price"] == 8.0
 
 
+def test_days_too_old_to_weigh_carry_the_last_price_forward(spark):
+    old = [("O", dt.date(1960 + k, 1, 1), "P", "A", 1.0 + k) for k in range(4)]
+    found = series_forecast(_prices(spark, [*old, ("O", D0, "P", "A", 5.0)]), horizon=2).collect()
+    assert [(r["forecast_price"], r["slope_per_day"]) for r in found] == [(5.0, 0.0)] * 2
+
+
 def test_opposite_movers_fall_in_different_clusters(spark):
     rows = []
     for s in range(6):

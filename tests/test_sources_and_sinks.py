@@ -364,3 +364,40 @@ def test_jdbc_rows_read_back_equal_the_cleaned_rows(spark, sf_small):
         back = jdbc.read_table(spark, url, name, props)
         back = back.toDF(*[c.lower() for c in back.columns]).select(*df.columns)
         assert_same_rows(rows_of(back), rows_of(df))
+
+
+# ----------------------------------------------------------------------------
+# Refresh from the feed: failures
+# ----------------------------------------------------------------------------
+
+def _responses(spark, *statuses):
+    """Made-up responses, one record each."""
+    body = json.dumps({"response": {"data": [{"period": "2023-04-30", "value": 1.5, "units": "$/GAL"}]}})
+    rows = [(k, dt.datetime(2023, 5, 1), "", status, body) for k, status in enumerate(statuses)]
+    return spark.createDataFrame(rows, "request_id long, requested_at timestamp_ntz, url_params string, http_status int, body string")
+
+
+@pytest.mark.parametrize("statuses,error", [((200, feed.NO_ANSWER), "got no answer"), ((200, 200), None)])
+def test_a_failed_refresh_from_the_feed_changes_no_table(spark, scratch, statuses, error):
+    names = ["price_records_landed", "price_responses_quarantine", "petroleum_prices", "energy_metrics", "geogist"]
+    for name in names:
+        publish_table(spark, name, spark.createDataFrame([(name,)], "before string"), scratch)
+    # Neither the workbooks nor the country list exist.
+    with pytest.raises(Exception, match=error):
+        publishing.refresh_from_sources(spark, _responses(spark, *statuses), f"{scratch}/no-books", f"{scratch}/no.csv", table_root=scratch)
+    assert [[tuple(r) for r in spark.table(name).collect()] for name in names] == [[(name,)] for name in names]
+
+
+def test_requests_without_an_answer_are_made_again(spark, scratch):
+    def fetch(url, timeout):
+        tried = os.path.join(scratch, url.rsplit("/", 1)[1])
+        if not os.path.exists(tried):
+            open(tried, "w").close()
+            raise OSError("no route")
+        return 200, "late"
+
+    requests = spark.createDataFrame([(1, ""), (2, "")], "request_id long, url_params string")
+    for tries, want in ((1, feed.NO_ANSWER), (2, 200)):
+        landing = os.path.join(scratch, f"landed-{tries}")
+        found = feed.fetch_responses(requests, f"https://feed.invalid/{tries}-{{request_id}}", landing, fetch=fetch, tries=tries, pause=0.0)
+        assert {r.http_status for r in found.collect()} == {want}

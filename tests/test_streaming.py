@@ -3,6 +3,7 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from petrolens.plans.cleaning import clean_prices
 from petrolens.plans.price_reports import daily_change, monthly_summary
@@ -13,6 +14,11 @@ from petrolens.streaming.price_stream import (
     daily_change_from_parts,
     maintain_prices,
     monthly_summary_from_parts,
+    price_stream_arrivals_hourly,
+    price_stream_daily_change,
+    price_stream_ingest,
+    price_stream_monthly_summary,
+    price_stream_null_alerts,
     read_price_stream,
 )
 from tests.helpers import assert_same_rows, rows_of
@@ -94,3 +100,14 @@ def test_continuous_stream_picks_up_new_files(spark, sf_small, scratch):
     table = read_prices(spark, paths.table)
     assert 0 < first < table.count()
     assert_same_rows(rows_of(table), rows_of(clean_prices(raw, "2024-01-01")))
+
+
+@pytest.mark.parametrize("files", ["none", "one without rows"])
+@pytest.mark.parametrize("job", [price_stream_ingest, price_stream_monthly_summary, price_stream_daily_change,
+                                 price_stream_arrivals_hourly, price_stream_null_alerts])
+def test_a_feed_without_records_gives_an_empty_result(spark, sf_small, scratch, job, files):
+    if files != "none":
+        pq.write_table(pq.read_table(os.path.join(sf_small, "price_records.parquet")).slice(0, 0), os.path.join(scratch, "price_records.parquet"))
+    found = job(spark, scratch)
+    assert found.count() == 0
+    assert found.schema.simpleString() == job(spark, sf_small).schema.simpleString()
