@@ -86,19 +86,24 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
 
 
 def _lined(docs: DataFrame, match_words: int, sure_words: int) -> DataFrame:
-    """Line hashes and fingerprints of every document."""
+    """Line hashes and distinct fingerprints of every document, with all places of each."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lines = lines_of(batch.column("text"))
             at, hashes = fingerprints(lines, match_words, sure_words)
-            cuts = np.searchsorted(at, lines.first)
-            own = at - np.repeat(lines.first[:-1], np.diff(cuts))
+            text = np.searchsorted(lines.first, at, side="right") - 1
+            order = np.lexsort((at, hashes, text))
+            at, hashes, text = at[order], hashes[order], text[order]
+            new = np.append(True, (np.diff(text) != 0) | (hashes[1:] != hashes[:-1]))[:len(at)]
+            each = np.append(np.flatnonzero(new), len(at))
+            cuts = np.searchsorted(text[new], np.arange(batch.num_rows + 1))
+            places = _lists((at - lines.first[text]).astype(np.int32), each)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), _lists(lines.hashes.view(np.int64), lines.first),
-                 _lists(hashes.view(np.int64), cuts), _lists(own.astype(np.int32), cuts)],
+                 _lists(hashes[new].view(np.int64), cuts), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), places)],
                 names=["row", "lines", "prints", "places"])
 
-    fields = StructType.fromDDL("lines array<long>, prints array<long>, places array<int>")
+    fields = StructType.fromDDL("lines array<long>, prints array<long>, places array<array<int>>")
     return docs.mapInArrow(scan, StructType([docs.schema["row"], *fields]))
 
 
@@ -132,12 +137,24 @@ def extend(later: np.ndarray, earlier: np.ndarray, matches: list[tuple[int, int]
     return runs
 
 
-def _extended(pairs: DataFrame) -> DataFrame:
+def near_copy(later: np.ndarray, earlier: np.ndarray, share: float) -> bool:
+    """Whether two documents have at least ``share`` of all their distinct lines in common, but not all of ``later``."""
+    later, earlier = np.unique(later), np.unique(earlier)
+    common = len(np.intersect1d(later, earlier, assume_unique=True))
+    return common < len(later) and common >= share * (len(later) + len(earlier) - common)
+
+
+def _extended(pairs: DataFrame, copy_share: float | None) -> DataFrame:
+    def runs_of(same_row: bool, later: np.ndarray, earlier: np.ndarray, matches: list[dict]) -> list[tuple[int, int]]:
+        if copy_share is not None and not same_row and near_copy(later, earlier, copy_share):
+            return []
+        return extend(later, earlier, [(place, m["first_place"]) for m in matches for place in m["places"]
+                                       if not same_row or place > m["first_place"]])
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            runs = [extend(np.asarray(later.values), np.asarray(earlier.values),
-                           [(m["place"], m["first_place"]) for m in matches.as_py()])
-                    for later, earlier, matches in zip(*map(batch.column, ("lines", "first_lines", "matches")))]
+            runs = [runs_of(same.as_py(), np.asarray(later.values), np.asarray(earlier.values), matches.as_py())
+                    for same, later, earlier, matches in zip(*map(batch.column, ("same_row", "lines", "first_lines", "matches")))]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), pa.array([[{"start": s, "end": e} for s, e in x] for x in runs],
                                                pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))],
@@ -146,32 +163,36 @@ def _extended(pairs: DataFrame) -> DataFrame:
     return pairs.mapInArrow(scan, StructType([pairs.schema["row"], *StructType.fromDDL(f"runs {_SPAN}")]))
 
 
-def repeated_runs(docs: DataFrame, match_words: int = MATCH_WORDS, sure_words: int = SURE_WORDS) -> DataFrame:
+def repeated_runs(docs: DataFrame, match_words: int = MATCH_WORDS, sure_words: int = SURE_WORDS,
+                  copy_share: float | None = None) -> DataFrame:
     """``row`` and ``runs``, the [start, end) lines that stand in an earlier place, of the documents
-    that have any.  ``docs`` has ``row``, which orders and names the documents, and ``text``."""
+    that have any.  ``docs`` has ``row``, which orders and names the documents, and ``text``.
+
+    With ``copy_share``, runs that a document shares with a near copy of it do not count.
+
+    A document sends each fingerprint once.  First places are a table of their own, so Spark can
+    split the documents of a very common fingerprint over several tasks."""
     work_root(docs.sparkSession)
     lined = _lined(docs.select("row", "text"), match_words, sure_words).checkpoint()
     prints = lined.select("row", F.explode(F.arrays_zip("prints", "places")).alias("p")).select(
-        F.col("p.prints").alias("print"), "row", F.col("p.places").alias("place"))
-    first = (prints.groupBy("print").agg(F.min(F.struct("row", "place")).alias("first"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").select("print", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place")))
-    pairs = (prints.join(first, "print").where((F.col("row") != F.col("first_row")) | (F.col("place") > F.col("first_place")))
-             .groupBy("row", "first_row").agg(F.collect_set(F.struct("place", "first_place")).alias("matches")))
+        F.col("p.prints").alias("print"), "row", F.col("p.places").alias("places"))
+    first = (prints.groupBy("print").agg(F.min(F.struct("row", F.col("places")[0].alias("place"))).alias("first"), F.sum(F.size("places")).alias("n"))
+             .where("n > 1").select("print", F.col("first.row").alias("first_row"), F.col("first.place").alias("first_place"))).checkpoint()
+    pairs = (prints.join(first, "print").where((F.col("row") != F.col("first_row")) | (F.size("places") > 1))
+             .groupBy("row", "first_row").agg(F.collect_set(F.struct("places", "first_place")).alias("matches")))
     hashes = lined.select("row", "lines").dropDuplicates(["row"])
     both = pairs.join(hashes.select(F.col("row").alias("first_row"), F.col("lines").alias("first_lines")), "first_row")
-    both = both.join(hashes, "row").select("row", "lines", "first_lines", "matches")
-    return _extended(both).groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
-
+    both = both.join(hashes, "row").select("row", (F.col("row") == F.col("first_row")).alias("same_row"), "lines", "first_lines", "matches")
+    return _extended(both, copy_share).where(F.size("runs") > 0).groupBy("row").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
-def _without_runs(docs: DataFrame, text_col: str) -> DataFrame:
-    """``docs`` with the lines in ``_runs`` cut out of the text and counted in ``_cut``."""
-    names = [c for c in docs.columns if c != "_runs"]
 
+def _without_runs(keyed: DataFrame) -> DataFrame:
+    """``doc`` with the lines in ``runs`` cut out of ``text``, and ``cut``, how many there were."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(text_col)
+            column = batch.column("text")
             texts, lines, kept, cut = texts_of(column), lines_of(column), column.to_pylist(), []
-            for i, runs in enumerate(batch.column("_runs").to_pylist()):
+            for i, runs in enumerate(batch.column("runs").to_pylist()):
                 first, end = int(lines.first[i]), int(lines.first[i + 1])
                 gone = np.zeros(end - first + 1, dtype=bool)
                 for run in runs or []:
@@ -182,10 +203,9 @@ def _without_runs(docs: DataFrame, text_col: str) -> DataFrame:
                     turns = np.flatnonzero(np.diff(gone, prepend=False)).tolist()
                     stays = [texts.bounds[i], *(edges[t] for t in turns), texts.bounds[i + 1]]
                     kept[i] = b"".join(texts.cut(a, b) for a, b in zip(stays[::2], stays[1::2])).decode()
-            columns = {c: batch.column(c) for c in names} | {text_col: pa.array(kept, column.type)}
-            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(cut, pa.int32())], names=[*names, "_cut"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc"), pa.array(kept, column.type), pa.array(cut, pa.int32())], names=["doc", "text", "cut"])
 
-    return docs.mapInArrow(scan, StructType([*docs.select(*names).schema, *StructType.fromDDL("_cut int")]))
+    return keyed.mapInArrow(scan, StructType([keyed.schema["doc"], keyed.schema["text"], *StructType.fromDDL("cut int")]))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -196,16 +216,22 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     document the first.  ``count_col`` names a column for the number of deleted
     lines.  A document may end up empty.  NULL and empty texts stay as they are.
     Documents without an id come first; rows that repeat id and text count as
-    one document and are treated alike."""
+    one document and are treated alike.
+
+    With the option ``copy_share``, lines that a document has in common with a near
+    copy (which shares at least that part of all their lines) stay, so that a later
+    search for near copies still finds the two alike."""
     row = F.struct(F.coalesce(F.col(id_col).cast("string"), F.lit("")).alias("name"), F.xxhash64(text_col).alias("hash"))
     if dict(docs.dtypes)[id_col] in ("tinyint", "smallint", "int", "bigint"):
         row = F.struct(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("name"), F.xxhash64(text_col).alias("hash"))
-    keyed = docs.withColumn("_row", row)
-    runs = repeated_runs(keyed.select(F.col("_row").alias("row"), F.col(text_col).alias("text")), **options)
-    joined = keyed.join(runs.select(F.col("row").alias("_row"), F.col("runs").alias("_runs")), "_row", "left")
-    cut = _without_runs(joined.drop("_row"), text_col)
-    counted = [F.col("_cut").alias(count_col)] if count_col else []
-    return cut.select(*(c for c in docs.columns if c != count_col), *counted)
+    # The other columns travel in one struct, where their names cannot clash with those used here.
+    others = [c for c in docs.columns if c != text_col]
+    keyed = docs.select(row.alias("row"), F.struct(*(F.col(f"`{c}`") for c in others)).alias("doc"), F.col(text_col).alias("text"))
+    cut = _without_runs(keyed.join(repeated_runs(keyed.select("row", "text"), **options), "row", "left").drop("row"))
+    found = {c: F.col("text") if c == text_col else F.col("doc")[c] for c in docs.columns}
+    if count_col:
+        found[count_col] = F.col("cut")
+    return cut.select(*(column.alias(c) for c, column in found.items()))
 
 
 def documents_without_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -83,7 +83,8 @@ def with_toxicity(docs: DataFrame, parameters: dict[str, np.ndarray], text_col:
 
 def remove_toxic(docs: DataFrame, parameters: dict[str, np.ndarray], text_col: str = "text") -> DataFrame:
     """The documents that are likelier not toxic than toxic, with all their columns."""
-    return with_toxicity(docs, parameters, text_col, "_toxicity").where("_toxicity < 0.5").select(*docs.columns)
+    score = max(["toxicity", *docs.columns], key=len) + "_score"  # no column has this name
+    return with_toxicity(docs, parameters, text_col, score).where(F.col(f"`{score}`") < 0.5).select(*docs.columns)
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
