@@ -20,6 +20,10 @@ from petrolens.llm.vocabulary import vocabulary_bytes
 from petrolens.session import new_run_dir
 from petrolens.sources.tables import read_table
 
+# Share of lines that near copies have in common.  An edited word changes its whole line, so this
+# lies well below the similarity of word sets by which near copies are found.
+COPY_SHARE = 0.5
+
 
 def toxicity(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not find toxic."""
@@ -29,9 +33,12 @@ def toxicity(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame
 def line_dedup(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Documents without the runs of lines that stand earlier in the corpus.
 
-    A document of which nothing is left goes; ``n_chars`` follows the text."""
-    cut = remove_repeated_lines(docs, count_col="_deleted")
-    changed = F.col("_deleted") > 0
+    A document of which nothing is left goes; ``n_chars`` follows the text.  What near copies have in
+    common stays, or only their few edited lines would be left, which the next stage could not tell
+    from documents of their own."""
+    deleted = max(["deleted", *docs.columns], key=len) + "_lines"  # no column has this name
+    cut = remove_repeated_lines(docs, count_col=deleted, copy_share=COPY_SHARE)
+    changed = F.col(f"`{deleted}`") > 0
     cut = cut.where(~(changed & (F.trim(F.regexp_replace("text", r"\s+", " ")) == "")))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(changed, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
