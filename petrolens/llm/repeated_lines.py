@@ -24,12 +24,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from petrolens.llm.words import hash_spans, texts_of, words_of
+from petrolens.llm.words import hash_spans, texts_of, whole_groups, words_of
 from petrolens.session import work_root
 from petrolens.sources.tables import read_table
 
 MATCH_WORDS = 25
 SURE_WORDS = 40
+_BYTES_AT_ONCE = 3 << 20
 _SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 _SPAN = "array<struct<start: int, end: int>>"
 
@@ -81,6 +82,13 @@ def fingerprints(lines: Lines, match_words: int, sure_words: int) -> tuple[np.nd
     return at, hashes[at]
 
 
+def _few_at_once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of a few MB of ``text``, which bound what a task holds beside them."""
+    for batch in batches:
+        for k, end, _ in whole_groups(texts_of(batch.column("text")), _BYTES_AT_ONCE):
+            yield batch.slice(k, end - k)
+
+
 def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(first, pa.int32()), pa.array(values))
 
@@ -88,7 +96,7 @@ def _lists(values: np.ndarray, first: np.ndarray) -> pa.ListArray:
 def _lined(docs: DataFrame, match_words: int, sure_words: int) -> DataFrame:
     """Line hashes and distinct fingerprints of every document, with all places of each."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             lines = lines_of(batch.column("text"))
             at, hashes = fingerprints(lines, match_words, sure_words)
             text = np.searchsorted(lines.first, at, side="right") - 1
@@ -189,7 +197,7 @@ def repeated_runs(docs: DataFrame, match_words: int = MATCH_WORDS, sure_words: i
 def _without_runs(keyed: DataFrame) -> DataFrame:
     """``doc`` with the lines in ``runs`` cut out of ``text``, and ``cut``, how many there were."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _few_at_once(batches):
             column = batch.column("text")
             texts, lines, kept, cut = texts_of(column), lines_of(column), column.to_pylist(), []
             for i, runs in enumerate(batch.column("runs").to_pylist()):
