@@ -110,7 +110,7 @@ def _merge_batch(spark: SparkSession, paths: StreamPaths, run_date: RunDate):
     return apply
 
 
-def _start(writer, until_caught_up: bool, every: str | None):
+def start_stream(writer, until_caught_up: bool, every: str | None):
     if until_caught_up:
         q = writer.trigger(availableNow=True).start()
         q.awaitTermination()
@@ -133,21 +133,21 @@ def maintain_prices(spark: SparkSession, stream: DataFrame, paths: StreamPaths,
         stream.writeStream.foreachBatch(_merge_batch(spark, paths, run_date))
         .option("checkpointLocation", paths.checkpoint)
     )
-    return _start(writer, until_caught_up, every)
+    return start_stream(writer, until_caught_up, every)
 
 
-def _logged(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+def logged(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """A log or table that a stream writes; empty as long as no record has arrived."""
     return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def _parts(spark: SparkSession, path: str, key: list[str], schema: str) -> DataFrame:
     """Logged parts, each (batch, key) once even if a batch ran twice."""
-    return _logged(spark, path, schema).dropDuplicates(["batch_id", *key])
+    return logged(spark, path, schema).dropDuplicates(["batch_id", *key])
 
 
 def _maintained(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return _logged(spark, paths.table, S.PETROLEUM_PRICES_SCHEMA).select(*S.PETROLEUM_PRICES_COLUMNS)
+    return logged(spark, paths.table, S.PETROLEUM_PRICES_SCHEMA).select(*S.PETROLEUM_PRICES_COLUMNS)
 
 
 def monthly_summary_from_parts(spark: SparkSession, paths: StreamPaths,
@@ -217,7 +217,7 @@ def _batch_folder(path: str, batch_id: int) -> str:
 
 def _run_logged(stream: DataFrame, apply, paths: StreamPaths, until_caught_up: bool, every: str | None = None):
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", paths.checkpoint)
-    return _start(writer, until_caught_up, every)
+    return start_stream(writer, until_caught_up, every)
 
 
 def hourly_arrivals(records: DataFrame) -> DataFrame:
@@ -242,7 +242,7 @@ def price_stream_arrivals_hourly(spark: SparkSession, source_dir: str, root: str
 
     _run_logged(read_price_stream(spark, source_dir), log, paths, until_caught_up)
     sums = [F.sum(c).alias(c) for c in ("n_records", "n_bad_date", "n_bad_value")]
-    per_request = _logged(spark, paths.log, HOURLY_PARTS).groupBy("hour_start", "request_id").agg(*sums)
+    per_request = logged(spark, paths.log, HOURLY_PARTS).groupBy("hour_start", "request_id").agg(*sums)
     return per_request.groupBy("hour_start").agg(*sums, F.count("request_id").alias("n_requests"))
 
 
@@ -282,9 +282,9 @@ def price_stream_null_alerts(spark: SparkSession, source_dir: str, root: str | N
         found.checkpoint().write.mode("overwrite").parquet(_batch_folder(alerts, batch_id))
 
     _run_logged(read_price_stream(spark, source_dir), log, paths, until_caught_up)
-    counts = _logged(spark, paths.log, REQUEST_PARTS).groupBy("request_id").agg(
+    counts = logged(spark, paths.log, REQUEST_PARTS).groupBy("request_id").agg(
         F.min("fetched_at").alias("fetched_at"), *[F.sum(c).alias(c) for c in ("null_value", "null_units", "n_records")])
-    return counts.join(_logged(spark, alerts, ids).select("request_id"), "request_id", "left_semi")
+    return counts.join(logged(spark, alerts, ids).select("request_id"), "request_id", "left_semi")
 
 
 # DuckDB: the final results of the two monitoring streams over the whole table.
