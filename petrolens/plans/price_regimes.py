@@ -7,6 +7,8 @@ level, such that spread within regimes plus a price for each regime is least.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -53,15 +55,15 @@ def cheapest_division(values: np.ndarray, penalty: float) -> list[int]:
     return bounds[::-1]
 
 
-def first_daily_prices(raw: DataFrame) -> DataFrame:
-    """The first usable price, in arrival order, of every series, units and day of raw price records.
+def first_daily_prices(raw: DataFrame, item: Sequence[str] = ("series", "units")) -> DataFrame:
+    """The first usable price, in arrival order, of every ``item`` and day of raw price records.
 
     Usable are finite prices above 0 of records with a date and a series."""
-    parsed = parse_price_records(raw.select(*S.RECORD_ARRIVAL_ORDER, "period", "value", "series", "units"))
+    key = [*item, "date"]
+    parsed = parse_price_records(raw.select(*S.RECORD_ARRIVAL_ORDER, "period", "value", *item))
     usable = parsed.where("series IS NOT NULL AND date IS NOT NULL AND price_usd_per_unit > 0 AND price_usd_per_unit < double('infinity')")
-    columns = ["series", "units", "date"]
-    return keep_first(usable.select(*S.RECORD_ARRIVAL_ORDER, *columns, "price_usd_per_unit"), columns,
-                      S.RECORD_ARRIVAL_ORDER).select(*columns, "price_usd_per_unit")
+    first = keep_first(usable.select(*S.RECORD_ARRIVAL_ORDER, *key, "price_usd_per_unit"), key, S.RECORD_ARRIVAL_ORDER)
+    return first.select(*key, "price_usd_per_unit")
 
 
 def price_regimes(daily: DataFrame, penalty: float = PENALTY) -> DataFrame:

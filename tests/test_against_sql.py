@@ -3,7 +3,19 @@ run by DuckDB over the same raw tables."""
 
 import pytest
 
-from petrolens.plans import cleaning, country_reports, energy_reports, market_reports, price_history, price_reports, price_summaries, quality_reports, steps
+from petrolens.plans import (
+    cleaning,
+    country_reports,
+    energy_drivers,
+    energy_reports,
+    market_reports,
+    price_history,
+    price_index,
+    price_reports,
+    price_summaries,
+    quality_reports,
+    steps,
+)
 from petrolens.streaming import price_stream, silent_series
 from tests.helpers import assert_same_rows, duckdb_over, rows_of
 
@@ -61,6 +73,8 @@ CASES = [
     (price_stream.price_stream_arrivals_hourly, price_stream.PRICE_STREAM_ARRIVALS_HOURLY_SQL),
     (price_stream.price_stream_null_alerts, price_stream.PRICE_STREAM_NULL_ALERTS_SQL),
     (silent_series.price_stream_silent_series, silent_series.PRICE_STREAM_SILENT_SERIES_SQL),
+    (price_index.price_index_monthly, price_index.PRICE_INDEX_MONTHLY_SQL),
+    (energy_drivers.energy_growth_drivers, energy_drivers.ENERGY_GROWTH_DRIVERS_SQL),
     (price_reports.price_series_freshness, price_reports.PRICE_SERIES_FRESHNESS_SQL),
     (energy_reports.energy_code_coverage_by_year, energy_reports.ENERGY_CODE_COVERAGE_BY_YEAR_SQL),
     (energy_reports.energy_self_sufficiency, energy_reports.ENERGY_SELF_SUFFICIENCY_SQL),
@@ -116,6 +130,8 @@ def test_job_matches_sql(spark, sf_mid, job, sql):
     (price_history.price_version_history, price_history.PRICE_VERSION_HISTORY_SQL),
     (price_summaries.price_totals_all_levels, price_summaries.PRICE_TOTALS_ALL_LEVELS_SQL),
     (silent_series.price_stream_silent_series, silent_series.PRICE_STREAM_SILENT_SERIES_SQL),
+    (price_index.price_index_monthly, price_index.PRICE_INDEX_MONTHLY_SQL),
+    (energy_drivers.energy_growth_drivers, energy_drivers.ENERGY_GROWTH_DRIVERS_SQL),
 ])
 def test_job_matches_sql_on_odd_rows(spark, data_root, job, sql):
     """The same on the small copy with NULLs, repeated rows and repeated keys."""
