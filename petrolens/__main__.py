@@ -12,27 +12,33 @@ import argparse
 import sys
 
 from petrolens.plans import (
+    country_names,
     country_reports,
+    energy_drivers,
     energy_estimates,
     energy_reports,
     ingest,
     market_reports,
     price_history,
+    price_index,
     price_models,
+    price_regimes,
     price_reports,
     price_summaries,
     publishing,
     quality_reports,
+    standard_reports,
 )
 from petrolens.session import build_session
-from petrolens.streaming import price_stream
+from petrolens.streaming import price_stream, silent_series
 
 
 def jobs() -> dict:
     """Every job that takes (spark, source_dir), by name."""
     out = {}
-    for module in (price_reports, price_history, price_summaries, energy_reports, energy_estimates, market_reports,
-                   country_reports, quality_reports, price_models, publishing, ingest, price_stream):
+    for module in (price_reports, price_history, price_summaries, price_regimes, price_index, energy_reports, energy_estimates,
+                   energy_drivers, market_reports, country_reports, country_names, quality_reports, price_models,
+                   standard_reports, publishing, ingest, price_stream, silent_series):
         for name in dir(module):
             fn = getattr(module, name)
             if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_"):
