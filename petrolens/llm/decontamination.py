@@ -39,26 +39,40 @@ def _plain(texts: Texts, words: Words, at: int, length: int) -> bytes:
 
 
 class WindowSet:
-    """The windows of a set of items, by length and hash."""
+    """The windows of a set of items: for each length their sorted hashes and first words.
+
+    Words are kept as places in the items' text, so the set takes some five times the
+    memory of that text."""
 
     def __init__(self, items: list[tuple[str | None, str | None]], window: int):
-        texts = texts_of(pa.array([text for _, text in items], pa.large_string()))
-        words = words_of(texts, ALPHANUMERIC)
-        found: dict[int, dict[int, dict[bytes, set]]] = defaultdict(lambda: defaultdict(dict))
-        for i, (item_id, _) in enumerate(items):
-            first, end = words.first[i:i + 2]
-            length = int(min(window, end - first))
-            if length:
-                hashes = run_hashes(words.hashes[first:end], length)
-                for k, h in enumerate(hashes.tolist()):
-                    found[length][h].setdefault(_plain(texts, words, first + k, length), set()).add(item_id)
-        self.windows = {length: dict(by_hash) for length, by_hash in found.items()}
-        self.keys = {length: np.sort(np.fromiter(by_hash, np.uint64, len(by_hash)))
-                     for length, by_hash in self.windows.items()}
-
-    def hits(self, texts: Texts, words: Words) -> Iterator[tuple[int, int, set]]:
-        """First word, length and items of every occurrence, lengths in turn."""
-        for length, keys in self.keys.items():
+        self.item_ids = [item_id for item_id, _ in items]
+        self.texts = texts_of(pa.array([text for _, text in items], pa.large_string()))
+        words = words_of(self.texts, ALPHANUMERIC)
+        place = np.min_scalar_type(len(self.texts.data))
+        self.words = Words(words.starts.astype(place), words.ends.astype(place), words.first, words.hashes[:0])
+        lengths = np.minimum(np.diff(words.first), window)
+        of_word = np.repeat(lengths, np.diff(words.first))
+        left = np.repeat(words.first[1:], np.diff(words.first)) - np.arange(len(of_word))
+        self.windows = {}
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            at = np.flatnonzero((of_word == length) & (left >= length))
+            hashes = run_hashes(words.hashes, length)[at]
+            order = np.argsort(hashes)
+            self.windows[length] = hashes[order], at[order].astype(place)
+
+    def _items(self, length: int, window_hash: int, plain: bytes) -> frozenset:
+        """Ids of the items that hold the window ``plain``."""
+        keys, places = self.windows[length]
+        low, high = (np.searchsorted(keys, np.uint64(window_hash), side) for side in ("left", "right"))
+        same = [at for at in places[low:high].tolist() if _plain(self.texts, self.words, at, length) == plain]
+        return frozenset(self.item_ids[i] for i in np.searchsorted(self.words.first, same, side="right") - 1)
+
+    def hits(self, texts: Texts, words: Words) -> Iterator[tuple[int, int, frozenset]]:
+        """First word, length and items of every occurrence, lengths in turn.
+
+        Windows in the same items share one set, so a passage of many items is held once."""
+        sets: dict[frozenset, frozenset] = {}
+        for length, (keys, _) in self.windows.items():
             hashes = run_hashes(words.hashes, length)
             marked = np.zeros(1 << _FILTER_BITS, dtype=bool)
             shift = np.uint64(64 - _FILTER_BITS)
@@ -67,10 +81,14 @@ class WindowSet:
             place = np.minimum(np.searchsorted(keys, hashes[likely]), len(keys) - 1)
             likely = likely[keys[place] == hashes[likely]]
             owner = np.searchsorted(words.first, likely, side="right") - 1
+            known: dict[bytes, frozenset] = {}
             for at in likely[words.first[owner + 1] >= likely + length].tolist():
-                items = self.windows[length][int(hashes[at])].get(_plain(texts, words, at, length))
-                if items:
-                    yield at, length, items
+                plain = _plain(texts, words, at, length)
+                if plain not in known:
+                    ids = self._items(length, int(hashes[at]), plain)
+                    known[plain] = sets.setdefault(ids, ids)
+                if known[plain]:
+                    yield at, length, known[plain]
 
 
 def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -91,10 +109,10 @@ def _hit_columns(column: pa.Array, windows: WindowSet) -> tuple[list, list, list
     for at, length, ids in windows.hits(texts, words):
         i = int(np.searchsorted(words.first, at, side="right")) - 1
         spans[i].append((at - int(words.first[i]), at - int(words.first[i]) + length))
-        items[i] |= ids
+        items[i].add(ids)
     every = range(len(texts))
     return (np.diff(words.first).tolist(), [_merge(spans[i]) if i in spans else [] for i in every],
-            [sorted(x for x in items[i] if x is not None) if i in items else [] for i in every])
+            [sorted(x for x in frozenset().union(*items[i]) if x is not None) if i in items else [] for i in every])
 
 
 def _parts(benchmark: DataFrame, id_col: str, text_col: str, set_bytes: int) -> Iterator[list]:

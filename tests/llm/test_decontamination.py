@@ -1,6 +1,8 @@
+import pickle
+import random
 import re
 
-from petrolens.llm.decontamination import contaminated_spans, remove_contaminated
+from petrolens.llm.decontamination import WindowSet, contaminated_spans, remove_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -55,3 +57,10 @@ def test_empty_tables(spark):
     assert contaminated_spans(docs.limit(0), items).count() == 0
     assert all(not r.item_ids for r in contaminated_spans(docs, items.limit(0)).collect())
     assert remove_contaminated(docs, items.limit(0)).count() == len(DOCS)
+
+
+def test_the_window_set_takes_a_few_times_its_text():
+    drawn = random.Random(1)
+    items = [(str(i), " ".join(f"{drawn.getrandbits(20):x}" for _ in range(100))) for i in range(3000)]
+    size = sum(len(text) for _, text in items)
+    assert len(pickle.dumps(WindowSet(items, 10))) < 6 * size
