@@ -62,12 +62,25 @@ def build(vectors: np.ndarray, points: np.ndarray | None = None, centre: int = 0
     return node
 
 
+def _longest(vectors: np.ndarray) -> float:
+    return float(np.sqrt(np.einsum("ij,ij->i", vectors, vectors).max(initial=0)))
+
+
 class Search:
-    """The ``k`` highest products of each query with the candidates, ties to the smaller id."""
+    """The ``k`` highest products of each query with the candidates, ties to the smaller id.
+
+    Vectors hold whole numbers.  Their products are exact: computed as doubles while these can
+    hold them, and as 64-bit integers above.  ``NONE`` is the score of a place without candidate."""
+
+    NONE = -(2 ** 63 - 1)
 
     def __init__(self, queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
         self.queries, self.query_ids, self.vectors, self.ids = queries, query_ids, vectors, ids
-        self.scores = np.full((len(queries), k), -np.inf)
+        highest = _longest(queries) * _longest(vectors)
+        if highest >= 2 ** 63:
+            raise ValueError("products of these vectors do not fit in 64 bits")
+        self.number = np.float64 if highest < 2 ** 53 else np.int64
+        self.scores = np.full((len(queries), k), self.NONE, self.number)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
         self.compared = 0
         if len(queries) and len(vectors):
@@ -81,8 +94,8 @@ class Search:
     def _compare_some(self, asked: np.ndarray, held: np.ndarray) -> None:
         self.compared += len(asked) * len(held)
         ids = self.ids[held]
-        products = self.queries[asked] @ self.vectors[held].T
-        products[self.query_ids[asked][:, None] == ids] = -np.inf
+        products = self.queries[asked].astype(self.number, copy=False) @ self.vectors[held].astype(self.number, copy=False).T
+        products[self.query_ids[asked][:, None] == ids] = self.NONE
         better = products.max(axis=1) >= self.scores[asked, -1]
         rows = asked[better]
         scores = np.concatenate([self.scores[rows], products[better]], axis=1)
@@ -114,6 +127,6 @@ class Search:
         """The highest product that any query below ``q`` can have below each of ``nodes``."""
         centres = np.stack([r.centre for r in nodes])
         radii = np.array([r.radius for r in nodes])
-        best = (centres @ q.centre + q.radius * np.sqrt(np.einsum("ij,ij->i", centres, centres))
-                + radii * (np.linalg.norm(q.centre) + q.radius))
-        return best + 1e-9 * np.abs(best)
+        lengths, length = np.sqrt(np.einsum("ij,ij->i", centres, centres)), np.linalg.norm(q.centre)
+        best = centres @ q.centre + q.radius * lengths + radii * (length + q.radius)
+        return best + 1e-12 * (lengths + radii) * (length + q.radius)  # covers rounding

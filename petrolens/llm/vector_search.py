@@ -42,7 +42,8 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = K) -> Data
     doubles).  Equal scores go to the smaller id.  A query is not compared with
     rows that have its own id.  Repeated rows count once; rows without an id or
     vector take no part.  Vectors of different length are compared as if the
-    shorter one ended in zeros."""
+    shorter one ended in zeros.  Scores are exact; the job fails if one could
+    pass 64 bits."""
     queries, vectors = (t.select("vec_id", "vector").dropna().distinct() for t in (queries, vectors))
     n_queries, n_vectors = (max(1, -(-t.count() // size)) for t, size in ((queries, QUERY_BLOCK), (vectors, CANDIDATE_BLOCK)))
 
@@ -57,7 +58,7 @@ def highest_products(queries: DataFrame, vectors: DataFrame, k: int = K) -> Data
         q, v = (np.pad(m, ((0, 0), (0, width - m.shape[1]))) for m in (q, v))
         ids = np.asarray(asked["vec_id"])
         result = Search(q, ids, v, np.asarray(held["vec_id"]), k)
-        real = np.isfinite(result.scores)
+        real = result.scores != Search.NONE
         return pa.table({"query_id": np.repeat(ids, real.sum(axis=1)), "vec_id": result.found[real],
                          "score": result.scores[real].astype(np.int64)})
 

@@ -22,6 +22,16 @@ def test_trees_prune_and_find_what_all_products_show():
     assert search.compared < 0.9 * len(asked) * len(ids)
 
 
+def test_products_that_doubles_cannot_hold_are_exact():
+    random = np.random.default_rng(3)
+    vectors = 2.0 ** 28 + random.integers(0, 3, (300, 5))
+    ids = np.arange(300)
+    search = Search(vectors[:40], ids[:40], vectors, ids, 5)
+    want = list(by_hand(list(zip(ids[:40], vectors.astype(np.int64))), ids, vectors.astype(np.int64), 5))
+    assert search.found.ravel().tolist() == [j for *_, j, _ in want]
+    assert search.scores.ravel().tolist() == [score for *_, score in want]
+
+
 def test_blocks_and_odd_rows(spark, monkeypatch):
     monkeypatch.setattr("petrolens.llm.vector_search.CANDIDATE_BLOCK", 40)
     monkeypatch.setattr("petrolens.llm.vector_search.QUERY_BLOCK", 7)
