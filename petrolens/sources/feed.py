@@ -49,14 +49,24 @@ def _text(v) -> str | None:
     return json.dumps(v, ensure_ascii=False)
 
 
+def decoded(body: str) -> object:
+    """The JSON document of a body, with numbers as written."""
+    return json.loads(body, parse_float=str, parse_int=str, parse_constant=str)
+
+
 def body_records(status: int | None, body: str | None) -> tuple[str, list[list[str | None]]]:
     """Outcome of one response and the field texts of each of its records."""
     if status != 200:
         return BAD_STATUS, []
     try:
-        doc = json.loads(body, parse_float=str, parse_int=str, parse_constant=str)
+        doc = decoded(body)
     except (TypeError, ValueError):
         return BROKEN_JSON, []
+    return document_records(doc)
+
+
+def document_records(doc: object) -> tuple[str, list[list[str | None]]]:
+    """As ``body_records``, for a body decoded with its numbers as texts."""
     resp = doc.get("response") if isinstance(doc, dict) else None
     data = resp.get("data") if isinstance(resp, dict) else None
     if not isinstance(data, list):

@@ -2,25 +2,30 @@
 
 A capped answer looks like a whole one: only its ``total`` tells that records are
 missing.  The first page gives that number and the size of a page.  From them
-every page is planned as one partition, so pages are fetched side by side and a
-lost task fetches its own page again, for the same positions.
+every page is planned.  Pages are fetched side by side, and a lost task fetches its
+own pages again, for the same positions.  A long feed gives a task several pages, one
+after the other, so the number of tasks and files stays bounded.
 """
 
 from __future__ import annotations
 
-import json
 import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from petrolens.schemas import RAW_PRICE_FIELDS
 from petrolens.session import new_run_dir
-from petrolens.sources.feed import OK, Fetch, body_records, http_get
+from petrolens.sources.feed import OK, Fetch, decoded, document_records, http_get
 
 FEED_SCHEMA = "feed_pos bigint, " + ", ".join(f"{c} string" for c in RAW_PRICE_FIELDS)
+_ARROW_SCHEMA = pa.schema([("feed_pos", pa.int64()), *((c, pa.string()) for c in RAW_PRICE_FIELDS)])
+
+# Tasks that read a feed, at most.
+MAX_TASKS = 1000
 
 
 class FeedError(RuntimeError):
@@ -28,13 +33,20 @@ class FeedError(RuntimeError):
 
 
 @dataclass
-class Page(InputPartition):
+class Page:
     """A page to fetch: where it starts and how many records it must hold."""
 
     offset: int
     n_records: int
 
 
+@dataclass
+class Pages(InputPartition):
+    """The pages that one task fetches."""
+
+    pages: list[Page]
+
+
 @dataclass(frozen=True)
 class PagedFeed:
     """Where a feed is and how to ask for its pages.
@@ -69,11 +81,12 @@ class PagedFeed:
         raise FeedError(self._hidden(f"page at {offset}: {problem}"))
 
     def _read(self, offset: int, body: str) -> tuple[int, list[list[str | None]]]:
-        outcome, records = body_records(200, body)
         try:
-            total = int(json.loads(body)["response"]["total"])
+            doc = decoded(body)
+            total = _whole_number(doc["response"]["total"])
         except (KeyError, TypeError, ValueError):
-            total = -1
+            doc, total = None, -1
+        outcome, records = document_records(doc)
         if total < 0 or (total > offset and outcome != OK):
             raise FeedError(f"page at {offset}: no records or no total in the answer")
         return total, records
@@ -84,8 +97,7 @@ class PagedFeed:
     def pages(self) -> list[Page]:
         """Every page of the feed, planned from its first one."""
         total, records = self.page(0)
-        size = len(records)
-        return [Page(offset, min(size, total - offset)) for offset in range(0, total, size)] if total else []
+        return planned(total, len(records))
 
     def read(self, page: Page, total: int) -> Iterator[tuple]:
         """The records of a page with their positions in the whole feed."""
@@ -98,18 +110,35 @@ class PagedFeed:
             yield (page.offset + k, *fields)
 
 
+def _whole_number(text: str) -> int:
+    try:
+        return int(text)
+    except ValueError:
+        return int(float(text))
+
+
+def planned(total: int, size: int) -> list[Page]:
+    """The pages of ``size`` records that hold ``total`` records."""
+    return [Page(offset, min(size, total - offset)) for offset in range(0, total, size)] if total else []
+
+
 def _source_of(feed: PagedFeed) -> type[DataSource]:
     """A Spark data source over one feed.  The feed is part of the class, so no option shows the key."""
     class Reader(DataSourceReader):
         def __init__(self) -> None:
-            self.planned = feed.pages()
-            self.total = sum(page.n_records for page in self.planned)
+            # Every task gets a copy of the reader, so it holds two numbers and not the list of pages.
+            self.total, records = feed.page(0)
+            self.size = len(records)
 
         def partitions(self) -> list[InputPartition]:
-            return self.planned or [Page(0, 0)]
-
-        def read(self, partition: Page) -> Iterator[tuple]:
-            return feed.read(partition, self.total) if partition.n_records else iter(())
+            pages = planned(self.total, self.size)
+            at_once = max(1, -(-len(pages) // MAX_TASKS))
+            return [Pages(pages[k:k + at_once]) for k in range(0, len(pages), at_once)] or [Pages([])]
+
+        def read(self, partition: Pages) -> Iterator[pa.RecordBatch]:
+            for page in partition.pages:
+                columns = zip(*feed.read(page, self.total))
+                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, _ARROW_SCHEMA)], schema=_ARROW_SCHEMA)
 
     class Source(DataSource):
         @classmethod

@@ -4,7 +4,9 @@ import json
 import os
 
 import pytest
+from pyspark import cloudpickle
 
+from petrolens.sources import paged_feed
 from petrolens.sources.paged_feed import FeedError, PagedFeed, fetch_all_pages
 
 KEY = "made-up-key-42"
@@ -63,3 +65,19 @@ def test_errors_hide_the_key():
         PagedFeed("https://feed.invalid/{offset}", KEY, fetch, tries=2, pause=0.0).page(0)
     assert KEY not in str(e.value) and "***" in str(e.value)
     assert e.value.__context__ is None and KEY not in repr(e.value)
+
+
+def test_a_longer_feed_gives_no_larger_reader_and_a_bounded_number_of_tasks(scratch, monkeypatch):
+    monkeypatch.setattr(paged_feed, "MAX_TASKS", 4)
+    readers = [paged_feed._source_of(_feed(scratch, n))({}).reader(None) for n in (10, 9_998)]
+    short, long = (len(cloudpickle.dumps(vars(reader))) for reader in readers)
+    assert long <= short + 8
+    tasks = readers[1].partitions()
+    assert len(tasks) == 4
+    assert [(p.offset, p.n_records) for task in tasks for p in task.pages] == [(k, min(5, 9_998 - k)) for k in range(0, 9_998, 5)]
+
+
+def test_tasks_with_several_pages_return_every_record(spark, scratch, monkeypatch):
+    monkeypatch.setattr(paged_feed, "MAX_TASKS", 2)
+    found = fetch_all_pages(spark, _feed(scratch, 23), os.path.join(scratch, "landed"))
+    assert sorted((r.feed_pos, r.period) for r in found.collect()) == [(k, f"day {k}") for k in range(23)]
