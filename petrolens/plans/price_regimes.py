@@ -36,22 +36,33 @@ def cheapest_division(values: np.ndarray, penalty: float) -> list[int]:
     The cheapest division of the first ``t`` values extends that of the first ``s``
     by one run, so each ``t`` looks at the earlier ``s``.  An ``s`` from which the run
     up to ``t`` alone costs more than all of ``t``'s division can never win again and is
-    left out from then on, which keeps the candidates few."""
+    left out from then on, which keeps the candidates few.  The sums at the candidates
+    are held side by side, since looking them up for each ``t`` took most of the time."""
     n = len(values)
     centred = values - values.mean() if n else values
     total, squares = (np.append(0.0, np.cumsum(x)) for x in (centred, centred * centred))
-    cost, runs, before = np.zeros(n + 1), np.zeros(n + 1, np.int64), np.zeros(n + 1, np.int64)
-    starts = np.zeros(1, np.int64)
-    for t in range(1, n + 1):
-        spread = squares[t] - squares[starts] - (total[t] - total[starts]) ** 2 / (t - starts)
-        up_to = cost[starts] + np.maximum(spread, 0.0)
-        cheapest = np.flatnonzero(up_to <= up_to.min() + _EQUAL_COST)
-        best = cheapest[np.argmin(runs[starts[cheapest]])]
-        cost[t], runs[t], before[t] = up_to[best] + penalty, runs[starts[best]] + 1, starts[best]
-        starts = np.append(starts[up_to <= cost[t] + _EQUAL_COST], t)
+    before = [0] * (n + 1)
+    candidates, held = np.zeros((5, n + 1)), 1
+    for t, (total_t, squares_t) in enumerate(zip(total[1:].tolist(), squares[1:].tolist()), 1):
+        start, total_s, squares_s, cost, runs = candidates[:, :held]
+        moved = total_t - total_s
+        up_to = cost + np.maximum(squares_t - squares_s - moved * moved / (t - start), 0.0)
+        best = int(up_to.argmin())
+        equal = up_to <= up_to[best] + _EQUAL_COST
+        if np.count_nonzero(equal) > 1:
+            cheapest = np.flatnonzero(equal)
+            best = int(cheapest[runs[cheapest].argmin()])
+        before[t] = int(start[best])
+        cost_t, runs_t = float(up_to[best]) + penalty, runs[best] + 1
+        kept = up_to <= cost_t + _EQUAL_COST
+        n_kept = int(np.count_nonzero(kept))
+        if n_kept < held:
+            candidates[:, :n_kept] = candidates[:, :held][:, kept]
+        candidates[:, n_kept] = t, total_t, squares_t, cost_t, runs_t
+        held = n_kept + 1
     bounds = [n]
     while bounds[-1] > 0:
-        bounds.append(int(before[bounds[-1]]))
+        bounds.append(before[bounds[-1]])
     return bounds[::-1]
 
 

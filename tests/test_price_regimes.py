@@ -28,6 +28,15 @@ def test_no_other_division_is_cheaper(seed):
     assert len(found) == min(len(b) for b in every if _cost(values, b, 0.05) <= least + 1e-10)
 
 
+def test_long_series_are_divided_as_cheaply_as_by_looking_at_every_start():
+    rng = np.random.default_rng(5)
+    values = rng.normal(0, 0.1, 200) + np.repeat(rng.normal(0, 0.3, 5), 40)
+    least = [0.0]
+    for t in range(1, len(values) + 1):
+        least.append(min(least[s] + _cost(values, [s, t], 0.05) for s in range(t)))
+    assert _cost(values, cheapest_division(values, 0.05), 0.05) == pytest.approx(least[-1], abs=1e-8)
+
+
 def test_equal_costs_give_the_fewest_runs():
     # Two values a distance d apart cost d * d / 2 as one run, here exactly one more penalty.
     assert cheapest_division(np.array([0.0, 0.5]), 0.125) == [0, 2]
