@@ -34,6 +34,8 @@ EMPTY_DATA = "empty_data"
 QUARANTINE_REASONS = [BAD_STATUS, BROKEN_JSON, NO_DATA_ARRAY]
 
 RECORDS_AT_ONCE = 5_000
+# Text of bodies that one task should parse at most; a task's Python holds some times as much.
+BYTES_PER_TASK = 32 << 20
 
 PARSED_SCHEMA = (
     "request_id bigint, requested_at timestamp_ntz, record_pos int, "
@@ -109,13 +111,13 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     """Landed responses -> one row per record (``outcome = 'ok'``) plus one
     row per unusable or empty body (its ``outcome``, no fields).
 
-    Rows equal in every column are read once.
+    Rows equal in every column are read once.  The number of tasks follows the
+    length of all bodies, so more responses take more tasks, not larger ones.
     """
-    return (
-        responses.select("request_id", "requested_at", "http_status", "body")
-        .distinct()
-        .mapInPandas(_unnest, PARSED_SCHEMA)
-    )
+    bodies = responses.select("request_id", "requested_at", "http_status", "body")
+    n_bytes = bodies.agg(F.sum(F.octet_length("body"))).first()[0] or 0
+    n_tasks = max(responses.sparkSession.sparkContext.defaultParallelism, -(-n_bytes // BYTES_PER_TASK))
+    return bodies.repartition(n_tasks, *bodies.columns).distinct().mapInPandas(_unnest, PARSED_SCHEMA)
 
 
 def records_of(parsed: DataFrame) -> DataFrame:

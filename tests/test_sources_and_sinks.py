@@ -60,6 +60,16 @@ def test_parse_responses_reads_repeated_rows_once(spark):
     assert bad == [(2, "http_status"), (3, "broken_json")]
 
 
+def test_more_bodies_take_more_tasks_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(feed, "BYTES_PER_TASK", 100)
+    body = json.dumps({"response": {"data": [{"period": "2023-04-30", "value": 1.5}]}})
+    rows = [(k, dt.datetime(2023, 5, 1, 10, k % 60), 200, body) for k in range(100)]
+    df = spark.createDataFrame(rows, "request_id long, requested_at timestamp_ntz, http_status int, body string")
+    parsed = feed.parse_responses(df)
+    assert parsed.rdd.getNumPartitions() == max(spark.sparkContext.defaultParallelism, len(body))
+    assert feed.records_of(parsed).count() == 100
+
+
 def test_fetch_lands_each_request_once_without_the_key(spark, scratch):
     key = "made-up-key-for-this-test"
 
