@@ -16,13 +16,14 @@ from pyspark.sql import types as T
 
 from petrolens import schemas as S
 from petrolens.functions.calendar import calendar_columns, month_start
-from petrolens.operators.dedup import distinct_rows, keep_first
+from petrolens.operators.dedup import distinct_rows
 from petrolens.operators.projection import project_fields as project
 from petrolens.operators.projection import rename_columns as rename
 from petrolens.plans.cleaning import (
     DUCKDB_PARSED_PRICE_RECORDS_SQL,
     ENERGY_METRICS_SQL,
     energy_metrics,
+    first_records_by_date,
     lower_case_columns,
     parse_price_records,
     run_date_literal,
@@ -258,7 +259,7 @@ def dedup_keep_first(spark: SparkSession, source_dir: str) -> DataFrame:
     """The first valid record per (date, product, area_name) in arrival order."""
     valid = parse_price_records(_records(spark, source_dir)).where(
         F.col("date").isNotNull() & F.col("price_usd_per_unit").isNotNull())
-    return keep_first(valid, S.PRICE_KEY, S.RECORD_ARRIVAL_ORDER)
+    return first_records_by_date(valid, S.RECORD_ARRIVAL_ORDER)
 
 
 DEDUP_KEEP_FIRST_SQL = _parsed("""

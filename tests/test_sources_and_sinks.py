@@ -4,6 +4,7 @@ import datetime as dt
 import io
 import json
 import os
+import re
 import zipfile
 
 import pyarrow.parquet as pq
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from petrolens import schemas as S
-from petrolens.plans import publishing
+from petrolens.plans import cleaning, publishing
 from petrolens.plans.cleaning import clean_energy, clean_prices, petroleum_prices
 from petrolens.sinks.merge import backfill, merge_first_wins, read_prices, upsert
 from petrolens.sinks.tables import cluster_by_date, publish_table, write_version
@@ -205,6 +206,30 @@ def test_date_layout_files_hold_disjoint_sorted_ranges(spark, sf_small, scratch)
     assert_same_rows(rows_of(spark.read.parquet(path)), rows_of(prices))
 
 
+def test_prices_are_cleaned_and_laid_out_by_date_in_one_shuffle(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(cleaning, "RECORDS_PER_TASK", 300)
+    raw = spark.read.parquet(os.path.join(sf_small, "price_records.parquet"))
+    laid_out = clean_prices(raw, "2024-01-01", by_date=True)
+    plan = laid_out._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"[+:]- Exchange ", plan)) == 1
+    assert_same_rows(rows_of(laid_out), rows_of(clean_prices(raw, "2024-01-01")))
+    parts = laid_out.rdd.mapPartitions(lambda rows: [[r["date"] for r in rows]]).collect()
+    assert len(parts) > 5 and max(map(len, parts)) <= 600
+    assert all(dates == sorted(dates) for dates in parts)
+
+
+def test_records_of_one_price_stay_together_when_their_date_is_spread(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "RECORDS_PER_TASK", 10)
+    rows = [(k, f"P{k % 20}", None if k % 3 else "A") for k in range(200)]
+    records = spark.createDataFrame(rows, "k int, product string, area_name string").selectExpr("DATE '2024-01-05' AS date", "*")
+    first = {}
+    for k, product, area in rows:
+        first.setdefault((product, area), k)
+    found = cleaning.first_records_by_date(records, ["k"])
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted(r["k"] for r in found.collect()) == sorted(first.values())
+
+
 def test_refresh_replaces_all_three_and_is_repeatable(spark, sf_small, scratch):
     out = {r["table_name"]: tuple(r) for r in publishing.refresh(spark, sf_small, "2024-01-01", scratch).collect()}
     assert set(out) == {"petroleum_prices", "energy_metrics", "geogist"}
