@@ -10,10 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from petrolens import schemas as S
 from petrolens.plans import energy_reports, price_reports
-from petrolens.plans.cleaning import energy_metrics, petroleum_prices
+from petrolens.plans.cleaning import clean_prices, energy_metrics
 from petrolens.plans.price_reports import RunDate
 from petrolens.session import new_run_dir
 from petrolens.sinks.tables import publish_tables, write_version
+from petrolens.sources.tables import PRICE_RECORDS, read_table
 
 # Stored table -> the cleaned table it reads and its report.
 REPORTS = {
@@ -45,7 +46,7 @@ def standard_reports(spark: SparkSession, source_dir: str, run_date: RunDate = N
                      table_root: str | None = None, database: str | None = None) -> DataFrame:
     """Clean the prices and energy figures of ``source_dir`` and store the nine standard reports over them."""
     stage = new_run_dir(spark, "standard-reports")
-    tables = {S.PRICES_TABLE: petroleum_prices(spark, source_dir, run_date), S.ENERGY_TABLE: energy_metrics(spark, source_dir, run_date)}
+    tables = {S.PRICES_TABLE: clean_prices(read_table(spark, source_dir, PRICE_RECORDS), run_date, by_date=True), S.ENERGY_TABLE: energy_metrics(spark, source_dir, run_date)}
     cleaned = {name: spark.read.parquet(write_version(df, stage, name)) for name, df in tables.items()}
     return store_reports(spark, cleaned, table_root, database)
 
