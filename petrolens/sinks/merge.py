@@ -8,6 +8,7 @@ the same batch again appends nothing.
 
 ``backfill`` loads a long history in fetch-time batches with a progress log
 of committed batches, so a stopped load resumes after the last committed one.
+The records are dealt into their batches first, so each batch reads only its own.
 
 Incrementally maintained tables are partitioned by calendar year and month of
 ``date``.  A batch looks up existing keys only in the partitions of the months
@@ -27,8 +28,8 @@ from pyspark.sql import functions as F
 
 from petrolens import schemas as S
 from petrolens.operators.joins import BROADCAST_MAX_ROWS
-from petrolens.plans.cleaning import clean_prices
-from petrolens.session import path_exists
+from petrolens.plans.cleaning import RECORDS_PER_TASK, clean_prices
+from petrolens.session import new_run_dir, path_exists, work_root
 from petrolens.sinks.tables import cluster_by_date
 
 log = logging.getLogger(__name__)
@@ -45,7 +46,14 @@ def _same_key(left: DataFrame, right: DataFrame) -> F.Column:
 TABLE_PARTITIONS = ["year", "month"]
 
 
-def append_prices(df: DataFrame, path: str) -> int:
+def _append(rows: DataFrame, path: str) -> int:
+    seen = Observation(f"appended-{uuid.uuid4().hex[:8]}")
+    counted = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
+    counted.write.mode("append").partitionBy(*TABLE_PARTITIONS).parquet(path)
+    return int(seen.get["rows"])
+
+
+def append_prices(df: DataFrame, path: str, by_date: bool = False) -> int:
     """Append cleaned price rows to the month-partitioned table at ``path``;
     returns the number of rows appended.
 
@@ -53,19 +61,14 @@ def append_prices(df: DataFrame, path: str) -> int:
     range -- a few month folders -- instead of a small file into every month it
     happens to hold.  The rows are persisted for the count per date and the
     write, so they are computed once, and counted by an observation on the
-    write itself.
+    write itself.  Rows that come in date ranges (``by_date``) are written as they are.
     """
-    rows = df.select(*S.PETROLEUM_PRICES_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    seen = Observation(f"appended-{uuid.uuid4().hex[:8]}")
+    rows = df.select(*S.PETROLEUM_PRICES_COLUMNS)
+    if by_date:
+        return _append(rows, path)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        (
-            cluster_by_date(rows)
-            .observe(seen, F.count(F.lit(1)).alias("rows"))
-            .write.mode("append")
-            .partitionBy(*TABLE_PARTITIONS)
-            .parquet(path)
-        )
-        return int(seen.get["rows"])
+        return _append(cluster_by_date(rows), path)
     finally:
         rows.unpersist()
 
@@ -75,41 +78,62 @@ def read_prices(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(S.PETROLEUM_PRICES_SCHEMA).parquet(path).select(*S.PETROLEUM_PRICES_COLUMNS)
 
 
-def _months_of(batch: DataFrame) -> tuple[list[int], int]:
-    """The batch's months (as year * 100 + month) and its number of rows, in one pass."""
-    per_month = batch.groupBy((F.col("year") * 100 + F.col("month")).alias("ym")).count().collect()
-    return [r["ym"] for r in per_month], sum(r["count"] for r in per_month)
+def _month() -> F.Column:
+    return F.col("year") * 100 + F.col("month")
+
+
+def _split_months(batch: DataFrame, max_rows: int) -> tuple[list[int], list[int]]:
+    """The batch's months (as year * 100 + month): those with the fewest rows, ``max_rows`` together, and the others."""
+    few, many, n_rows = [], [], 0
+    for month, n in sorted(batch.groupBy(_month().alias("ym")).count().collect(), key=lambda r: (r[1], r[0])):
+        n_rows += n
+        (few if n_rows <= max_rows else many).append(month)
+    return few, many
+
+
+def _present_keys(batch: DataFrame, existing: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
+    """Keys of ``batch`` that ``existing`` has, and whether they are few enough to be broadcast.
+
+    Only the existing partitions of the batch's months are read.  A batch has most of its rows in its
+    latest months and late ones in many others.  The keys of the months with few rows are
+    broadcast, so that the table's keys are shuffled only for the others."""
+    few, many = _split_months(batch, max_rows)
+
+    def found(months: list[int], small: bool) -> DataFrame:
+        keys = batch.where(_month().isin(months)).select(*S.PRICE_KEY).alias("b")
+        table = existing.where(_month().isin(months)).select(*S.PRICE_KEY).alias("t")
+        return table.join(F.broadcast(keys) if small else keys, _same_key(table, keys), "left_semi")
+
+    if not many:
+        return found(few, True), True
+    work_root(batch.sparkSession)
+    present = found(few, True).union(found(many, False)).checkpoint()
+    return present, present.count() <= max_rows
+
+
+def _without(batch: DataFrame, present: DataFrame, small: bool) -> DataFrame:
+    b, p = batch.alias("n"), present.alias("p")
+    return b.join(F.broadcast(p) if small else p, _same_key(b, p), "left_anti")
 
 
 def new_keys_only(batch: DataFrame, existing: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Rows of ``batch`` (cleaned) whose key is not in ``existing``.
 
-    Only the existing partitions of the batch's months are read.  The batch
-    keys are matched against them with a semi-join, and the few matching keys
-    then filter the batch with an anti-join.  Both small sides hold at most
-    one row per batch key (the table has one row per key), so the batch's
-    row count bounds them: they are broadcast when it is at most
-    ``max_rows``, and otherwise every side is shuffled on the key.
-    """
-    months, n_rows = _months_of(batch)
-    small = n_rows <= max_rows
-    existing = existing.where((F.col("year") * 100 + F.col("month")).isin(months))
-    keys = batch.select(*S.PRICE_KEY).alias("b")
-    table = existing.select(*S.PRICE_KEY).alias("t")
-    present = table.join(F.broadcast(keys) if small else keys, _same_key(table, keys), "left_semi").alias("p")
-    b = batch.alias("n")
-    return b.join(F.broadcast(present) if small else present, _same_key(b, present), "left_anti")
+    Sides of at most ``max_rows`` rows are broadcast, larger ones shuffled on the key."""
+    return _without(batch, *_present_keys(batch, existing, max_rows))
 
 
-def merge_first_wins(spark: SparkSession, table_path: str, batch: DataFrame) -> int:
+def merge_first_wins(spark: SparkSession, table_path: str, batch: DataFrame, by_date: bool = False) -> int:
     """Append the batch's new keys to the Parquet table at ``table_path``.
 
-    ``batch`` must already be cleaned (one row per key).  Returns the number of
+    ``batch`` must already be cleaned (one row per key); ``by_date`` says that it comes in
+    date ranges, which then need no further shuffle.  Returns the number of
     rows appended; a repeated batch appends none.
     """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return append_prices(new_keys_only(batch, read_prices(spark, table_path)), table_path)
+        present, small = _present_keys(batch, read_prices(spark, table_path), BROADCAST_MAX_ROWS)
+        return append_prices(_without(batch, present, small), table_path, by_date and small)
     finally:
         batch.unpersist()
 
@@ -151,11 +175,32 @@ def _before(raw: DataFrame, end: dt.datetime) -> DataFrame:
     return raw.where(F.col("fetched_at") < F.lit(end.isoformat(sep=" ")).cast("timestamp_ntz"))
 
 
+def _record_checksum(columns: list[str]) -> F.Column:
+    return F.xxhash64(*columns) % (1 << 31)
+
+
 def _content(records: DataFrame) -> tuple[int, int]:
-    count, checksum = records.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*records.columns) % (1 << 31))).first()
+    count, checksum = records.agg(F.count(F.lit(1)), F.sum(_record_checksum(records.columns))).first()
     return count, checksum or 0
 
 
+# Fewer records than this are not worth a task of their own.
+LEAST_PER_TASK = 10_000
+
+
+def _deal_into_batches(raw: DataFrame, start: dt.datetime, end: dt.datetime, months: int) -> tuple[DataFrame, dict]:
+    """The records fetched from ``start`` until before ``end``, stored by their number of batch in
+    ``load_batch``, and the count and checksum of each batch."""
+    path = new_run_dir(raw.sparkSession, "price-batches")
+    since = F.year("fetched_at") * 12 + F.month("fetched_at") - (start.year * 12 + start.month)
+    part = _before(raw, end).where(F.col("fetched_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
+    numbered = part.select("*", F.floor(since / months).cast("int").alias("load_batch"), _record_checksum(raw.columns).alias("checksum"))
+    numbered.write.partitionBy("load_batch").parquet(path)
+    dealt = raw.sparkSession.read.parquet(path)
+    contents = dealt.groupBy("load_batch").agg(F.count(F.lit(1)), F.sum("checksum")).collect()
+    return dealt, {batch: (count, checksum) for batch, count, checksum in contents}
+
+
 def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_dir: str,
              batch_months: int = 3, run_date: dt.date | str | None = None,
              max_batches: int | None = None) -> DataFrame:
@@ -182,16 +227,18 @@ def backfill(spark: SparkSession, raw: DataFrame, table_path: str, progress_dir:
     if not path_exists(spark, path):
         append_prices(spark.createDataFrame([], S.PETROLEUM_PRICES_SCHEMA), path)
     records, checksum = (done["records"], done["checksum"]) if done else (0, 0)
-    applied = 0
-    while start <= last and (max_batches is None or applied < max_batches):
-        end = min(next_range_end(start, batch_months), last + dt.timedelta(microseconds=1))
-        part = _before(raw, end).where(F.col("fetched_at") >= F.lit(start.isoformat(sep=" ")).cast("timestamp_ntz"))
-        n = merge_first_wins(spark, path, clean_prices(part, run_date))
-        own = _content(part)
+    ends = []
+    while (ends or [start])[-1] <= last and (max_batches is None or len(ends) < max_batches):
+        ends.append(min(next_range_end((ends or [start])[-1], batch_months), last + dt.timedelta(microseconds=1)))
+    if ends:
+        dealt, contents = _deal_into_batches(raw, start, ends[-1], batch_months)
+    for k, end in enumerate(ends):
+        own = contents.get(k, (0, 0))
+        share = min(RECORDS_PER_TASK, max(LEAST_PER_TASK, own[0] // spark.sparkContext.defaultParallelism))
+        cleaned = clean_prices(dealt.where(F.col("load_batch") == k), run_date, by_date=True, records_per_task=share)
+        n = merge_first_wins(spark, path, cleaned, by_date=True)
         records, checksum = records + own[0], checksum + own[1]
         batch = (generation, end.isoformat(sep=" ", timespec="microseconds"), records, checksum, n)
-        spark.createDataFrame([batch], PROGRESS_SCHEMA).write.mode("append").json(progress_dir)
+        spark.createDataFrame([batch], PROGRESS_SCHEMA).coalesce(1).write.mode("append").json(progress_dir)
         log.info("records fetched before %s committed: %d new rows", end, n)
-        start = end
-        applied += 1
     return read_prices(spark, path)

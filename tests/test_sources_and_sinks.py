@@ -305,6 +305,25 @@ def test_backfill_takes_in_records_that_arrive_later(spark, sf_small, scratch):
         assert_same_rows(rows_of(out), rows_of(clean_prices(part, "2024-01-01")))
 
 
+def test_backfill_reads_the_records_as_often_for_many_batches_as_for_one(spark, scratch):
+    # Made-up prices of one day a month; the first price of the shared day must win.
+    days = [(1, k, dt.datetime(2024, k, 9), f"2024-0{k}-05", str(k)) for k in range(1, 5)]
+    days += [(2, k, dt.datetime(2024, k, 10), "2024-01-02", str(10 * k)) for k in range(1, 5)]
+    rows = [(r, k, at, day, None, "A", "P", None, None, None, None, None, value, "$/GAL") for r, k, at, day, value in days]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    raw = spark.createDataFrame(rows, S.RAW_PRICE_RECORD_SCHEMA).coalesce(1).mapInPandas(counted, S.RAW_PRICE_RECORD_SCHEMA)
+    out = backfill(spark, raw, os.path.join(scratch, "prices"), os.path.join(scratch, "progress"), batch_months=1)
+    assert reads.value == 2 * len(rows)
+    found = {str(r.date): r.price_usd_per_unit for r in out.collect()}
+    assert found == {"2024-01-02": 10.0} | {f"2024-0{k}-05": float(k) for k in range(1, 5)}
+
+
 def test_a_large_date_is_spread_and_other_ranges_stay_apart(spark, scratch):
     days = [("2024-01-05", k) for k in range(400)] + [(f"2024-01-{1 + k % 28:02d}", k) for k in range(800)]
     rows = spark.createDataFrame(days, "day string, k int").selectExpr("cast(day as date) AS date", "k")
