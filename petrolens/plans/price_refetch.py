@@ -55,7 +55,8 @@ def refetch_missing_days(spark: SparkSession, table_path: str, endpoint: str, st
         raise RuntimeError(f"{failed} requests for missing days failed; nothing added")
     records = feed.records_of(parsed)
     asked = F.broadcast(days.select("date"))
-    merge_first_wins(spark, table_path, clean_prices(records, run_date, S.RESPONSE_ARRIVAL_ORDER).join(asked, "date", "left_semi"))
+    cleaned = clean_prices(records, run_date, S.RESPONSE_ARRIVAL_ORDER, by_date=True).join(asked, "date", "left_semi")
+    merge_first_wins(spark, table_path, cleaned, by_date=True)
     returned = records.groupBy("request_id").agg(F.count(F.lit(1)).alias("n_records"))
     added = read_prices(spark, table_path).join(asked, "date", "left_semi").groupBy("date").agg(F.count(F.lit(1)).alias("n_rows_added"))
     return days.join(returned, "request_id", "left").join(added, "date", "left").groupBy("start_date", "end_date").agg(

@@ -149,8 +149,8 @@ def upsert(spark: SparkSession, raw: DataFrame, table_path: str, cutoff: str | d
     """Build the table from records fetched before ``cutoff``, then merge the
     records fetched from ``cutoff`` on; returns the table read back."""
     before, after = split_fetch_time(raw, cutoff)
-    append_prices(clean_prices(before, run_date), table_path)
-    merge_first_wins(spark, table_path, clean_prices(after, run_date))
+    append_prices(clean_prices(before, run_date, by_date=True), table_path, by_date=True)
+    merge_first_wins(spark, table_path, clean_prices(after, run_date, by_date=True), by_date=True)
     return read_prices(spark, table_path)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from petrolens import schemas as S
 from petrolens.plans import cleaning, publishing
 from petrolens.plans.cleaning import clean_energy, clean_prices, petroleum_prices
-from petrolens.sinks.merge import backfill, merge_first_wins, read_prices, upsert
+from petrolens.sinks.merge import append_prices, backfill, merge_first_wins, read_prices, upsert
 from petrolens.sinks.tables import cluster_by_date, publish_table, write_version
 from petrolens.sources import feed
 from petrolens.sources.country_csv import scan_country_csv
@@ -282,6 +282,13 @@ def test_upsert_equals_full_load_and_repeats_are_no_ops(spark, sf_small, scratch
     assert_same_rows(rows_of(read_prices(spark, path)), full)
 
 
+def test_prices_in_date_ranges_are_appended_without_another_shuffle(spark, scratch):
+    rows = [(1, k, dt.datetime(2024, 2, 1), f"2024-01-0{k}", None, "A", "P", None, None, None, None, None, "1.0", "$/GAL") for k in (1, 2, 3)]
+    prices = clean_prices(spark.createDataFrame(rows, S.RAW_PRICE_RECORD_SCHEMA), by_date=True, records_per_task=1)
+    assert append_prices(prices, scratch, by_date=True) == 3
+    assert len(read_prices(spark, scratch).inputFiles()) == 3
+
+
 def test_backfill_resumes_after_a_stop(spark, sf_small, scratch):
     raw = read_table(spark, sf_small, "price_records")
     path, progress = os.path.join(scratch, "prices"), os.path.join(scratch, "progress")
