@@ -9,14 +9,15 @@ alone may be months old, and the market has moved since.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from petrolens import schemas as S
 from petrolens.operators.dedup import keep_first
-from petrolens.operators.joins import join_reference
 from petrolens.plans.cleaning import parse_price_records
 from petrolens.session import work_root
 from petrolens.sources.tables import PRICE_RECORDS, read_table
@@ -28,22 +29,38 @@ LAST_PRICES = 5
 SPAN_DAYS = 31
 
 
-def _forecasts(known: DataFrame) -> DataFrame:
+def _known(kept: DataFrame, origins: list[dt.date]) -> DataFrame:
+    """A row per series and day, with the mean ``price_<k>`` and the ``product_<k>`` known at the k-th origin.
+
+    One row serves all origins, so the history is shuffled once and not once for each of them."""
+    known = [(F.col("date") < F.lit(o)) & (F.col("fetched_at") < F.lit(o).cast("timestamp_ntz")) for o in origins]
+    return kept.where(F.array_contains(F.array(F.lit(False), *known), True)).groupBy("series", "date").agg(
+        *[F.avg(F.when(at, F.col("price"))).alias(f"price_{k}") for k, at in enumerate(known)],
+        *[F.min(F.when(at, F.col("product"))).alias(f"product_{k}") for k, at in enumerate(known)])
+
+
+def _by_origin(days: DataFrame, origins: list[dt.date], added: str, value: Callable[[str], Column]) -> DataFrame:
+    """A row per origin, series and day with a price known by then, and ``value`` of the price column as ``added``."""
+    days = days.withColumns({f"{added}_{k}": value(f"price_{k}") for k in range(len(origins))})
+    each = [F.struct(F.lit(o).alias("origin"), *[F.col(f"{c}_{k}").alias(c) for c in ("price", "product", added)])
+            for k, o in enumerate(origins)]
+    rows = days.select("series", "date", F.inline(F.array(*each))).where(F.col("price").isNotNull())
+    return rows.withColumn("span", F.floor((F.datediff("origin", "date") - 1) / SPAN_DAYS))
+
+
+def _forecasts(days: DataFrame, origins: list[dt.date]) -> DataFrame:
     """``last_price`` and ``forecast`` per origin and series from the prices known at each origin.
 
     A product's level in a span of days is the median distance of its series' prices from their
     own medians.  Spans are counted back from the origin."""
-    series = Window.partitionBy("origin", "series")
-    placed = known.withColumns({
-        "usual": F.median("price").over(series),
-        "place": F.row_number().over(series.orderBy(F.desc("date"))),
-        "span": F.floor((F.datediff("origin", "date") - 1) / SPAN_DAYS),
-    })
-    levels = placed.groupBy("origin", "product", "span").agg(F.median(F.col("price") - F.col("usual")).alias("level"))
+    series = Window.partitionBy("series")
+    usual = _by_origin(days, origins, "usual", lambda price: F.median(price).over(series))
+    levels = usual.groupBy("origin", "product", "span").agg(F.median(F.col("price") - F.col("usual")).alias("level"))
     now = F.max(F.when(F.col("span") == 0, F.col("level"))).over(Window.partitionBy("origin", "product"))
-    moves = levels.select("origin", "product", "span", (now - F.col("level")).alias("move")).checkpoint()
-    last = join_reference(placed.where(F.col("place") <= LAST_PRICES), moves, ["origin", "product", "span"], "left")
-    return last.groupBy("origin", "series").agg(
+    moves = levels.select("origin", "product", "span", (now - F.col("level")).alias("move"))
+    latest = series.orderBy(F.desc("date")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    last = _by_origin(days, origins, "place", lambda price: F.count(price).over(latest)).where(F.col("place") <= LAST_PRICES)
+    return last.join(moves, ["origin", "product", "span"], "left").groupBy("origin", "series").agg(
         F.max_by("price", "date").alias("last_price"),
         F.median(F.col("price") + F.coalesce("move", F.lit(0.0))).alias("forecast"))
 
@@ -61,16 +78,13 @@ def backtest(records: DataFrame, months: int = 6, horizon_days: int = 28) -> Dat
     kept = keep_first(valid.select(*S.RECORD_ARRIVAL_ORDER, *S.PRICE_KEY, "series", F.col("price_usd_per_unit").alias("price")),
                       S.PRICE_KEY, S.RECORD_ARRIVAL_ORDER).select("series", "product", "date", "fetched_at", "price").checkpoint()
     starts = kept.select(F.trunc("date", "month").alias("origin")).distinct().orderBy(F.desc("origin")).limit(months)
-    origins = F.array(*[F.lit(r["origin"]) for r in starts.collect()]).cast("array<date>")
+    dates = [r["origin"] for r in starts.collect()] or [dt.date(1000, 1, 1)]  # before which nothing is known
+    origins = F.array(*map(F.lit, dates)).cast("array<date>")
     usable = kept.where(F.col("series").isNotNull() & (F.abs("price") < float("inf")))
 
-    known_at = F.filter(origins, lambda o: (o > F.col("date")) & (o.cast("timestamp_ntz") > F.col("fetched_at")))
-    known = usable.withColumn("origin", F.explode(known_at)).groupBy("origin", "series", "date").agg(
-        F.avg("price").alias("price"), F.min("product").alias("product"))
-
     ahead = F.filter(origins, lambda o: (F.col("date") >= o) & (F.datediff(F.col("date"), o) < horizon_days))
     actual = usable.withColumn("origin", F.explode(ahead)).groupBy("origin", "series", "date").agg(F.avg("price").alias("actual"))
-    return actual.join(_forecasts(known), ["origin", "series"]).select("origin", "series", "date", "actual", "last_price", "forecast")
+    return actual.join(_forecasts(_known(usable, dates), dates), ["origin", "series"]).select("origin", "series", "date", "actual", "last_price", "forecast")
 
 
 def mean_errors(results: DataFrame) -> DataFrame:

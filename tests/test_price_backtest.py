@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from petrolens.plans.cleaning import clean_prices
-from petrolens.plans.forecast_backtest import backtest, mean_errors
+from petrolens.plans.forecast_backtest import _known, backtest, mean_errors
 
 
 def _days(records):
@@ -46,5 +46,13 @@ def test_later_records_change_no_forecast(spark, sf_small):
     assert len(both) and (both["forecast_x"] == both["forecast_y"]).all()
 
 
+def test_history_takes_one_row_per_day_for_all_origins(spark):
+    day, origins = dt.date(2024, 1, 5), [dt.date(2024, 3, 1), dt.date(2024, 2, 1), dt.date(2024, 1, 1)]
+    rows = [("s", "b", day, dt.datetime(2024, 1, 6), 1.0), ("s", "a", day, dt.datetime(2024, 2, 1), 3.0),
+            ("s", "a", dt.date(2024, 3, 1), dt.datetime(2024, 3, 1), 9.0)]
+    kept = spark.createDataFrame(rows, "series string, product string, date date, fetched_at timestamp_ntz, price double")
+    assert [tuple(r) for r in _known(kept, origins).collect()] == [("s", day, 2.0, 1.0, None, "a", "b", None)]
+
+
 def test_no_records(spark, sf_small):
     assert backtest(spark.read.parquet(f"{sf_small}/price_records.parquet").limit(0)).count() == 0
