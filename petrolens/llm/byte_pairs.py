@@ -19,7 +19,7 @@ from petrolens.llm.vocabulary import piece_encoding_of, pre_tokens, token_bytes,
 from petrolens.llm.words import Texts, whole_groups
 from petrolens.sources.tables import read_table
 
-SPLIT_BYTES = 1 << 20
+SPLIT_BYTES = 1 << 18
 
 
 def _split(texts: Texts) -> tuple[Texts, np.ndarray]:

@@ -23,13 +23,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from petrolens.llm.words import ALPHANUMERIC, Texts, Words, run_hashes, texts_of, words_of
+from petrolens.llm.words import ALPHANUMERIC, Texts, Words, run_hashes, texts_of, whole_groups, words_of
 from petrolens.session import work_root
 from petrolens.sources.tables import read_table
 
 WINDOW_WORDS = 10
 SET_BYTES = 64 << 20
 _FILTER_BITS = 22
+_BYTES_AT_ONCE = 2 << 20
 
 HIT_FIELDS = "n_words long, hit_spans array<struct<start: int, end: int>>, item_ids array<string>"
 
@@ -104,14 +105,17 @@ def _merge(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
 def _hit_columns(column: pa.Array, windows: WindowSet) -> tuple[list, list, list]:
     """Number of words, merged hit word spans and item ids of each text."""
     texts = texts_of(column)
-    words = words_of(texts, ALPHANUMERIC)
+    n_words: list[int] = []
     spans, items = defaultdict(list), defaultdict(set)
-    for at, length, ids in windows.hits(texts, words):
-        i = int(np.searchsorted(words.first, at, side="right")) - 1
-        spans[i].append((at - int(words.first[i]), at - int(words.first[i]) + length))
-        items[i].add(ids)
+    for k, _, part in whole_groups(texts, _BYTES_AT_ONCE):
+        words = words_of(part, ALPHANUMERIC)
+        n_words += np.diff(words.first).tolist()
+        for at, length, ids in windows.hits(part, words):
+            i = int(np.searchsorted(words.first, at, side="right")) - 1
+            spans[k + i].append((at - int(words.first[i]), at - int(words.first[i]) + length))
+            items[k + i].add(ids)
     every = range(len(texts))
-    return (np.diff(words.first).tolist(), [_merge(spans[i]) if i in spans else [] for i in every],
+    return (n_words, [_merge(spans[i]) if i in spans else [] for i in every],
             [sorted(x for x in frozenset().union(*items[i]) if x is not None) if i in items else [] for i in every])
 
 

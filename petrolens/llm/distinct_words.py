@@ -30,6 +30,7 @@ BLOCK_BYTES = 6 << 20
 SHARES = 256
 TASKS_TOGETHER = 256
 KNOWN_WORDS = 500_000
+_GATHERED_AT_ONCE = 1 << 18
 
 _EXACT_BYTES = mix(np.arange(1, 257, dtype=np.uint64) << np.uint64(9))
 
@@ -59,10 +60,19 @@ def unpack_numbers(data: bytes) -> np.ndarray:
 
 
 def gather(values: np.ndarray, first: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The runs ``chosen`` of ``values`` end to end, and where each one starts (one more for the end)."""
+    """The runs ``chosen`` of ``values`` end to end, and where each one starts (one more for the end).
+
+    Works on portions, so the places of the values, which take many times their room, are never all held."""
     sizes = np.diff(first)[chosen]
     ends = np.append(0, np.cumsum(sizes))
-    return values[np.arange(ends[-1]) + np.repeat(first[:-1][chosen] - ends[:-1], sizes)], ends
+    found = np.empty(ends[-1], values.dtype)
+    k = 0
+    while k < len(sizes):
+        end = max(k + 1, int(np.searchsorted(ends, ends[k] + _GATHERED_AT_ONCE, side="right")) - 1)
+        shift = first[chosen[k:end]] - ends[k:end]
+        found[ends[k]:ends[end]] = values[np.arange(ends[k], ends[end]) + np.repeat(shift, sizes[k:end])]
+        k = end
+    return found, ends
 
 
 Split = Callable[[Texts], tuple[Texts, np.ndarray]]
@@ -75,8 +85,10 @@ def _block(ids: pa.Array, texts: Texts, split: Split, shares: int) -> tuple[dict
     """A block's documents, its distinct words packed by share, and the shares."""
     texts, starts = split(texts)
     bounds = np.append(starts, texts.bounds[-1])
-    hashes = hash_spans(texts.data, starts, bounds[1:], _EXACT_BYTES)
-    distinct, at, place = np.unique(hashes, return_index=True, return_inverse=True)
+    hashes = pa.array(hash_spans(texts.data, starts, bounds[1:], _EXACT_BYTES)).dictionary_encode()
+    distinct, place = np.asarray(hashes.dictionary), np.asarray(hashes.indices)
+    at = np.empty(len(distinct), np.int64)
+    at[place] = np.arange(len(place))
     share = (distinct % np.uint64(shares)).astype(np.int32)
     order = np.argsort(share, kind="stable")
     rank = np.empty(len(order), np.int32)
@@ -151,23 +163,27 @@ def _encoded_words(words: DataFrame, encoder: Encoder) -> DataFrame:
     return dealt.mapInArrow(encode, "block binary, share int, tokens binary, sizes binary")
 
 
+def _token_lists(row: dict[str, pa.Scalar]) -> pa.ListArray:
+    """The tokens of each document of a block."""
+    parts = sorted((x["share"], x["tokens"], x["sizes"]) for x in row["parts"].as_py() or [])
+    if len(parts) != row["n_shares"].as_py():
+        raise RuntimeError("the documents were read in another order the second time; write them to a table first")
+    none = [np.empty(0, np.uint32)]
+    known = np.concatenate(none + [unpack_numbers(tokens) for _, tokens, _ in parts])
+    first = np.append(0, np.cumsum(np.concatenate(none + [unpack_numbers(sizes) for *_, sizes in parts]), dtype=np.int64))
+    places = unpack_numbers(row["order"].as_py())[unpack_numbers(row["places"].as_py())]
+    tokens, ends = gather(known, first, places)
+    words = np.append(0, np.cumsum(unpack_numbers(row["counts"].as_py()), dtype=np.int64))
+    return pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens.view(np.int32)))
+
+
 def _assembled(blocks: DataFrame, finish, fields: StructType) -> DataFrame:
     """The documents of every block, as ``finish`` makes them of their lists of tokens."""
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
                 row = {name: batch.column(name)[k] for name in batch.schema.names}
-                parts = sorted((x["share"], x["tokens"], x["sizes"]) for x in row["parts"].as_py() or [])
-                if len(parts) != row["n_shares"].as_py():
-                    raise RuntimeError("the documents were read in another order the second time; write them to a table first")
-                none = [np.empty(0, np.uint32)]
-                known = np.concatenate(none + [unpack_numbers(tokens) for _, tokens, _ in parts])
-                first = np.append(0, np.cumsum(np.concatenate(none + [unpack_numbers(sizes) for *_, sizes in parts]), dtype=np.int64))
-                places = unpack_numbers(row["order"].as_py())[unpack_numbers(row["places"].as_py())]
-                tokens, ends = gather(known, first, places)
-                words = np.append(0, np.cumsum(unpack_numbers(row["counts"].as_py()), dtype=np.int64))
-                whole = pa.ListArray.from_arrays(pa.array(ends[words], pa.int32()), pa.array(tokens.astype(np.int32)))
-                yield pa.RecordBatch.from_arrays([row["ids"].values, *finish(whole)], names=fields.names)
+                yield pa.RecordBatch.from_arrays([row["ids"].values, *finish(_token_lists(row))], names=fields.names)
 
     return blocks.mapInArrow(assemble, fields)
 

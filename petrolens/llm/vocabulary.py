@@ -58,11 +58,12 @@ def token_bytes(ranks: bytes) -> tuple[np.ndarray, np.ndarray]:
 @lru_cache(maxsize=1)
 def _kinds() -> np.ndarray:
     """The kind of every code point."""
-    every = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "\0" for c in range(0x110000))
     kinds = np.full(0x110000, OTHER, np.uint8)
-    for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
-        for match in regex.finditer(pattern, every):
-            kinds[match.start():match.end()] = kind
+    for low in range(0, len(kinds), 0x1000):
+        some = "".join(chr(c) if not 0xD800 <= c < 0xE000 else "\0" for c in range(low, low + 0x1000))
+        for kind, pattern in ((SPACE, r"\p{White_Space}+"), (LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+")):
+            for match in regex.finditer(pattern, some):
+                kinds[low + match.start():low + match.end()] = kind
     return kinds
 
 

@@ -1,9 +1,12 @@
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from petrolens.llm.byte_pairs import decode_documents, encode_documents
+from petrolens.llm.byte_pairs import decode_documents, decoded, encode_documents
 from petrolens.llm.token_counts import section_tokens
 from petrolens.llm.vocabulary import encoding_of, pre_tokens, vocabulary_bytes
 
@@ -31,6 +34,19 @@ def test_round_trip(spark):
     assert encode_documents(docs.limit(0), ranks).count() == 0
 
 
+def test_decoding_takes_little_more_memory_than_the_text():
+    ranks = vocabulary_bytes()
+    text = "the government announced measures yesterday " * 100_000
+    lists = pa.array([encoding_of(ranks).encode_ordinary(text)], pa.list_(pa.int32()))
+    decoded(lists, ranks)  # the table of token bytes stays in memory
+    tracemalloc.start()
+    found = decoded(lists, ranks)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert found[0].as_py() == text.encode()
+    assert peak < 10 * len(text)
+
+
 @pytest.mark.parametrize("rule", ["first", "last", "share"])
 def test_section_tokens_add_up_to_the_whole(spark, rule):
     ranks = vocabulary_bytes()
